@@ -25,6 +25,8 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if hasattr(v, "tolist"):
@@ -59,6 +61,8 @@ def assert_same(spark_df, sql: str, data_dir: str, columns=None, tol: float = 1e
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
+            if x == y:
+                continue
             if isinstance(x, float) and isinstance(y, float):
                 assert abs(x - y) <= tol * max(1.0, abs(y)), (ra, rb)
             else:
