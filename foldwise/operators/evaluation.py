@@ -303,9 +303,7 @@ def labelled_topk(test_logits: DataFrame, class_list: DataFrame, k: int = 5) ->
     """Serving-style predictions for every scored row: softmax, top-k and names
     from one class list (a one-row (path, classes) table), plus whether the
     true label is among the returned ids."""
-    probs = probabilities(test_logits).withColumn("_list", F.lit(1))
-    names = class_list.select(F.lit(1).alias("_list"), "classes")
-    joined = probs.join(names, "_list", "left")
+    joined = probabilities(test_logits).withColumn("classes", class_list.select("classes").scalar())
     preds = arrays.label_indices(arrays.top_k("probs", k), "probs", "classes")
     return joined.select("run_id", "model_name", "image_path", "label", preds.alias("predictions"),
                          F.exists(preds, lambda p: p["id"] == F.col("label")).alias("hit"))
