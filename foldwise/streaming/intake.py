@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from foldwise.functions.text import int_or_default
 from foldwise.operators.images import ACCEPTED_MEDIA
+from foldwise.session import ship_package
 from foldwise.streaming import sinks
 
 DEFAULT_TOP_K = 5
@@ -63,6 +64,7 @@ def start_request_intake(stream: DataFrame, accepted_table: str, rejected_table:
 
     Each micro-batch appends its accepted and rejected rows to two tables.
     """
+    ship_package(stream.sparkSession)
     rows = dedup_requests(intake_columns(stream))
 
     def route(batch: DataFrame, batch_id: int) -> None:
