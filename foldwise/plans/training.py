@@ -62,18 +62,16 @@ def experiment_name(root: str, now: dt.datetime) -> str:
     return f"{root.rstrip('/').split('/')[-1]}_{now:%Y-%m-%d_%H-%M-%S}"
 
 
-def run_grid_search(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT,
-                    architectures: dict[str, int] | None = None, hidden_units=HIDDEN_UNITS,
-                    learning_rates=LEARNING_RATES, epochs: int = 10, seed: int = 42,
-                    parallelism: int = 4, out_dir: str | None = None) -> DataFrame:
-    """Train every grid cell on every fold of a split set, validating after
-    each epoch. Returns one row per run with its last epoch's metrics; with
-    `out_dir`, writes the experiment's runs, per-epoch metric log and models.
+def grid_fits(spark: SparkSession, data_dir: str, root: str, architectures: dict[str, int],
+              hidden_units, learning_rates, epochs: int, seed: int, parallelism: int = 4,
+              out_dir: str | None = None) -> tuple[str, list[dict]]:
+    """(experiment name, one dict per run with its fitted model and epoch log).
 
     Folds are fitted concurrently from driver threads (each fit is itself a
-    distributed job). Cells that differ only by learning rate share a fit.
+    distributed job). Cells that differ only by learning rate share a fit,
+    since L-BFGS has no learning rate. With `out_dir`, the experiment's runs,
+    per-epoch metric log and models are written there.
     """
-    architectures = architectures or ARCHITECTURES
     n_classes = class_count(spark, data_dir, root)
     folds = [r[0] for r in read_table(spark, data_dir, "image_files")
              .filter(F.col("path").startswith(root.rstrip("/") + "/fold"))
@@ -96,15 +94,29 @@ def run_grid_search(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_
                 for lr in learning_rates:
                     run_id = uuid.uuid4().hex
                     if out_dir is not None:
-                        save_model(model, classes, f"{out_dir.rstrip('/')}/models/{run_id}")
+                        save_model(model, classes, f"{out_dir.rstrip('/')}/saved_models/{run_id}")
                     rows.append({"run_id": run_id, "arch": arch, "hu": hu, "lr": lr, "fold": fold,
-                                 "log": log, "seconds": seconds})
+                                 "log": log, "seconds": seconds, "model": model})
         train.unpersist()
         val.unpersist()
         return rows
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = [r for rows in pool.map(train_fold, folds) for r in rows]
+    if out_dir is not None:
+        _write_experiment(spark, out_dir, exp, started, epochs, results)
+    return exp, results
+
+
+def run_grid_search(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT,
+                    architectures: dict[str, int] | None = None, hidden_units=HIDDEN_UNITS,
+                    learning_rates=LEARNING_RATES, epochs: int = 10, seed: int = 42,
+                    parallelism: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Train every grid cell on every fold of a split set, validating after
+    each epoch. Returns one row per run with its last epoch's metrics; with
+    `out_dir`, writes the experiment's runs, per-epoch metric log and models."""
+    _, results = grid_fits(spark, data_dir, root, architectures or ARCHITECTURES, hidden_units,
+                           learning_rates, epochs, seed, parallelism, out_dir)
 
     def last(values):
         return values[-1] if values else None
@@ -114,10 +126,7 @@ def run_grid_search(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_
             last(r["log"].val_loss), last(r["log"].val_acc)) for r in results]
     schema = ("run_name string, architecture string, config string, fold string, status string, "
               "train_loss double, train_acc double, val_loss double, val_acc double")
-    result = spark.createDataFrame(out, schema)
-    if out_dir is not None:
-        _write_experiment(spark, out_dir, exp, started, epochs, results)
-    return result
+    return spark.createDataFrame(out, schema)
 
 
 def _write_experiment(spark: SparkSession, out_dir: str, exp: str, started: dt.datetime, epochs: int,
