@@ -37,6 +37,26 @@ def image_features(files: DataFrame, size: int = FEATURE_SIZE) -> DataFrame:
                           array_to_vector(resize("d.pixels", "d.height", "d.width")).alias("features"))
 
 
+def expand_grid(spark, architectures: dict[str, int], hidden_units, learning_rates,
+                folds: list[int]) -> DataFrame:
+    """One row per grid cell and fold: architecture, depth, hu, lr (as written),
+    fold, config 'hu=<h>,lr=<lr>', model_name '<arch>_hu<h>_lr<lr>' and
+    run_name '<model_name>_fold<i>'. Built by successive explodes, so the
+    product needs no join."""
+    arch = F.array(*[F.struct(F.lit(a).alias("architecture"), F.lit(d).alias("depth"))
+                     for a, d in architectures.items()])
+    grid = (spark.range(1)
+            .select(F.explode(arch).alias("a"))
+            .select("a.*", F.explode(F.array(*[F.lit(int(h)) for h in hidden_units])).alias("hu"))
+            .select("*", F.explode(F.array(*[F.lit(str(r)) for r in learning_rates])).alias("lr"))
+            .select("*", F.explode(F.array(*[F.lit(int(f)) for f in folds])).alias("fold")))
+    model = F.concat(F.col("architecture"), F.lit("_hu"), F.col("hu").cast("string"), F.lit("_lr"), F.col("lr"))
+    return grid.select("architecture", "depth", "hu", "lr", "fold",
+                       F.concat(F.lit("hu="), F.col("hu").cast("string"), F.lit(",lr="), F.col("lr")).alias("config"),
+                       model.alias("model_name"),
+                       F.concat(model, F.lit("_fold"), F.col("fold").cast("string")).alias("run_name"))
+
+
 def mlp_layers(n_features: int, hidden_layers: int, width: int, n_classes: int) -> list[int]:
     return [n_features] + [width] * hidden_layers + [n_classes]
 

@@ -24,6 +24,8 @@ def get_session(master: str | None = None, app_name: str = "foldwise",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Image bytes travel to Python in Arrow batches; bound their row count.
+               .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1024")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)

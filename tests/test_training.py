@@ -53,3 +53,11 @@ def test_grid_search_writes_tracker_tables(spark, sf001, tmp_out):
     assert runs.filter(F.col("run_name") == "experiment_metadata").count() == 1
     log = spark.read.parquet(f"{tmp_out}/metric_log")
     assert log.filter("key = 'val_acc'").count() == 3 * len(out)
+
+
+def test_expand_grid(spark):
+    grid = training.expand_grid(spark, {"A": 3, "B": 2}, [8, 16], ["0.0001", "0.001"], list(range(5))).collect()
+    assert len(grid) == 40
+    assert {g.config for g in grid} == {"hu=8,lr=0.0001", "hu=8,lr=0.001", "hu=16,lr=0.0001", "hu=16,lr=0.001"}
+    assert "A_hu8_lr0.0001_fold0" in {g.run_name for g in grid}
+    assert len({g.run_name for g in grid}) == 40
