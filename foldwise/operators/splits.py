@@ -99,13 +99,16 @@ def fold_of(position: Column, n: Column, k: int) -> Column:
 def stratified_kfold(samples: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Per class, each sample's validation fold; sizes differ by at most one.
 
-    A class with fewer than k samples fails the job, naming the class.
+    A class with fewer than k samples fails the job, naming the class; the
+    check reads one count per class before any rows are produced.
     """
+    small = (ranking.group_sizes(samples, ["class_name"]).filter(F.col("n") < k)
+             .select("class_name").orderBy("class_name").collect())
+    if small:
+        names = ", ".join(r["class_name"] for r in small)
+        raise ValueError(f"classes with fewer than {k} samples: {names}")
     ranked = ranked_in_class(samples, seed, "kfold")
-    too_small = F.raise_error(F.concat(F.lit(f"class has fewer than {k} samples: "),
-                                       F.col("class_name")))
-    fold = F.when(F.col("n") < k, too_small.cast("int")).otherwise(fold_of(F.col("position"), F.col("n"), k))
-    return ranked.select("path", "class_name", fold.alias("fold"))
+    return ranked.select("path", "class_name", fold_of(F.col("position"), F.col("n"), k).alias("fold"))
 
 
 def sample_rows(samples: DataFrame, n: int = 3, seed: int = 42) -> DataFrame:
