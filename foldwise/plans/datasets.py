@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foldwise.functions.text import has_image_extension, nfc
 from foldwise.operators import inventory, splits
+from foldwise.plans import outputs
 from foldwise.sources import class_lists as lists
 from foldwise.sources.layout import _quote, raw_samples
 from foldwise.sources.tables import read_table
@@ -154,7 +155,7 @@ def _class_labels(samples: DataFrame) -> DataFrame:
 def _write_class_list(labels: DataFrame, path: str) -> None:
     text = labels.agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("label", "class_name"))),
                                                lambda s: s["class_name"]), "\n").alias("value"))
-    text.coalesce(1).write.mode("overwrite").text(path)
+    text.coalesce(1).write.mode("errorifexists").text(path)
 
 
 def build_split_dataset(spark: SparkSession, data_dir: str, classes: list[str] | None = None,
@@ -174,9 +175,9 @@ def build_split_dataset(spark: SparkSession, data_dir: str, classes: list[str] |
     result = split.join(labels, "class_name").select("path", "class_name", F.col("label").cast("int"),
                                                      "split")
     if out_dir is not None:
-        base = f"{out_dir.rstrip('/')}/{split_set_name(raw_root, fraction, train, val)}"
+        base = outputs.new_version(f"{out_dir.rstrip('/')}/{split_set_name(raw_root, fraction, train, val)}")
         (result.join(_files(spark, data_dir).select("path", "content"), "path")
-         .write.mode("overwrite").partitionBy("split", "class_name").parquet(f"{base}/images"))
+         .write.mode("errorifexists").partitionBy("split", "class_name").parquet(f"{base}/images"))
         _write_class_list(labels, f"{base}/classes.txt")
     return result
 
@@ -197,9 +198,10 @@ def build_kfold_dataset(spark: SparkSession, data_dir: str, fraction: float = 0.
     result = rows.join(labels, "class_name").select("path", "class_name", F.col("label").cast("int"),
                                                     "split", "fold")
     if out_dir is not None:
-        base = f"{out_dir.rstrip('/')}/{raw_root.rstrip('/').split('/')[-2]}_{_percent(fraction)}%_k{k}"
+        name = f"{raw_root.rstrip('/').split('/')[-2]}_{_percent(fraction)}%_k{k}"
+        base = outputs.new_version(f"{out_dir.rstrip('/')}/{name}")
         (result.join(_files(spark, data_dir).select("path", "content"), "path")
-         .write.mode("overwrite").partitionBy("fold", "split", "class_name").parquet(f"{base}/images"))
+         .write.mode("errorifexists").partitionBy("fold", "split", "class_name").parquet(f"{base}/images"))
         _write_class_list(labels, f"{base}/classes.txt")
     return result
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators import evaluation
+from foldwise.plans import outputs
 from foldwise.sources.class_lists import text_class_list, text_class_rows
 from foldwise.sources.tables import read_table
 
@@ -109,7 +110,6 @@ def labelled_topk_from_logits(spark: SparkSession, data_dir: str, k: int = 5,
     lists = text_class_list(read_table(spark, data_dir, "class_lists"), f"{set_root}/classes.txt")
     result = evaluation.labelled_topk(_logits(spark, data_dir), lists, k)
     if out_dir is not None:
-        path = f"{out_dir.rstrip('/')}/predictions"
-        result.write.mode("overwrite").partitionBy("run_id").parquet(path)
+        path = outputs.write_parquet(result, f"{out_dir.rstrip('/')}/predictions", "run_id")
         return spark.read.parquet(path).select(result.columns)
     return result

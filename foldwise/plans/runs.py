@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators import selection, tracking
+from foldwise.plans import outputs
 from foldwise.sources.tables import read_table
 
 
@@ -45,14 +46,15 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clean metric log; with `out_dir`, also stores it (partitioned by
-    experiment) and the quarantined rows of unknown runs. Overwrites, so a
-    rerun over the same input leaves the same files."""
+    experiment) and the quarantined rows of unknown runs as new versions of
+    two tables, so a rerun over the same input adds an identical version and
+    the newest version never changes in content."""
     clean, quarantine = tracking.ingest_run_log(*_runs_and_log(spark, data_dir))
     if out_dir is not None:
         out = out_dir.rstrip("/")
-        clean.write.mode("overwrite").partitionBy("experiment_name").parquet(f"{out}/metric_log_clean")
-        quarantine.write.mode("overwrite").parquet(f"{out}/metric_log_quarantine")
-        return clean.sparkSession.read.parquet(f"{out}/metric_log_clean").select(clean.columns)
+        path = outputs.write_parquet(clean, f"{out}/metric_log_clean", "experiment_name")
+        outputs.write_parquet(quarantine, f"{out}/metric_log_quarantine")
+        return clean.sparkSession.read.parquet(path).select(clean.columns)
     return clean
 
 

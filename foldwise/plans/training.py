@@ -37,9 +37,9 @@ def fold_features(spark: SparkSession, data_dir: str, root: str, fold: int | Non
 
 def save_model(model, classes: DataFrame, path: str) -> None:
     """Store the fitted model and its class list side by side."""
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     classes.select(F.to_json(F.struct("classes")).alias("value")).coalesce(1).write.mode(
-        "overwrite").text(f"{path}/labels.json")
+        "errorifexists").text(f"{path}/labels.json")
 
 
 def fit_classifier(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT, fold: int = 0,
@@ -54,7 +54,7 @@ def fit_classifier(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_R
     model, _ = training.fit_epochs(train, None, layers, epochs, seed)
     if out_dir is not None:
         classes = text_class_list(read_table(spark, data_dir, "class_lists"), f"{root}/classes.txt")
-        save_model(model, classes, f"{out_dir.rstrip('/')}/fit_classifier")
+        save_model(model, classes, f"{out_dir.rstrip('/')}/fit_classifier/{uuid.uuid4().hex}")
     return training.score(model, val).select("path", F.col("label").cast("int"), "probs", "predicted")
 
 

@@ -128,8 +128,11 @@ def test_build_split_dataset_writes(spark, sf001, tmp_out):
     rows = jobs.build_split_dataset(spark, sf001, out_dir=tmp_out).collect()
     name = jobs.split_set_name(jobs.DEFAULT_RAW_ROOT, 0.1, 0.7, 0.15)
     assert name == "platepics_10%_tr70_va15_te15"
-    stored = spark.read.parquet(f"{tmp_out}/{name}/images")
+    versions = sorted(os.listdir(f"{tmp_out}/{name}"))
+    assert len(versions) == 1 and versions[0].startswith("version=")
+    base = f"{tmp_out}/{name}/{versions[0]}"
+    stored = spark.read.parquet(f"{base}/images")
     assert stored.count() == len(rows)
-    lines = [r.value for r in spark.read.text(f"{tmp_out}/{name}/classes.txt").collect()]
+    lines = [r.value for r in spark.read.text(f"{base}/classes.txt").collect()]
     labels = {r.class_name: r.label for r in rows}
     assert all(lines[v] == c for c, v in labels.items())

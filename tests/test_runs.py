@@ -105,3 +105,14 @@ def test_finished_runs_last_value_rules(spark):
     row = tracking.finished_runs(runs, log).collect()[0]
     assert row.val_loss == 0.3 and row.val_acc == 0.4 and row.train_loss is None
     assert row.architecture == "A" and row.config is None
+
+
+def test_ingest_run_log_rerun_adds_identical_version(spark, sf001, tmp_out):
+    from foldwise.plans import outputs
+    first = jobs.ingest_run_log(spark, sf001, out_dir=tmp_out)
+    rows = sorted(tuple(r) for r in first.collect())
+    jobs.ingest_run_log(spark, sf001, out_dir=tmp_out)
+    again = outputs.latest_parquet(spark, f"{tmp_out}/metric_log_clean").select(first.columns)
+    assert sorted(tuple(r) for r in again.collect()) == rows
+    quarantine = outputs.latest_parquet(spark, f"{tmp_out}/metric_log_quarantine").collect()
+    assert all(r.reason == "unknown_run" for r in quarantine)
