@@ -1,7 +1,7 @@
 """Write a fitted perceptron as an ONNX model (protobuf wire format).
 
 The graph takes channels-first images [N, 3, S, S] (N is a dynamic batch
-axis), moves channels last, flattens, and applies the affine layers with
+axis), optionally averages pool x pool blocks, moves channels last, flattens, and applies the affine layers with
 sigmoid activations between them; its output is the logits [N, C].
 """
 
@@ -60,11 +60,18 @@ def _ints_attribute(name: str, values: list[int]) -> bytes:
     return _field(5, _text(1, name) + b"".join(_int_field(8, v) for v in values) + _int_field(20, 7))
 
 
-def perceptron_model(params: list[tuple[np.ndarray, np.ndarray]], size: int) -> bytes:
-    """ONNX bytes for input [N, 3, size, size] -> logits [N, classes]."""
+def perceptron_model(params: list[tuple[np.ndarray, np.ndarray]], size: int, pool: int = 1) -> bytes:
+    """ONNX bytes for input [N, 3, size, size] -> logits [N, classes]; with
+    pool > 1 the image is first averaged over pool x pool blocks."""
     nodes, inits = [], []
-    nodes.append(node("Transpose", ["input"], ["hwc"], "to_hwc", _ints_attribute("perm", [0, 2, 3, 1])))
-    inits.append(tensor("flat_shape", np.array([-1, size * size * 3]), INT64))
+    source = "input"
+    if pool > 1:
+        attrs = _ints_attribute("kernel_shape", [pool, pool]) + _ints_attribute("strides", [pool, pool])
+        nodes.append(node("AveragePool", ["input"], ["pooled"], "pool", attrs))
+        source = "pooled"
+    cells = size // pool
+    nodes.append(node("Transpose", [source], ["hwc"], "to_hwc", _ints_attribute("perm", [0, 2, 3, 1])))
+    inits.append(tensor("flat_shape", np.array([-1, cells * cells * 3]), INT64))
     nodes.append(node("Reshape", ["hwc", "flat_shape"], ["h0"], "flatten"))
     current = "h0"
     for i, (w, b) in enumerate(params):

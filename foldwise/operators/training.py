@@ -17,24 +17,46 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, functions as F
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from foldwise.functions import arrays
-from foldwise.operators.images import _resize_udf, decode_png
+from foldwise.functions import pixels as px
+from foldwise.operators.images import decode_png
 from foldwise.session import ship_package
 
-FEATURE_SIZE = 8
+INPUT_SIZE = 64
+POOL = 8
+FEATURE_SIZE = INPUT_SIZE // POOL
 ITERATIONS_PER_EPOCH = 5
 PROB_FLOOR = 1e-12
 
 
-def image_features(files: DataFrame, size: int = FEATURE_SIZE) -> DataFrame:
-    """(path, label, features) for decodable files: size x size x 3 values in [0, 1]."""
+def pooled_features(size: int = INPUT_SIZE, pool: int = POOL):
+    """A pandas UDF: RGB pixels -> the image resized to size x size (bilinear),
+    scaled to [0, 1] and averaged over pool x pool blocks, channels last."""
+    cells = size // pool
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def run(values: pd.Series, heights: pd.Series, widths: pd.Series) -> pd.Series:
+        out = []
+        for v, h, w in zip(values, heights, widths):
+            img = np.asarray(v, dtype=np.float64).reshape(int(h), int(w), 3)
+            res = px.resize(img, size, "bilinear") / 255.0
+            out.append(res.reshape(cells, pool, cells, pool, 3).mean(axis=(1, 3)).reshape(-1))
+        return pd.Series(out)
+
+    return run
+
+
+def image_features(files: DataFrame, size: int = INPUT_SIZE, pool: int = POOL) -> DataFrame:
+    """(path, label, features) for decodable files: the size x size image
+    pooled to (size / pool)^2 x 3 values in [0, 1]."""
     ship_package(files.sparkSession)
     decoded = files.select("path", "label", decode_png("content").alias("d")).filter("d.height IS NOT NULL")
-    resize = _resize_udf("bilinear", size, True, False, False)
-    return decoded.select("path", "label",
-                          array_to_vector(resize("d.pixels", "d.height", "d.width")).alias("features"))
+    feats = pooled_features(size, pool)("d.pixels", "d.height", "d.width")
+    return decoded.select("path", "label", array_to_vector(feats).alias("features"))
 
 
 def expand_grid(spark, architectures: dict[str, int], hidden_units, learning_rates,

@@ -23,9 +23,9 @@ from foldwise.sources.tables import read_table
 MODEL_STORE_SCHEMA = "run_id string, input_size int, classes array<string>, onnx binary"
 
 
-def export_onnx(model, size: int = training.FEATURE_SIZE) -> bytes:
+def export_onnx(model, size: int = training.INPUT_SIZE, pool: int = training.POOL) -> bytes:
     """ONNX bytes of a fitted perceptron taking [N, 3, size, size] images."""
-    return perceptron_model(training.mlp_parameters(model), size)
+    return perceptron_model(training.mlp_parameters(model), size, pool)
 
 
 def store_model(spark: SparkSession, store: str, run_id: str, onnx: bytes, size: int,
@@ -56,7 +56,7 @@ def score_onnx(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT,
     train = fold_features(spark, data_dir, root, 0, "train")
     layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, 2, hu, n_classes)
     model, _ = training.fit_epochs(train, None, layers, epochs, seed)
-    size = training.FEATURE_SIZE
+    size = training.INPUT_SIZE
     files = scan_image_folder(spark, data_dir, root, None, "test")
     tensors = images.preprocess_uploads(files.select("path", "label", "content"), size, ("path", "label"))
     scored = inference.score_onnx(tensors.filter(F.col("tensor").isNotNull()), "tensor",
@@ -164,7 +164,7 @@ def train_and_register(spark: SparkSession, data_dir: str, out_dir: str | None =
     classes = _class_list(spark, data_dir, root)
     for w in winners.select("run_id").collect():
         store_model(spark, f"{out}/models", w["run_id"], export_onnx(models[w["run_id"]]),
-                    training.FEATURE_SIZE, classes)
+                    training.INPUT_SIZE, classes)
     result = assigned.join(winners.select("run_id", "macro_auc"), "run_id").select(
         "model_name", "version", "run_id", "alias", "macro_auc")
     return spark.createDataFrame(result.collect(), result.schema)

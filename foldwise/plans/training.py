@@ -29,10 +29,10 @@ def class_count(spark: SparkSession, data_dir: str, root: str) -> int:
     return int(row[0])
 
 
-def fold_features(spark: SparkSession, data_dir: str, root: str, fold: int | None, split: str,
-                  size: int = training.FEATURE_SIZE) -> DataFrame:
+def fold_features(spark: SparkSession, data_dir: str, root: str, fold: int | None, split: str) -> DataFrame:
+    """Cached pooled features of one split's decodable images."""
     files = scan_image_folder(spark, data_dir, root, fold, split).select("path", "label", "content")
-    return training.cache_features(training.image_features(files, size))
+    return training.cache_features(training.image_features(files))
 
 
 def save_model(model, classes: DataFrame, path: str) -> None:

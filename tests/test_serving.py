@@ -25,7 +25,7 @@ def _fitted(spark, size=2):
 
 def test_onnx_export_matches_mllib(spark):
     model, x, probs = _fitted(spark)
-    onnx = serving.export_onnx(model, size=2)
+    onnx = serving.export_onnx(model, size=2, pool=1)
     sess = ort.InferenceSession(onnx, providers=["CPUExecutionProvider"])
     # MLlib features are channels-last; the exported model takes channels-first images.
     chw = x.reshape(-1, 2, 2, 3).transpose(0, 3, 1, 2).astype(np.float32)
@@ -42,7 +42,7 @@ def test_score_onnx_operator(spark):
     chw = x.reshape(-1, 2, 2, 3).transpose(0, 3, 1, 2).reshape(60, -1)
     rows = [(f"p{i}", [float(v) for v in chw[i]]) for i in range(60)] + [("none", None)]
     df = spark.createDataFrame(rows, "path string, tensor array<float>").repartition(3)
-    out = {r.path: r for r in inference.score_onnx(df, "tensor", serving.export_onnx(model, 2), (3, 2, 2)).collect()}
+    out = {r.path: r for r in inference.score_onnx(df, "tensor", serving.export_onnx(model, 2, 1), (3, 2, 2)).collect()}
     assert out["none"].probs is None
     for i in range(60):
         assert np.allclose(out[f"p{i}"].probs, probs[f"p{i}"], atol=1e-5)
@@ -62,7 +62,8 @@ def test_serve_batch_uses_resolved_version(spark, sf001, tmp_out):
     versions = spark.read.parquet(f"{sf001}/model_versions.parquet")
     events = spark.read.parquet(f"{sf001}/alias_events.parquet")
     row = serving.resolve_once(spark, versions, events)
-    serving.store_model(spark, tmp_out, row["run_id"], serving.export_onnx(model, 8), 8, ["a", "b", "c", "d"])
+    serving.store_model(spark, tmp_out, row["run_id"], serving.export_onnx(model, 64, 8), 64,
+                        ["a", "b", "c", "d"])
     requests = spark.read.parquet(f"{sf001}/requests.parquet")
     out = serving.serve_batch(spark, requests, versions, events, tmp_out).collect()
     assert out and all(r.model_version == row["version"] and r.served_alias == row["served_alias"] for r in out)
@@ -77,3 +78,15 @@ def test_serve_batch_uses_resolved_version(spark, sf001, tmp_out):
             assert len(ids) == min(max(int(text), 1), 4)
         else:
             assert len(ids) == 4
+
+
+def test_pooled_export_matches_pooled_features(spark):
+    model, x, probs = _fitted(spark, size=2)
+    # A 4 x 4 image whose 2 x 2 block means are the model's features.
+    feats = x.reshape(-1, 2, 2, 3)
+    big = np.repeat(np.repeat(feats, 2, axis=1), 2, axis=2).transpose(0, 3, 1, 2).astype(np.float32)
+    sess = ort.InferenceSession(serving.export_onnx(model, size=4, pool=2), providers=["CPUExecutionProvider"])
+    logits = sess.run(None, {"input": big})[0]
+    p = np.exp(logits - logits.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    assert all(np.allclose(p[i], probs[f"p{i}"], atol=1e-5) for i in range(60))
