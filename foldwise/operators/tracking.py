@@ -162,6 +162,18 @@ def approx_metric_quantiles(runs: DataFrame, metric_log: DataFrame,
                     F.col("q")[2].alias("p75")))
 
 
+RUNS_SCHEMA = ("run_id string, experiment_id long, experiment_name string, run_name string, status string, "
+               "start_time timestamp, end_time timestamp, tags map<string,string>, params map<string,string>")
+METRIC_LOG_SCHEMA = "run_id string, key string, value double, step long, ts timestamp"
+
+
+def log_runs(runs: DataFrame, metrics: DataFrame, root: str) -> None:
+    """Append runs and their metric rows to the tracker tables under `root`
+    (runs partitioned by experiment)."""
+    runs.write.mode("append").partitionBy("experiment_name").parquet(f"{root.rstrip('/')}/runs")
+    metrics.write.mode("append").parquet(f"{root.rstrip('/')}/metric_log")
+
+
 def ingest_run_log(runs: DataFrame, metric_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) of the metric log.
 

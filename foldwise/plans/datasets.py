@@ -158,6 +158,18 @@ def _write_class_list(labels: DataFrame, path: str) -> None:
     text.coalesce(1).write.mode("errorifexists").text(path)
 
 
+def write_split_dataset(rows: DataFrame, image_files: DataFrame, labels: DataFrame, base: str,
+                        *partition_by: str) -> str:
+    """Store a split set under a new version of `base`: its rows joined back to
+    their bytes (ids were ranked alone), partitioned by `partition_by`, and
+    classes.txt with the class names in label order. Returns the folder."""
+    folder = outputs.new_version(base)
+    (rows.join(image_files.select("path", "content"), "path")
+     .write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{folder}/images"))
+    _write_class_list(labels, f"{folder}/classes.txt")
+    return folder
+
+
 def build_split_dataset(spark: SparkSession, data_dir: str, classes: list[str] | None = None,
                         fraction: float = 0.1, train: float = 0.7, val: float = 0.15, seed: int = 42,
                         raw_root: str = DEFAULT_RAW_ROOT, out_dir: str | None = None) -> DataFrame:
@@ -175,10 +187,9 @@ def build_split_dataset(spark: SparkSession, data_dir: str, classes: list[str] |
     result = split.join(labels, "class_name").select("path", "class_name", F.col("label").cast("int"),
                                                      "split")
     if out_dir is not None:
-        base = outputs.new_version(f"{out_dir.rstrip('/')}/{split_set_name(raw_root, fraction, train, val)}")
-        (result.join(_files(spark, data_dir).select("path", "content"), "path")
-         .write.mode("errorifexists").partitionBy("split", "class_name").parquet(f"{base}/images"))
-        _write_class_list(labels, f"{base}/classes.txt")
+        write_split_dataset(result, _files(spark, data_dir), labels,
+                            f"{out_dir.rstrip('/')}/{split_set_name(raw_root, fraction, train, val)}",
+                            "split", "class_name")
     return result
 
 
@@ -199,10 +210,8 @@ def build_kfold_dataset(spark: SparkSession, data_dir: str, fraction: float = 0.
                                                     "split", "fold")
     if out_dir is not None:
         name = f"{raw_root.rstrip('/').split('/')[-2]}_{_percent(fraction)}%_k{k}"
-        base = outputs.new_version(f"{out_dir.rstrip('/')}/{name}")
-        (result.join(_files(spark, data_dir).select("path", "content"), "path")
-         .write.mode("errorifexists").partitionBy("fold", "split", "class_name").parquet(f"{base}/images"))
-        _write_class_list(labels, f"{base}/classes.txt")
+        write_split_dataset(result, _files(spark, data_dir), labels, f"{out_dir.rstrip('/')}/{name}",
+                            "fold", "split", "class_name")
     return result
 
 

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from foldwise.operators import training
+from foldwise.operators import tracking, training
 from foldwise.plans.datasets import DEFAULT_SET_ROOT, scan_image_folder
 from foldwise.sources.class_lists import text_class_list
 from foldwise.sources.tables import read_table
@@ -80,23 +80,29 @@ def grid_fits(spark: SparkSession, data_dir: str, root: str, architectures: dict
     started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     exp = experiment_name(root, started)
     classes = text_class_list(read_table(spark, data_dir, "class_lists"), f"{root}/classes.txt")
+    cells = [r.asDict() for r in training.expand_grid(spark, architectures, hidden_units,
+                                                      learning_rates, folds).collect()]
 
     def train_fold(fold: int) -> list[dict]:
         train = fold_features(spark, data_dir, root, fold, "train")
         val = fold_features(spark, data_dir, root, fold, "val")
         rows = []
-        for arch, depth in architectures.items():
-            for hu in hidden_units:
+        fits = {}
+        for cell in cells:
+            if cell["fold"] != fold:
+                continue
+            shared = (cell["architecture"], cell["hu"])
+            if shared not in fits:
                 t0 = time.time()
-                layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, depth, hu, n_classes)
+                layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, cell["depth"], cell["hu"], n_classes)
                 model, log = training.fit_epochs(train, val, layers, epochs, seed)
-                seconds = time.time() - t0
-                for lr in learning_rates:
-                    run_id = uuid.uuid4().hex
-                    if out_dir is not None:
-                        save_model(model, classes, f"{out_dir.rstrip('/')}/saved_models/{run_id}")
-                    rows.append({"run_id": run_id, "arch": arch, "hu": hu, "lr": lr, "fold": fold,
-                                 "log": log, "seconds": seconds, "model": model})
+                fits[shared] = (model, log, time.time() - t0)
+            model, log, seconds = fits[shared]
+            run_id = uuid.uuid4().hex
+            if out_dir is not None:
+                save_model(model, classes, f"{out_dir.rstrip('/')}/saved_models/{run_id}")
+            rows.append({"run_id": run_id, "arch": cell["architecture"], "hu": cell["hu"], "lr": cell["lr"],
+                         "fold": fold, "log": log, "seconds": seconds, "model": model})
         train.unpersist()
         val.unpersist()
         return rows
@@ -151,11 +157,8 @@ def _write_experiment(spark: SparkSession, out_dir: str, exp: str, started: dt.d
             for key in ("train_loss", "train_acc", "val_loss", "val_acc"):
                 metrics.append((r["run_id"], key, getattr(log, key)[step], step, now))
         metrics.append((r["run_id"], "train_time_sec", float(r["seconds"]), 0, now))
-    runs_schema = ("run_id string, experiment_id long, experiment_name string, run_name string, status string, "
-                   "start_time timestamp, end_time timestamp, tags map<string,string>, params map<string,string>")
-    spark.createDataFrame(runs, runs_schema).write.mode("append").parquet(f"{out_dir}/runs")
-    spark.createDataFrame(metrics, "run_id string, key string, value double, step long, ts timestamp").write.mode(
-        "append").parquet(f"{out_dir}/metric_log")
+    tracking.log_runs(spark.createDataFrame(runs, tracking.RUNS_SCHEMA),
+                      spark.createDataFrame(metrics, tracking.METRIC_LOG_SCHEMA), out_dir)
 
 
 def predict_probabilities(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -79,6 +80,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -92,8 +94,16 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if app in _SHIPPED:
+            return
+        _add_package(sc)
+        _SHIPPED.add(app)
+
+
+def _add_package(sc) -> None:
+    import zipfile
+
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="foldwise-pkg-"), "foldwise.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -103,4 +113,3 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
