@@ -53,11 +53,12 @@ def score_groups(ovr: DataFrame, decimals: int = ROC_DECIMALS) -> DataFrame:
 
 
 def cumulative_counts(groups: DataFrame) -> DataFrame:
-    """Score groups in descending score with inclusive tp and fp and 0-based k."""
+    """Score groups in descending score with inclusive tp and fp, 0-based k,
+    and the curve's totals P (tp_total) and N (fp_total)."""
     return ranking.running_totals(
         groups, CURVE_KEYS, [F.col("score").desc()],
         {"tp": F.col("pos"), "fp": F.col("neg"), "k": F.lit(1)},
-        bucket=-ranking.score_bucket(F.col("score"))).withColumn("k", F.col("k") - 1)
+        bucket=-ranking.score_bucket(F.col("score")), group_totals=True).withColumn("k", F.col("k") - 1)
 
 
 def class_totals(groups: DataFrame) -> DataFrame:
@@ -75,8 +76,7 @@ def roc_curve(test_logits: DataFrame) -> DataFrame:
     """
     groups = score_groups(one_vs_rest(test_logits))
     cum = cumulative_counts(groups)
-    totals = class_totals(groups)
-    role_rows = cum.select(*CURVE_KEYS, "score", "tp", "fp", F.explode(F.array(
+    role_rows = cum.select(*CURVE_KEYS, "score", "tp", "fp", "tp_total", "fp_total", F.explode(F.array(
         F.struct(F.col("k").alias("key"), F.lit(0).alias("role")),
         F.struct((F.col("k") + 1).alias("key"), F.lit(-1).alias("role")),
         F.struct((F.col("k") - 1).alias("key"), F.lit(1).alias("role")))).alias("r"))
@@ -86,6 +86,7 @@ def roc_curve(test_logits: DataFrame) -> DataFrame:
 
     nb = (role_rows.groupBy(*CURVE_KEYS, F.col("r.key").alias("k"))
           .agg(pick(0, "score").alias("score"), pick(0, "tp").alias("tp"), pick(0, "fp").alias("fp"),
+               pick(0, "tp_total").alias("P"), pick(0, "fp_total").alias("N"),
                pick(-1, "tp").alias("tp_prev"), pick(-1, "fp").alias("fp_prev"),
                pick(1, "tp").alias("tp_next"), pick(1, "fp").alias("fp_next"),
                F.count(F.when(F.col("r.role") == 0, True)).alias("present")))
@@ -94,11 +95,12 @@ def roc_curve(test_logits: DataFrame) -> DataFrame:
     kept = nb.filter((F.col("present") > 0) & (F.col("tp_prev").isNull() | F.col("tp_next").isNull()
                                                | curved))
     numbered = ranking.running_totals(
-        kept.select(*CURVE_KEYS, "score", "tp", "fp"), CURVE_KEYS, [F.col("score").desc()],
+        kept.select(*CURVE_KEYS, "score", "tp", "fp", "P", "N"), CURVE_KEYS, [F.col("score").desc()],
         {"point": F.lit(1)}, bucket=-ranking.score_bucket(F.col("score")))
-    start = totals.select(*CURVE_KEYS, F.lit(float("inf")).alias("score"), F.lit(0).cast("long").alias("tp"),
-                          F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("point"))
-    points = numbered.unionByName(start).join(totals, CURVE_KEYS)
+    start = (kept.filter(F.col("tp_prev").isNull())
+             .select(*CURVE_KEYS, F.lit(float("inf")).alias("score"), F.lit(0).cast("long").alias("tp"),
+                     F.lit(0).cast("long").alias("fp"), "P", "N", F.lit(0).cast("long").alias("point")))
+    points = numbered.unionByName(start)
 
     def rate(x: str, total: str) -> Column:
         return F.when(F.col(total) > 0, F.col(x) / F.col(total))
@@ -115,7 +117,7 @@ def auc_from_groups(groups: DataFrame) -> DataFrame:
     Sum over descending score groups of neg * (2 * tp_inclusive - pos), over
     2 * P * N, in exact decimal arithmetic.
     """
-    cum = cumulative_counts(groups)
+    cum = cumulative_counts(groups).drop("tp_total", "fp_total", "k")
     term = F.col("neg").cast("decimal(38,0)") * (2 * F.col("tp") - F.col("pos")).cast("decimal(38,0)")
     return (cum.groupBy(*CURVE_KEYS)
             .agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),

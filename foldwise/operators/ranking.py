@@ -49,10 +49,12 @@ def range_bucket(df: DataFrame, by: list[str], order: list[Column | str],
 
 
 def running_totals(df: DataFrame, by: list[str], order: list[Column], sums: dict[str, Column],
-                   bucket: Column | str) -> DataFrame:
+                   bucket: Column | str, group_totals: bool = False) -> DataFrame:
     """Add inclusive running sums (one column per `sums` entry) along `order`
     within each `by` group. `bucket` must never decrease along `order`, and
-    `order` must be a total order within a group for a unique result.
+    `order` must be a total order within a group for a unique result. With
+    `group_totals`, also add `<name>_total`: the sum over the whole group,
+    read from the same small offsets table.
     """
     b = df.withColumn("_bucket", F.col(bucket) if isinstance(bucket, str) else bucket)
     local_w = (Window.partitionBy(*by, "_bucket").orderBy(*order)
@@ -61,12 +63,15 @@ def running_totals(df: DataFrame, by: list[str], order: list[Column], sums: dict
     totals = b.groupBy(*by, "_bucket").agg(*[F.sum(e).alias(f"_tot_{n}") for n, e in sums.items()])
     before_w = (Window.partitionBy(*by).orderBy("_bucket")
                 .rowsBetween(Window.unboundedPreceding, -1))
+    whole_w = Window.partitionBy(*by)
+    extra = [F.sum(f"_tot_{n}").over(whole_w).alias(f"{n}_total") for n in sums] if group_totals else []
     offsets = totals.select(
         *by, "_bucket",
-        *[F.coalesce(F.sum(f"_tot_{n}").over(before_w), F.lit(0)).alias(f"_off_{n}") for n in sums])
+        *[F.coalesce(F.sum(f"_tot_{n}").over(before_w), F.lit(0)).alias(f"_off_{n}") for n in sums], *extra)
     joined = local.join(offsets, [*by, "_bucket"])
     keep = [c for c in df.columns if c not in sums]
-    return joined.select(*keep, *[(F.col(f"_off_{n}") + F.col(f"_run_{n}")).alias(n) for n in sums])
+    return joined.select(*keep, *[(F.col(f"_off_{n}") + F.col(f"_run_{n}")).alias(n) for n in sums],
+                         *[f"{n}_total" for n in sums if group_totals])
 
 
 def positions(df: DataFrame, by: list[str], order: list[Column], bucket: Column | str,
