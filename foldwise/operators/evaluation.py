@@ -61,11 +61,6 @@ def cumulative_counts(groups: DataFrame) -> DataFrame:
         bucket=-ranking.score_bucket(F.col("score")), group_totals=True).withColumn("k", F.col("k") - 1)
 
 
-def class_totals(groups: DataFrame) -> DataFrame:
-    """P and N per (run, model, class)."""
-    return groups.groupBy(*CURVE_KEYS).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-
-
 def roc_curve(test_logits: DataFrame) -> DataFrame:
     """ROC points per (run, class): the +inf start, then each kept threshold.
 
@@ -175,6 +170,29 @@ def approx_class_auc(test_logits: DataFrame, tolerance: float = 0.005,
                                             "negatives", "auc")
 
 
+def confusion_matrix(test_logits: DataFrame) -> DataFrame:
+    """Per model run: how often each true label gets each top-1 prediction
+    (arg-max of the logits, lowest index on ties), with the row share of the
+    true label."""
+    rows = scored_rows(test_logits).filter(F.col("logits").isNotNull() & (F.size("logits") > 0))
+    counts = (rows.groupBy("run_id", "model_name", "label", arrays.argmax("logits").alias("predicted"))
+              .agg(F.count(F.lit(1)).alias("count")))
+    w = Window.partitionBy("run_id", "label")
+    return counts.withColumn("share", F.col("count") / F.sum("count").over(w))
+
+
+def calibration_bins(test_logits: DataFrame, bins: int = 10) -> DataFrame:
+    """Reliability data per model run: top-1 confidence cut into equal-width
+    bins, with rows, mean confidence and accuracy per bin."""
+    probs = probabilities(test_logits).filter(F.size("probs") > 0)
+    top = probs.select("run_id", "model_name", "label", F.array_max("probs").alias("confidence"),
+                       arrays.argmax("probs").alias("predicted"))
+    b = F.least(F.floor(F.col("confidence") * bins), F.lit(bins - 1)).cast("int")
+    return (top.groupBy("run_id", "model_name", b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("confidence").alias("mean_confidence"),
+                 F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy")))
+
+
 def macro_auc(class_aucs: DataFrame) -> DataFrame:
     """Mean of the defined class AUCs per model run, and how many there are."""
     return (class_aucs.groupBy("run_id", "model_name")
@@ -457,6 +475,24 @@ def _top_k_indices_sql(k: int) -> str:
             f"[1:greatest(1, least({k}, len(probs)))], lambda s: CAST(s.i AS INTEGER))")
 
 
+CONFUSION_MATRIX_SQL = f"""
+WITH r AS (SELECT run_id, model_name, label,
+             list_position(logits, list_max(logits)) - 1 AS predicted
+           FROM ({SCORED_ROWS_SQL}) WHERE logits IS NOT NULL AND len(logits) > 0),
+c AS (SELECT run_id, model_name, label, CAST(predicted AS INTEGER) AS predicted, count(*) AS count
+      FROM r GROUP BY ALL)
+SELECT *, count / sum(count) OVER (PARTITION BY run_id, label) AS share FROM c
+"""
+
+CALIBRATION_BINS_SQL = f"""
+WITH p AS (SELECT run_id, model_name, label, list_max(probs) AS confidence,
+             list_position(probs, list_max(probs)) - 1 AS predicted
+           FROM ({SOFTMAX_SQL}) WHERE probs IS NOT NULL AND len(probs) > 0)
+SELECT run_id, model_name, CAST(least(floor(confidence * 10), 9) AS INTEGER) AS bin, count(*) AS rows,
+  avg(confidence) AS mean_confidence, avg(CAST(predicted = label AS DOUBLE)) AS accuracy
+FROM p GROUP BY ALL
+"""
+
 TOP_K_SQL = f"""
 SELECT run_id, image_path, {_top_k_indices_sql(5)} AS indices
 FROM ({SOFTMAX_SQL}) WHERE probs IS NOT NULL

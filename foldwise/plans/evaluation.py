@@ -86,6 +86,16 @@ def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.epoch_metrics(evaluation.row_losses(_logits(spark, data_dir)))
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True label x top-1 prediction counts per model run."""
+    return evaluation.confusion_matrix(_logits(spark, data_dir))
+
+
+def calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Top-1 confidence bins with accuracy per model run (reliability data)."""
+    return evaluation.calibration_bins(_logits(spark, data_dir), bins)
+
+
 def top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Indices of the k most probable classes per scored image."""
     return evaluation.top_k(_logits(spark, data_dir), k)

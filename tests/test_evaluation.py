@@ -24,6 +24,8 @@ CASES = [
     (jobs.row_losses, ev.ROW_LOSSES_SQL),
     (jobs.epoch_metrics, ev.EPOCH_METRICS_SQL),
     (jobs.top_k, ev.TOP_K_SQL),
+    (jobs.confusion_matrix, ev.CONFUSION_MATRIX_SQL),
+    (jobs.calibration_bins, ev.CALIBRATION_BINS_SQL),
     (jobs.predict_top1, ev.PREDICT_TOP1_SQL),
     (jobs.label_predictions, ev.LABEL_PREDICTIONS_SQL),
     (jobs.labelled_topk_from_logits, ev.LABELLED_TOPK_FROM_LOGITS_SQL),
