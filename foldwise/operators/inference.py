@@ -59,7 +59,7 @@ def onnx_scorer(spark, model: bytes, input_shape: tuple[int, ...]):
                 latency[slot] = per_row
         return pd.DataFrame({"output": outputs, "latency_ms": latency})
 
-    return score
+    return score.asNondeterministic()
 
 
 def score_onnx(df: DataFrame, tensor_col: str, model: bytes, input_shape: tuple[int, ...],

@@ -47,7 +47,7 @@ def pooled_features(size: int = INPUT_SIZE, pool: int = POOL):
             out.append(res.reshape(cells, pool, cells, pool, 3).mean(axis=(1, 3)).reshape(-1))
         return pd.Series(out)
 
-    return run
+    return run.asNondeterministic()
 
 
 def image_features(files: DataFrame, size: int = INPUT_SIZE, pool: int = POOL) -> DataFrame:
