@@ -1,10 +1,13 @@
 """Metric-log streams: a live per-run summary and a compacted metric table.
 
-Both keep a snapshot table rewritten once per micro-batch into a folder named
-by the batch id; a replayed batch rewrites its own folder from the previous
-complete snapshot, so the result is the same however often it runs. The raw
-value (NaN included) is stored so later rows compare with the same order the
-batch jobs use; NaN is read as NULL on the way out.
+Both keep a snapshot table cut into buckets by a hash of run_id. A
+micro-batch reads only the buckets its rows touch (their newest versions
+from earlier batches), merges, and writes just those buckets into a folder
+named by its batch id, so the work per batch follows the batch, not the
+table. A replayed batch reads the same earlier versions and rewrites its own
+folder, so the result is the same however often it runs. The raw value (NaN
+included) is stored so later rows compare with the same order the batch jobs
+use; NaN is read as NULL on the way out.
 """
 
 from __future__ import annotations
@@ -19,6 +22,24 @@ SNAPSHOT_SCHEMA = ("experiment_name string, run_id string, key string, step bigi
                    "raw_value double, ts timestamp")
 METRIC_SCHEMA = "run_id string, key string, value double, step bigint, ts timestamp"
 OUTPUT_COLUMNS = ["experiment_name", "run_id", "key", "step", "value", "ts"]
+SNAPSHOT_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("run_id"), F.lit(SNAPSHOT_BUCKETS)).cast("int")
+
+
+def _merge_into_buckets(spark: SparkSession, table: str, batch_id: int, updates: DataFrame, merge) -> None:
+    """Merge `updates` into the buckets they touch and write those buckets.
+
+    The touched bucket numbers (at most SNAPSHOT_BUCKETS) are listed on the
+    driver to pick the folders to read.
+    """
+    updates = updates.withColumn("bucket", _bucket())
+    touched = [r[0] for r in updates.select("bucket").distinct().collect()]
+    current = sinks.read_buckets(spark, table, SNAPSHOT_SCHEMA, touched, before=batch_id)
+    merged = merge(current, updates.drop("bucket")).withColumn("bucket", _bucket())
+    sinks.write_buckets(merged, table, batch_id)
 
 
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
@@ -46,40 +67,42 @@ def start_live_run_summary(metrics: DataFrame, runs: DataFrame, table: str, chec
         spark = batch.sparkSession
         updates = batch.select("experiment_name", "run_id", "key", F.col("last.step").alias("step"),
                                F.col("last.value").alias("raw_value"), F.col("last.ts").alias("ts"))
-        current = sinks.read_latest(spark, table, SNAPSHOT_SCHEMA)
-        merged = current.join(updates.select("run_id", "key"), ["run_id", "key"], "left_anti").unionByName(updates)
-        sinks.write_batch(merged, table, batch_id)
+
+        def replace(current: DataFrame, new: DataFrame) -> DataFrame:
+            return current.join(new.select("run_id", "key"), ["run_id", "key"], "left_anti").unionByName(new)
+
+        _merge_into_buckets(spark, table, batch_id, updates, replace)
 
     return _start(latest, upsert, checkpoint, available_now, mode="update")
 
 
 def live_run_summary(spark: SparkSession, table: str) -> DataFrame:
     """The current summary: one row per (run_id, key)."""
-    return _output(sinks.read_latest(spark, table, SNAPSHOT_SCHEMA))
+    return _output(sinks.read_buckets(spark, table, SNAPSHOT_SCHEMA))
 
 
 def merge_metric_batch(batch: DataFrame, runs: DataFrame, current: DataFrame,
                        pending: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new snapshot, still pending) after merging one batch of metric rows.
-
-    Rows of runs not yet known wait in `pending`. A row replaces the stored one
-    of its (run_id, key, step) when its ts is later, or equal with a larger
-    value. Only the keys touched by the batch are compared; the rest of the
-    snapshot passes through.
-    """
+    """(new snapshot, still pending) after merging one batch of metric rows
+    into a whole snapshot; rows of runs not yet known wait in `pending`."""
     incoming = batch.select("run_id", "key", "value", "step", "ts").unionByName(pending)
     ids = runs.select("run_id", "experiment_name")
-    known = incoming.join(ids, "run_id")
+    known = incoming.join(ids, "run_id").select(
+        "experiment_name", "run_id", "key", "step", "ts", F.col("value").alias("raw_value"))
     still_pending = incoming.join(ids.select("run_id"), "run_id", "left_anti")
+    return merge_metric_batch_rows(current, known), still_pending
+
+
+def merge_metric_batch_rows(current: DataFrame, touched: DataFrame) -> DataFrame:
+    """Snapshot rows after merging known rows: per (run_id, key, step) the
+    latest ts wins, then the larger value; untouched keys pass through."""
     keys = ["run_id", "key", "step"]
-    touched = known.select("experiment_name", *keys, "ts", F.col("value").alias("raw_value"))
     stored = current.join(touched.select(*keys).distinct(), keys, "left_semi")
     winners = (touched.unionByName(stored).groupBy(*keys)
                .agg(F.max(F.struct("ts", "raw_value", "experiment_name")).alias("w"))
                .select(F.col("w.experiment_name").alias("experiment_name"), *keys,
                        F.col("w.raw_value").alias("raw_value"), F.col("w.ts").alias("ts")))
-    snapshot = current.join(touched.select(*keys).distinct(), keys, "left_anti").unionByName(winners)
-    return snapshot, still_pending
+    return current.join(touched.select(*keys).distinct(), keys, "left_anti").unionByName(winners)
 
 
 def start_metric_compaction(metrics: DataFrame, runs_path: str, table: str, pending_table: str,
@@ -92,18 +115,22 @@ def start_metric_compaction(metrics: DataFrame, runs_path: str, table: str, pend
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        runs = spark.read.parquet(runs_path)
-        current = sinks.read_latest(spark, table, SNAPSHOT_SCHEMA)
+        runs = spark.read.parquet(runs_path).select("run_id", "experiment_name")
         pending = sinks.read_latest(spark, pending_table, METRIC_SCHEMA)
-        snapshot, still = merge_metric_batch(batch, runs, current, pending)
-        snapshot = snapshot.persist()
-        sinks.write_batch(still, pending_table, batch_id)
-        sinks.write_batch(snapshot, table, batch_id)
-        snapshot.unpersist()
+        incoming = batch.select("run_id", "key", "value", "step", "ts").unionByName(pending).persist()
+        known = incoming.join(runs, "run_id").select(
+            "experiment_name", "run_id", "key", "step", "ts", F.col("value").alias("raw_value"))
+        sinks.write_batch(incoming.join(runs.select("run_id"), "run_id", "left_anti"), pending_table, batch_id)
+
+        def newest(current: DataFrame, new: DataFrame) -> DataFrame:
+            return merge_metric_batch_rows(current, new)
+
+        _merge_into_buckets(spark, table, batch_id, known, newest)
+        incoming.unpersist()
 
     return _start(metrics, merge, checkpoint, available_now)
 
 
 def compacted_metric_log(spark: SparkSession, table: str) -> DataFrame:
     """The compacted metric table: one row per (run_id, key, step)."""
-    return _output(sinks.read_latest(spark, table, SNAPSHOT_SCHEMA))
+    return _output(sinks.read_buckets(spark, table, SNAPSHOT_SCHEMA))

@@ -60,3 +60,48 @@ def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", table).parquet(
         *[f"{table.rstrip('/')}/{n}" for n in _committed_versions(spark, table)])
+
+
+def _list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    local = local_path(folder)
+    if local is not None:
+        return sorted(n for n in os.listdir(local) if os.path.isdir(os.path.join(local, n))) \
+            if os.path.isdir(local) else []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+
+
+def bucket_folders(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
+    """Bucket -> folder of its newest committed version, from batches below `before`.
+
+    A bucketed table keeps, per micro-batch, only the buckets that batch
+    rewrote: <table>/batch=<id>/bucket=<b>/.
+    """
+    newest: dict[int, str] = {}
+    for name in _committed_versions(spark, table):
+        batch_id = int(name.split("=", 1)[1])
+        if before is not None and batch_id >= before:
+            continue
+        for sub in _list_dirs(spark, f"{table.rstrip('/')}/{name}"):
+            if sub.startswith("bucket="):
+                newest[int(sub.split("=", 1)[1])] = f"{table.rstrip('/')}/{name}/{sub}"
+    return newest
+
+
+def read_buckets(spark: SparkSession, table: str, schema: str, buckets: list[int] | None = None,
+                 before: int | None = None) -> DataFrame:
+    """Rows of the newest version of the given buckets (all when None)."""
+    folders = bucket_folders(spark, table, before)
+    paths = [p for b, p in sorted(folders.items()) if buckets is None or b in buckets]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_buckets(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write the rewritten buckets of one micro-batch (a `bucket` column)."""
+    df.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(table, batch_id))
