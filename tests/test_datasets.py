@@ -136,3 +136,19 @@ def test_build_split_dataset_writes(spark, sf001, tmp_out):
     lines = [r.value for r in spark.read.text(f"{base}/classes.txt").collect()]
     labels = {r.class_name: r.label for r in rows}
     assert all(lines[v] == c for c, v in labels.items())
+
+
+def test_decomposed_folder_names_are_one_class(spark):
+    import unicodedata
+    composed = "crème_brûlée"
+    decomposed = unicodedata.normalize("NFD", composed)
+    assert composed != decomposed
+    rows = [(f"/data/raw/c/images/{composed}/1.jpg", bytearray(b"x"), 1),
+            (f"/data/raw/c/images/{decomposed}/2.jpg", bytearray(b"y"), 1),
+            ("/data/raw/c/images/Crème_brûlée/3.png", bytearray(b"z"), 1)]
+    files = spark.createDataFrame(rows, "path string, content binary, length long")
+    from foldwise.sources.layout import raw_samples
+    index = splits.index_classes(raw_samples(files, "/data/raw/c/images", None)).collect()
+    assert sorted((r.class_name, r.samples) for r in index) == [("Crème_brûlée", 1), (composed, 2)]
+    chosen = splits.select_classes(raw_samples(files, "/data/raw/c/images"), [decomposed]).collect()
+    assert sorted(r.path.rsplit("/", 1)[1] for r in chosen) == ["1.jpg", "2.jpg"]
