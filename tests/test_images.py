@@ -38,6 +38,7 @@ def test_png_grey_rgba_palette():
 
 
 def test_png_rejects_damaged_bytes():
+    # The damaged files below are made up for the test by cutting a valid PNG.
     good = encode_png(RNG.integers(0, 256, size=(4, 4, 3), dtype=np.uint8), 2)
     assert read_png(good[:-12]) is None          # no end chunk
     assert read_png(good[: len(good) // 2]) is None
