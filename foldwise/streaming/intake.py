@@ -1,31 +1,27 @@
 """Request intake as a stream: drop retries and redeliveries, validate the
 media type, parse top-k and route accepted and rejected requests.
 
-Per request_id a state entry keeps the receive time of the row already
-emitted. A row is emitted only when its request was never seen or it was
-received earlier than the emitted one (an original landing after its
-retry), so retries and redeliveries, however late, never add a row. The
+A streaming aggregation keeps per request_id the earliest row, ordered by
+(received_at, arrival), and the latest arrival, where arrival is the
+micro-batch's timestamp. A micro-batch emits a request only when its earliest
+row arrived in that batch: a new request, or an original landing after its
+retry. Retries and redeliveries, however late, leave the earliest row as it
+was and add nothing. The state lives in the JVM state store; the
 earliest-received row per request is the intake result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from foldwise.functions.text import int_or_default
 from foldwise.operators.images import ACCEPTED_MEDIA
-from foldwise.session import ship_package
 from foldwise.streaming import sinks
 
 DEFAULT_TOP_K = 5
 INTAKE_SCHEMA = ("request_id string, received_at timestamp, client_id string, accepted boolean, "
                  "status int, k int")
-STATE_SCHEMA = "received_at timestamp"
 
 
 def intake_columns(requests: DataFrame, default_k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -36,26 +32,15 @@ def intake_columns(requests: DataFrame, default_k: int = DEFAULT_TOP_K) -> DataF
                            int_or_default("topk", default_k).alias("k"))
 
 
-def _naive(value) -> pd.Timestamp:
-    t = pd.Timestamp(value)
-    return t.tz_convert(None) if t.tzinfo is not None else t
-
-
-def _keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches))
-    best = rows.sort_values("received_at", kind="stable").head(1)
-    when = _naive(best["received_at"].iloc[0])
-    if not state.exists or when < _naive(state.get[0]):
-        state.update((when.to_pydatetime(),))
-        yield best
-    else:
-        yield rows.head(0)
-
-
-def dedup_requests(intake: DataFrame) -> DataFrame:
-    """Keep per request_id only rows earlier than any emitted before (stateful)."""
-    return intake.groupBy("request_id").applyInPandasWithState(
-        _keep_first, INTAKE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def earliest_rows(intake: DataFrame) -> DataFrame:
+    """Per request_id the earliest row so far, flagged `fresh` when it
+    arrived in the current micro-batch (streaming update output)."""
+    arrived = intake.withColumn("_arrival", F.current_timestamp())
+    row = F.struct("received_at", "_arrival", "client_id", "accepted", "status", "k")
+    return (arrived.groupBy("request_id")
+            .agg(F.min(row).alias("first"), F.max("_arrival").alias("_latest"))
+            .select("request_id", "first.received_at", "first.client_id", "first.accepted",
+                    "first.status", "first.k", (F.col("first._arrival") == F.col("_latest")).alias("fresh")))
 
 
 def start_request_intake(stream: DataFrame, accepted_table: str, rejected_table: str,
@@ -64,16 +49,16 @@ def start_request_intake(stream: DataFrame, accepted_table: str, rejected_table:
 
     Each micro-batch appends its accepted and rejected rows to two tables.
     """
-    ship_package(stream.sparkSession)
-    rows = dedup_requests(intake_columns(stream))
+    rows = earliest_rows(intake_columns(stream))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        sinks.write_batch(batch.filter("accepted"), accepted_table, batch_id)
-        sinks.write_batch(batch.filter("NOT accepted"), rejected_table, batch_id)
-        batch.unpersist()
+        fresh = batch.filter("fresh").drop("fresh").persist()
+        sinks.write_batch(fresh.filter("accepted"), accepted_table, batch_id)
+        sinks.write_batch(fresh.filter("NOT accepted"), rejected_table, batch_id)
+        fresh.unpersist()
 
-    writer = rows.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
+    writer = (rows.writeStream.outputMode("update").foreachBatch(route)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

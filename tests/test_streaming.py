@@ -28,3 +28,36 @@ def test_merge_rules_and_held_back_rows(spark):
     assert pending.count() == 0
     out = {(r.run_id, r.key, r.step): r.value for r in metrics._output(snap).collect()}
     assert out[("r1", "acc", 1)] is None
+
+
+def test_intake_stream_handles_late_originals(spark, tmp_out):
+    # Requests made up for the test, landing in three arrival files.
+    from foldwise.streaming import intake, sinks
+    t = dt.datetime(2025, 1, 1)
+    cols = ("request_id string, received_at timestamp, ingested_at timestamp, client_id string, "
+            "content_type string, filename string, topk string, content binary")
+    arrivals = [
+        [("a", t + dt.timedelta(minutes=5), t, "c", "image/png", None, " 3 ", None),       # retry lands first
+         ("b", t, t, "c", "image/gif", None, None, None)],
+        [("a", t, t, "c", "image/png", None, "abc", None),                                   # original, late
+         ("b", t, t, "c", "image/gif", None, None, None)],                                   # redelivery
+        [("b", t + dt.timedelta(hours=1), t, "c", "image/jpeg", None, "7", None),            # retry, late
+         ("c", t, t, "c", "image/jpeg", None, "-2", None)],
+    ]
+    src = f"{tmp_out}/src"
+    accepted, rejected, ckpt = f"{tmp_out}/acc", f"{tmp_out}/rej", f"{tmp_out}/ckpt"
+    schema = spark.createDataFrame([], cols).schema
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, cols).write.parquet(f"{src}/part-{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        intake.start_request_intake(stream, accepted, rejected, ckpt).awaitTermination()
+    emitted = sinks.read_appended(spark, accepted, intake.INTAKE_SCHEMA).unionByName(
+        sinks.read_appended(spark, rejected, intake.INTAKE_SCHEMA)).collect()
+    per_id = {}
+    for r in emitted:
+        per_id.setdefault(r.request_id, []).append(r)
+    assert len(per_id["b"]) == 1 and len(per_id["c"]) == 1     # redelivery and late retry add nothing
+    assert len(per_id["a"]) == 2                                 # the late original corrects the retry
+    final = {r.request_id: r for r in intake.intake_result(spark, accepted, rejected).collect()}
+    assert final["a"].received_at == t and final["a"].k == 5
+    assert final["b"].status == 415 and final["c"].k == -2 and final["c"].accepted
