@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from foldwise.functions import arrays
 from foldwise.functions import pixels as px
-from foldwise.operators.images import decode_png
+from foldwise.functions.png import read_png
 from foldwise.session import ship_package
 
 INPUT_SIZE = 64
@@ -34,16 +34,20 @@ PROB_FLOOR = 1e-12
 
 
 def pooled_features(size: int = INPUT_SIZE, pool: int = POOL):
-    """A pandas UDF: RGB pixels -> the image resized to size x size (bilinear),
-    scaled to [0, 1] and averaged over pool x pool blocks, channels last."""
+    """A pandas UDF: image bytes -> the image resized to size x size
+    (bilinear), scaled to [0, 1] and averaged over pool x pool blocks,
+    channels last; NULL when the bytes do not decode. One Python pass."""
     cells = size // pool
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def run(values: pd.Series, heights: pd.Series, widths: pd.Series) -> pd.Series:
+    def run(content: pd.Series) -> pd.Series:
         out = []
-        for v, h, w in zip(values, heights, widths):
-            img = np.asarray(v, dtype=np.float64).reshape(int(h), int(w), 3)
-            res = px.resize(img, size, "bilinear") / 255.0
+        for data in content:
+            got = read_png(data)
+            if got is None:
+                out.append(None)
+                continue
+            res = px.resize(got[3], size, "bilinear") / 255.0
             out.append(res.reshape(cells, pool, cells, pool, 3).mean(axis=(1, 3)).reshape(-1))
         return pd.Series(out)
 
@@ -54,9 +58,8 @@ def image_features(files: DataFrame, size: int = INPUT_SIZE, pool: int = POOL) -
     """(path, label, features) for decodable files: the size x size image
     pooled to (size / pool)^2 x 3 values in [0, 1]."""
     ship_package(files.sparkSession)
-    decoded = files.select("path", "label", decode_png("content").alias("d")).filter("d.height IS NOT NULL")
-    feats = pooled_features(size, pool)("d.pixels", "d.height", "d.width")
-    return decoded.select("path", "label", array_to_vector(feats).alias("features"))
+    feats = files.select("path", "label", pooled_features(size, pool)("content").alias("f"))
+    return feats.filter(F.col("f").isNotNull()).select("path", "label", array_to_vector("f").alias("features"))
 
 
 def expand_grid(spark, architectures: dict[str, int], hidden_units, learning_rates,
