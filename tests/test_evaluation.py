@@ -130,3 +130,32 @@ def test_auc_equals_pairwise_definition(spark):
         neg = [round(p[c], 12) for lab, p in probs.values() if lab != c]
         wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
         assert got[c] == pytest.approx(wins / (len(pos) * len(neg)))
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    logits = spark.read.parquet(f"{data_dir}/test_logits.parquet")
+    a = sorted(tuple(r) for r in ev.roc_curve(logits).collect())
+    b = sorted(tuple(r) for r in ev.roc_curve(logits.repartition(11, "image_path")).collect())
+    assert a == b
+    c = sorted(tuple(r) for r in ev.auc_from_groups(ev.score_groups(ev.one_vs_rest(logits.repartition(3)))).collect())
+    d = sorted(tuple(r) for r in ev.auc_from_groups(ev.score_groups(ev.one_vs_rest(logits))).collect())
+    assert c == d
+
+
+def test_evaluate_finalists_logs_roc_analysis(spark, tmp_out):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    winners = jobs.evaluate_finalists(spark, data_dir, out_dir=tmp_out).collect()
+    metrics = spark.read.parquet(f"{tmp_out}/metric_log").collect()
+    tags = spark.read.parquet(f"{tmp_out}/run_tags").collect()
+    runs = {r.run_id: r for r in spark.read.parquet(f"{data_dir}/runs.parquet").collect()}
+    assert metrics and all(m.key.startswith("AUC_") and runs[m.run_id].run_name == "experiment_roc_analysis"
+                           for m in metrics)
+    assert all(t.tags["analysis_type"] == "roc_evaluation" for t in tags)
+    assert {runs[t.run_id].experiment_name for t in tags} <= {w.experiment_name for w in winners}
+
+
+def test_labelled_predictions_table(spark, tmp_out):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    out = jobs.labelled_topk_from_logits(spark, data_dir, out_dir=tmp_out)
+    assert out.count() == spark.read.parquet(f"{tmp_out}/predictions").count()

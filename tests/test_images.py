@@ -125,3 +125,12 @@ def test_preprocess_and_augment(spark, sf001):
     assert {p: (r.operation, r.magnitude) for p, r in a0.items()} == a0b
     assert a0b != a1
     assert all(len(r.pixels) == r.height * r.width * 3 for r in a0.values())
+
+
+def test_validate_media_routes_outputs(spark, sf001, tmp_out):
+    from foldwise.plans import outputs
+    checked = jobs.validate_media(spark, sf001, out_dir=tmp_out)
+    acc = outputs.latest_parquet(spark, f"{tmp_out}/accepted").collect()
+    rej = outputs.latest_parquet(spark, f"{tmp_out}/rejected").collect()
+    assert all(r.accepted and r.status == 200 for r in acc) and all(not r.accepted and r.status == 415 for r in rej)
+    assert len(acc) + len(rej) == checked.count()
