@@ -38,14 +38,15 @@ def get_session(master: str | None = None, app_name: str = "foldwise",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    On a cluster this setting names storage every executor can reach and is
-    used as is. Only when it is unset (a local session, as in tests) a private
-    folder is created and recorded in the session so later calls agree.
+    On a cluster this setting must name storage every executor can reach; it
+    is used as is, and a missing setting is an error. Only a local-mode
+    session without the setting (as in tests) gets a private folder, recorded
+    in the session so later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="foldwise-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
