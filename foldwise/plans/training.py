@@ -63,14 +63,15 @@ def experiment_name(root: str, now: dt.datetime) -> str:
 
 
 def grid_fits(spark: SparkSession, data_dir: str, root: str, architectures: dict[str, int],
-              hidden_units, learning_rates, epochs: int, seed: int, parallelism: int = 4,
+              hidden_units, learning_rates, epochs: int, seed: int, parallelism: int | None = None,
               out_dir: str | None = None) -> tuple[str, list[dict]]:
     """(experiment name, one dict per run with its fitted model and epoch log).
 
-    Folds are fitted concurrently from driver threads (each fit is itself a
-    distributed job). Cells that differ only by learning rate share a fit,
-    since L-BFGS has no learning rate. With `out_dir`, the experiment's runs,
-    per-epoch metric log and models are written there.
+    Every distinct (fold, architecture, width) is one fit; fits run
+    concurrently from driver threads (each is itself a distributed job) over
+    features cached once per fold. Cells that differ only by learning rate
+    share a fit, since L-BFGS has no learning rate. With `out_dir`, the
+    experiment's runs, per-epoch metric log and models are written there.
     """
     n_classes = class_count(spark, data_dir, root)
     folds = [r[0] for r in read_table(spark, data_dir, "image_files")
@@ -82,33 +83,32 @@ def grid_fits(spark: SparkSession, data_dir: str, root: str, architectures: dict
     classes = text_class_list(read_table(spark, data_dir, "class_lists"), f"{root}/classes.txt")
     cells = [r.asDict() for r in training.expand_grid(spark, architectures, hidden_units,
                                                       learning_rates, folds).collect()]
+    features = {f: (fold_features(spark, data_dir, root, f, "train"), fold_features(spark, data_dir, root, f, "val"))
+                for f in folds}
+    jobs = sorted({(c["fold"], c["architecture"], c["depth"], c["hu"]) for c in cells})
+
+    def fit(job):
+        fold, _, depth, hu = job
+        train, val = features[fold]
+        t0 = time.time()
+        layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, depth, hu, n_classes)
+        model, log = training.fit_epochs(train, val, layers, epochs, seed)
+        return job, (model, log, time.time() - t0)
 
-    def train_fold(fold: int) -> list[dict]:
-        train = fold_features(spark, data_dir, root, fold, "train")
-        val = fold_features(spark, data_dir, root, fold, "val")
-        rows = []
-        fits = {}
-        for cell in cells:
-            if cell["fold"] != fold:
-                continue
-            shared = (cell["architecture"], cell["hu"])
-            if shared not in fits:
-                t0 = time.time()
-                layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, cell["depth"], cell["hu"], n_classes)
-                model, log = training.fit_epochs(train, val, layers, epochs, seed)
-                fits[shared] = (model, log, time.time() - t0)
-            model, log, seconds = fits[shared]
-            run_id = uuid.uuid4().hex
-            if out_dir is not None:
-                save_model(model, classes, f"{out_dir.rstrip('/')}/saved_models/{run_id}")
-            rows.append({"run_id": run_id, "arch": cell["architecture"], "hu": cell["hu"], "lr": cell["lr"],
-                         "fold": fold, "log": log, "seconds": seconds, "model": model})
+    workers = parallelism or max(1, min(len(jobs), spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        fitted = dict(pool.map(fit, jobs))
+    for train, val in features.values():
         train.unpersist()
         val.unpersist()
-        return rows
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = [r for rows in pool.map(train_fold, folds) for r in rows]
+    results = []
+    for cell in cells:
+        model, log, seconds = fitted[(cell["fold"], cell["architecture"], cell["depth"], cell["hu"])]
+        run_id = uuid.uuid4().hex
+        if out_dir is not None:
+            save_model(model, classes, f"{out_dir.rstrip('/')}/saved_models/{run_id}")
+        results.append({"run_id": run_id, "arch": cell["architecture"], "hu": cell["hu"], "lr": cell["lr"],
+                        "fold": cell["fold"], "log": log, "seconds": seconds, "model": model})
     if out_dir is not None:
         _write_experiment(spark, out_dir, exp, started, epochs, results)
     return exp, results
@@ -117,7 +117,7 @@ def grid_fits(spark: SparkSession, data_dir: str, root: str, architectures: dict
 def run_grid_search(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT,
                     architectures: dict[str, int] | None = None, hidden_units=HIDDEN_UNITS,
                     learning_rates=LEARNING_RATES, epochs: int = 10, seed: int = 42,
-                    parallelism: int = 4, out_dir: str | None = None) -> DataFrame:
+                    parallelism: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Train every grid cell on every fold of a split set, validating after
     each epoch. Returns one row per run with its last epoch's metrics; with
     `out_dir`, writes the experiment's runs, per-epoch metric log and models."""
