@@ -23,3 +23,10 @@ def test_scans_prune_and_push_down(spark, sf001):
     assert "PushedFilters: [IsNotNull(path), StringStartsWith(path,/data/sets/platepics_4%_k5/test/)" in plan
     inv = _plan(datasets.dataset_inventory(spark, sf001))
     assert "content" not in inv.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_each_image_is_decoded_once(spark, sf001):
+    from foldwise.plans import images
+    for job in (images.decode_images, images.preprocess_images):
+        plan = _plan(job(spark, sf001))
+        assert plan.count("ArrowEvalPython") == 1, job.__name__
