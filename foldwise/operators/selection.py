@@ -84,16 +84,17 @@ def parse_config(config: Column) -> tuple[Column, Column]:
 
 
 def best_run_per_config(best: DataFrame, candidates: DataFrame,
-                        by: tuple[str, ...] = ("experiment_name",)) -> DataFrame:
+                        by: tuple[str, ...] = ("experiment_name",), keep: tuple[str, ...] = ()) -> DataFrame:
     """Per winning config, its run with the highest val_acc.
 
     Candidates are all runs of the same experiment, any status, whose
     architecture and config tags match; NULL val_acc ranks last and ties go
     to the smallest run_id. A winner without any candidate fails the job.
+    Columns named in `keep` are carried over from `best`.
     """
     keys = [*by, "architecture", "config"]
     cand = candidates.select(*keys, "run_id", "val_acc")
-    joined = best.select(*keys).join(cand, keys, "left")
+    joined = best.select(*keys, *keep).join(cand, keys, "left")
     w = Window.partitionBy(*by, "architecture").orderBy(
         F.col("val_acc").desc_nulls_last(), F.col("run_id").asc_nulls_last())
     chosen = joined.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
@@ -101,7 +102,7 @@ def best_run_per_config(best: DataFrame, candidates: DataFrame,
     run_id = F.when(F.col("run_id").isNull(),
                     F.raise_error(F.concat(F.lit("no run found for config "), F.col("config"))
                                   ).cast("string")).otherwise(F.col("run_id"))
-    return chosen.select(*keys, hu.alias("hu"), lr.alias("lr"), run_id.alias("run_id"), "val_acc")
+    return chosen.select(*keys, *keep, hu.alias("hu"), lr.alias("lr"), run_id.alias("run_id"), "val_acc")
 
 
 def select_finalists(runs: DataFrame, metric_log: DataFrame, threshold: float = 0.25,
@@ -120,11 +121,9 @@ def select_finalists(runs: DataFrame, metric_log: DataFrame, threshold: float =
     kept = drop_overfit_runs(finished, threshold)
     scored = score_configs(average_folds(kept), "val_acc", metric_weight, loss_weight)
     best = best_config_per_architecture(scored)
-    runs_chosen = best_run_per_config(best, all_runs)
-    keys = ["experiment_name", "architecture", "config"]
-    return (best.join(runs_chosen.select(*keys, "run_id", "val_acc"), keys)
-            .select("experiment_name", "architecture", "config", "folds", "avg_val_loss",
-                    "avg_val_acc", "score", "run_id", "val_acc"))
+    chosen = best_run_per_config(best, all_runs, keep=("folds", "avg_val_loss", "avg_val_acc", "score"))
+    return chosen.select("experiment_name", "architecture", "config", "folds", "avg_val_loss",
+                         "avg_val_acc", "score", "run_id", "val_acc")
 
 
 def config_leaderboard(averaged: DataFrame) -> DataFrame:
