@@ -92,3 +92,21 @@ def test_register_writes_registry(spark, sf001, tmp_out):
     events = spark.read.parquet(f"{tmp_out}/alias_events").collect()
     base = spark.read.parquet(f"{sf001}/alias_events.parquet").agg({"seq": "max"}).collect()[0][0]
     assert sorted(e.seq for e in events) == list(range(base + 1, base + 1 + len(events)))
+
+
+def test_alias_jobs_append_events(spark, tmp_out):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    base = spark.read.parquet(f"{data_dir}/alias_events.parquet").agg({"seq": "max"}).collect()[0][0]
+    promoted = jobs.promote_challengers(spark, data_dir, out_dir=f"{tmp_out}/p").collect()
+    events = spark.read.parquet(f"{tmp_out}/p/alias_events").collect() if promoted else []
+    per_model = {p.model_name: p for p in promoted}
+    for e in events:
+        p = per_model[e.model_name]
+        assert e.seq > base
+        assert (e.alias, e.version) in {("champion", p.new_champion), ("prev_champion", p.prev_champion),
+                                        ("challenger", None)}
+    assigned = jobs.assign_aliases(spark, data_dir, out_dir=f"{tmp_out}/a").collect()
+    if assigned:
+        new = spark.read.parquet(f"{tmp_out}/a/alias_events").collect()
+        assert sorted(e.seq for e in new) == list(range(base + 1, base + 1 + len(new)))
+        assert {(e.model_name, e.version) for e in new} == {(a.model_name, a.version) for a in assigned}
