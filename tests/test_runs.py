@@ -116,3 +116,22 @@ def test_ingest_run_log_rerun_adds_identical_version(spark, sf001, tmp_out):
     assert sorted(tuple(r) for r in again.collect()) == rows
     quarantine = outputs.latest_parquet(spark, f"{tmp_out}/metric_log_quarantine").collect()
     assert all(r.reason == "unknown_run" for r in quarantine)
+
+
+@pytest.mark.parametrize("which", ["sf0.1", "odd"])
+def test_approx_quantiles_rank_bound(spark, which):
+    import os
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    groups = {}
+    for r in jobs.finished_runs(spark, data_dir).collect():
+        if r.val_acc is not None and r.architecture is not None and r.config is not None:
+            groups.setdefault((r.architecture, r.config), []).append(r.val_acc)
+    got = jobs.approx_metric_quantiles(spark, data_dir).collect()
+    assert {(g.architecture, g.config) for g in got} == set(groups)
+    for g in got:
+        values = sorted(groups[(g.architecture, g.config)])
+        n = len(values)
+        assert g.n == n
+        for q, v in ((0.25, g.p25), (0.5, g.p50), (0.75, g.p75)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
