@@ -152,3 +152,16 @@ def test_decomposed_folder_names_are_one_class(spark):
     assert sorted((r.class_name, r.samples) for r in index) == [("Crème_brûlée", 1), (composed, 2)]
     chosen = splits.select_classes(raw_samples(files, "/data/raw/c/images"), [decomposed]).collect()
     assert sorted(r.path.rsplit("/", 1)[1] for r in chosen) == ["1.jpg", "2.jpg"]
+
+
+def test_audit_flags_broken_layouts(spark):
+    # A split set made up for the test: x is in test and in fold 0, y is missing
+    # from fold 1's train set, z is laid out correctly.
+    base = "/data/sets/s"
+    paths = [f"{base}/test/c/x.png", f"{base}/fold0/val/c/x.png", f"{base}/fold1/train/c/x.png",
+             f"{base}/fold0/val/c/y.png",
+             f"{base}/fold1/val/c/z.png", f"{base}/fold0/train/c/z.png"]
+    files = spark.createDataFrame([(p, 1, bytearray(b"b")) for p in paths], "path string, length long, content binary")
+    row = inventory.audit_split_layout(files).collect()[0]
+    assert (row.test_images, row.images, row.bad_images) == (1, 3, 2)
+    assert (row.min_val, row.max_val, row.ok) == (1, 2, False)
