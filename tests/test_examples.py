@@ -78,3 +78,21 @@ def test_row_losses_edge_rows(spark):
     assert got["b"].loss is None and got["b"].correct is None
     assert got["c"].loss is None and got["c"].correct is None
     assert got["d"].correct is False
+
+
+def test_compare_curves_pairs_by_tags(spark):
+    # Runs made up for the test: a1/b1 pair (b1 failed), a2 lacks its fold tag.
+    t = dt.datetime(2025, 1, 1)
+    runs = spark.createDataFrame(
+        [("a1", "e", "FINISHED", {"architecture": "ConvNetA", "config": "c", "fold": "fold0"}),
+         ("b1", "e", "FAILED", {"architecture": "ConvNetB", "config": "c", "fold": "fold0"}),
+         ("a2", "e", "FINISHED", {"architecture": "ConvNetA", "config": "c"}),
+         ("b2", "e", "FINISHED", {"architecture": "ConvNetB", "config": "d", "fold": "fold0"})],
+        "run_id string, experiment_name string, status string, tags map<string,string>"
+    ).selectExpr("*", "'x' AS run_name", "CAST(NULL AS timestamp) AS start_time")
+    log = spark.createDataFrame([(r, "val_acc", v, s, t) for r, v in (("a1", 0.5), ("b1", 0.6), ("a2", 0.7), ("b2", 0.8))
+                                 for s in (0, 1)] + [("a1", "val_acc", 0.9, 2, t)],
+                                "run_id string, key string, value double, step long, ts timestamp")
+    out = tracking.compare_curves(runs, log).collect()
+    assert sorted((r.run_a, r.run_b, r.step) for r in out) == [("a1", "b1", 0), ("a1", "b1", 1)]
+    assert all(r.a_val_acc == 0.5 and r.b_val_acc == 0.6 for r in out)
