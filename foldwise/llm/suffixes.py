@@ -132,6 +132,16 @@ def _shared_prefixes(rows: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], shared]).astype(np.uint8)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array, after their length."""
+    data = values.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def _sorted_runs(span: int, buckets: int) -> Callable:
     left = span - GRAM
 
@@ -178,7 +188,7 @@ def _sorted_runs(span: int, buckets: int) -> Callable:
                           reach[items], shared, rows[np.arange(span) >= shared[:, None]],
                           back[items], done[done_bucket == name])
                 for column, value in zip(columns.values(), values, strict=True):
-                    column.append(value if isinstance(value, int) else value.tobytes())
+                    column.append(value if isinstance(value, int) else packed(value))
         return pa.table({n: pa.array(v, pa.int64() if n in ("bucket", "block") else pa.binary())
                          for n, v in columns.items()})
     return run
@@ -263,7 +273,7 @@ def _repeats(span: int) -> Callable:
     def run(key: tuple, table: pa.Table) -> pa.Table:
         """Merge the runs of a bucket; mark the passages that an earlier document has."""
         rows = table.to_pylist()
-        load = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
+        load = lambda name, kind: [np.frombuffer(unpacked(r[name]), kind) for r in rows]
         shared = load("shared", np.uint8)
         runs = []
         for s, tails in zip(shared, load("tails", np.uint8), strict=True):
@@ -294,7 +304,7 @@ def _repeats(span: int) -> Callable:
             starts[own[least < doc[own]]] |= np.uint64(1 << a)
         hits = np.zeros(len(doc), HIT)
         hits["doc"], hits["at"], hits["starts"] = doc, np.concatenate(load("at", np.int64)), starts
-        parts = [h[h["starts"] > 0].tobytes() + r["done"]
+        parts = [h[h["starts"] > 0].tobytes() + unpacked(r["done"])
                  for h, r in zip(np.split(hits, base[1:-1]), rows, strict=True)]
         return pa.table({"block": table.column("block"), "hits": pa.array(parts, pa.binary())})
     return run
