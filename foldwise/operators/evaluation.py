@@ -276,7 +276,7 @@ def epoch_metrics(losses: DataFrame, batch_size: int = 32) -> DataFrame:
     consecutive rows in image_path order) beside the plain row means."""
     rows = losses.filter(F.col("loss").isNotNull()).withColumn(
         "hit", F.col("correct").cast("int"))
-    spread = ranking.range_bucket(rows, ["run_id"], ["image_path"])
+    spread = ranking.range_bucket(rows, ["run_id", "image_path"])
     placed = ranking.positions(spread, ["run_id"], [F.col("image_path")], "_bucket")
     batches = (placed.groupBy("run_id", F.floor(F.col("position") / batch_size).alias("batch"))
                .agg(F.avg("loss").alias("b_loss"), F.avg("hit").alias("b_acc"),

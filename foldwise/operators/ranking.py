@@ -10,7 +10,7 @@ back. Buckets come from the sort key itself:
 
 - uniform hash keys use their high bits (`hash_bucket`);
 - positive scores use octave and mantissa bits (`score_bucket`);
-- any other key uses range partitioning of the data (`range_bucket`).
+- any other key is compared with split points drawn once (`range_bucket`).
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 HASH_BUCKET_BITS = 10
+MAX_RANGES = 1024
+RANGE_STEP = 32
 
 
 def hash_bucket(hash_col: Column, bits: int = HASH_BUCKET_BITS) -> Column:
@@ -36,16 +38,28 @@ def score_bucket(score: Column, per_octave: int = 16) -> Column:
     return F.when(score <= 0, F.lit(-(1 << 40))).otherwise(octave * per_octave + mantissa).cast("long")
 
 
-def range_bucket(df: DataFrame, by: list[str], order: list[Column | str],
-                 partitions: int | None = None) -> DataFrame:
-    """Add `_bucket`: the range partition of each row under (by, order).
+def range_bucket(df: DataFrame, keys: list[str], rows_per_bucket: int = 200_000) -> DataFrame:
+    """Add `_bucket`: the range of the key columns that each row falls in.
 
-    Range partitioning samples the keys once and cuts them into contiguous
-    ranges, so the partition number never decreases along the order.
+    The split points are drawn once, as the rows with the smallest key hashes,
+    and the bucket is computed from the keys alone. So every branch and every
+    retry of a plan puts a row into the same bucket.
     """
-    cols = [F.col(c) for c in by] + [F.col(c) if isinstance(c, str) else c for c in order]
-    spread = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    return spread.withColumn("_bucket", F.spark_partition_id())
+    parts = min(MAX_RANGES, -(-df.count() // rows_per_bucket))
+    if parts <= 1:
+        return df.withColumn("_bucket", F.lit(0))
+    drawn = (df.select(*keys).dropna().orderBy(F.xxhash64(*keys), *keys).limit(16 * parts)
+             .orderBy(*keys).collect())
+    points = drawn[::16][1:]
+    kind = "struct<" + ",".join(f"`{k}`:{df.schema[k].dataType.simpleString()}" for k in keys) + ">"
+    literal = lambda rows: F.array(*[F.struct(*[F.lit(v) for v in r]) for r in rows]).cast(f"array<{kind}>")
+    key = F.struct(*keys).cast(kind)
+    passed = lambda among: F.size(F.filter(among, lambda p: p <= key))
+    # Two steps, first over every 32nd point, compare a row with few of them.
+    groups = [points[i:i + RANGE_STEP] for i in range(0, len(points), RANGE_STEP)]
+    first = passed(literal([g[0] for g in groups]))
+    inside = passed(F.get(F.array(*map(literal, groups)), first - 1))
+    return df.withColumn("_bucket", F.when(first == 0, 0).otherwise((first - 1) * RANGE_STEP + inside))
 
 
 def running_totals(df: DataFrame, by: list[str], order: list[Column], sums: dict[str, Column],

@@ -122,7 +122,7 @@ def assign_batches(files: DataFrame, batch_size: int = 32, shuffle: bool = False
                    epoch: int = 0) -> DataFrame:
     """Loader order and mini-batch of every file of one split.
 
-    Unshuffled order is (class_name, file name); shuffled order is a seeded
+    Unshuffled order is (class folder, file name); shuffled order is a seeded
     hash of (seed, epoch, path). batch_id = position div batch_size.
     """
     if shuffle:
@@ -131,10 +131,11 @@ def assign_batches(files: DataFrame, batch_size: int = 32, shuffle: bool = False
         placed = ranking.positions(keyed, [], [F.col("_key"), F.col("path")],
                                    ranking.hash_bucket(F.col("_key")))
     else:
-        keyed = files.withColumn("_fname", F.regexp_extract("path", r"([^/]*)$", 1))
-        order = [F.col("class_name"), F.col("_fname"), F.col("path")]
-        spread = ranking.range_bucket(keyed, [], order)
-        placed = ranking.positions(spread, [], order, "_bucket")
+        keyed = files.withColumns({"_dir": F.regexp_extract("path", r"([^/]*)/[^/]*$", 1),
+                                   "_fname": F.regexp_extract("path", r"([^/]*)$", 1)})
+        order = ["_dir", "_fname", "path"]
+        spread = ranking.range_bucket(keyed, order)
+        placed = ranking.positions(spread, [], [F.col(c) for c in order], "_bucket")
     return placed.select("path", F.col("position").cast("long"),
                          F.floor(F.col("position") / batch_size).cast("long").alias("batch_id"))
 
@@ -161,8 +162,8 @@ def kfold_rows(samples: DataFrame, fraction: float, test: float, k: int, seed: i
 
 
 def small_kfold_classes(samples: DataFrame, fraction: float, test: float, k: int) -> DataFrame:
-    """Classes whose fold share (kept minus test) is smaller than k but not empty."""
+    """Classes whose fold share (kept minus test) is smaller than k."""
     sizes = ranking.group_sizes(samples, ["class_name"])
     m = floor_share(fraction, F.col("n"))
     r = m - floor_share(test, m)
-    return sizes.filter((m > 0) & (r < k)).select("class_name", r.alias("fold_samples"))
+    return sizes.filter(r < k).select("class_name", r.alias("fold_samples"))

@@ -67,8 +67,11 @@ def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 3, seed: int = 42,
                 raw_root: str = DEFAULT_RAW_ROOT) -> DataFrame:
     """A few random samples with their bytes, for inspection."""
-    chosen = splits.sample_rows(_samples(spark, data_dir, raw_root), n, seed)
-    return chosen.join(_files(spark, data_dir).select("path", "content"), "path").select(
+    chosen = splits.sample_rows(_samples(spark, data_dir, raw_root), n, seed).select("path", "class_name")
+    # The few paths are known before any bytes are read, so the scan skips other files.
+    paths = [r["path"] for r in chosen.collect()]
+    found = _files(spark, data_dir).filter(F.col("path").isin(paths)).select("path", "content")
+    return spark.createDataFrame(chosen.collect(), chosen.schema).join(found, "path").select(
         "path", "class_name", "content")
 
 
@@ -193,13 +196,18 @@ def build_split_dataset(spark: SparkSession, data_dir: str, classes: list[str] |
     return result
 
 
-def build_kfold_dataset(spark: SparkSession, data_dir: str, fraction: float = 0.1, test: float = 0.15,
+def build_kfold_dataset(spark: SparkSession, data_dir: str, classes: list[str] | None = None, fraction: float = 0.1, test: float = 0.15,
                         k: int = 5, seed: int = 42, raw_root: str = DEFAULT_RAW_ROOT,
                         out_dir: str | None = None) -> DataFrame:
     """Sample each class, hold out a shared test set and spread the rest over
-    k folds. Fails, naming the classes, when a kept class has fewer fold
-    samples than k; this check runs before anything is written."""
+    k folds. Fails, naming the classes, when a chosen class has fewer fold
+    samples than k; this check runs before anything is written.
+
+    With `out_dir` the set is stored as test/<class>/ and
+    fold<i>/{train,val}/<class>/ folders of Parquet files."""
     samples = _samples(spark, data_dir, raw_root)
+    if classes is not None:
+        samples = splits.select_classes(samples, classes)
     small = splits.small_kfold_classes(samples, fraction, test, k).collect()
     if small:
         names = ", ".join(sorted(r.class_name for r in small))
@@ -210,11 +218,27 @@ def build_kfold_dataset(spark: SparkSession, data_dir: str, fraction: float = 0.
                                                     "split", "fold")
     if out_dir is not None:
         name = f"{raw_root.rstrip('/').split('/')[-2]}_{_percent(fraction)}%_k{k}"
-        write_split_dataset(result, _files(spark, data_dir), labels, f"{out_dir.rstrip('/')}/{name}",
-                            "fold", "split", "class_name")
+        area = F.when(F.col("split") == "test", F.col("split")).otherwise(
+            F.concat(F.lit("fold"), F.col("fold"), F.lit("/"), F.col("split")))
+        placed = result.withColumn("place", F.concat(area, F.lit("/"), F.col("class_name")))
+        folder = write_split_dataset(placed, _files(spark, data_dir), labels,
+                                     f"{out_dir.rstrip('/')}/{name}", "place")
+        outputs.unfold_partitions(spark, f"{folder}/images", folder)
     return result
 
 
+def build_kfold_of_large_classes(spark: SparkSession, data_dir: str, fraction: float = 0.1,
+                                 test: float = 0.15, k: int = 5, seed: int = 42,
+                                 raw_root: str = DEFAULT_RAW_ROOT,
+                                 out_dir: str | None = None) -> DataFrame:
+    """The k-fold set of all classes with enough samples for every fold."""
+    samples = _samples(spark, data_dir, raw_root)
+    small = splits.small_kfold_classes(samples, fraction, test, k).select("class_name")
+    large = samples.select("class_name").distinct().join(small, "class_name", "left_anti").collect()
+    return build_kfold_dataset(spark, data_dir, [r["class_name"] for r in large], fraction, test, k,
+                               seed, raw_root, out_dir)
+
+
 # DuckDB statements stating the same results over the raw tables, used by tests.
 _RAW_JPG_SQL = """
 SELECT path, nfc_normalize(regexp_extract(path, '^/data/raw/platepics/images/([^/]+)/[^/]+$', 1)) AS class_name

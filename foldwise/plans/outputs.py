@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -45,3 +46,18 @@ def latest_parquet(spark: SparkSession, table: str) -> DataFrame:
     if not names:
         raise FileNotFoundError(f"no complete version under {table}")
     return spark.read.parquet(f"{table.rstrip('/')}/{names[-1]}")
+
+
+def unfold_partitions(spark: SparkSession, written: str, folder: str) -> None:
+    """Give the `column=value` folders just written under `written` the place
+    `folder`/value, where a slash in the value makes a folder below another."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(written)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if "=" in name:
+            target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{unquote(name.split('=', 1)[1])}")
+            fs.mkdirs(target.getParent())
+            if not fs.rename(status.getPath(), target):
+                raise OSError(f"cannot move {status.getPath()} to {target}")

@@ -98,20 +98,20 @@ def serve_batch(spark: SparkSession, requests: DataFrame, versions: DataFrame, a
 
 def start_serving_stream(stream: DataFrame, versions: DataFrame, alias_events: DataFrame, store: str,
                          sink: str, checkpoint: str, model_name: str | None = None,
-                         available_now: bool = True, redelivery_window: str = "30 days") -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """The serving chain over arriving uploads, appended to a Parquet sink.
 
     The model is resolved once when the stream starts. Redelivered copies
-    (same request_id and received_at) are dropped with a dedupe state kept
-    for `redelivery_window` of event time; the file sink with its checkpoint
-    commits each batch once.
+    (same request_id and received_at) are dropped however late they land, and
+    an upload that first lands late is served like any other; so the dedupe
+    state keeps one key per upload (use the RocksDB state store for long
+    streams). The file sink with its checkpoint commits each batch once.
     """
     spark = stream.sparkSession
     row = resolve_once(spark, versions, alias_events, model_name)
     onnx, size, stored_classes = load_model(spark, store, row["run_id"])
     classes = list(row["classes"]) if row["classes"] is not None else stored_classes
-    unique = (stream.withWatermark("received_at", redelivery_window)
-              .dropDuplicates(["request_id", "received_at"]))
+    unique = stream.dropDuplicates(["request_id", "received_at"])
     tensors = images.preprocess_uploads(
         _accepted_requests(unique).select("request_id", "received_at", "topk", "content"), size,
         ("request_id", "received_at", "topk"))

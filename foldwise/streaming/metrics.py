@@ -81,18 +81,6 @@ def live_run_summary(spark: SparkSession, table: str) -> DataFrame:
     return _output(sinks.read_buckets(spark, table, SNAPSHOT_SCHEMA))
 
 
-def merge_metric_batch(batch: DataFrame, runs: DataFrame, current: DataFrame,
-                       pending: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new snapshot, still pending) after merging one batch of metric rows
-    into a whole snapshot; rows of runs not yet known wait in `pending`."""
-    incoming = batch.select("run_id", "key", "value", "step", "ts").unionByName(pending)
-    ids = runs.select("run_id", "experiment_name")
-    known = incoming.join(ids, "run_id").select(
-        "experiment_name", "run_id", "key", "step", "ts", F.col("value").alias("raw_value"))
-    still_pending = incoming.join(ids.select("run_id"), "run_id", "left_anti")
-    return merge_metric_batch_rows(current, known), still_pending
-
-
 def merge_metric_batch_rows(current: DataFrame, touched: DataFrame) -> DataFrame:
     """Snapshot rows after merging known rows: per (run_id, key, step) the
     latest ts wins, then the larger value; untouched keys pass through."""
@@ -105,6 +93,24 @@ def merge_metric_batch_rows(current: DataFrame, touched: DataFrame) -> DataFrame
     return current.join(touched.select(*keys).distinct(), keys, "left_anti").unionByName(winners)
 
 
+def merge_metric_batch(batch: DataFrame, batch_id: int, runs_path: str, table: str,
+                       pending_table: str) -> None:
+    """Merge one micro-batch and the rows held back before it into the table.
+
+    Only what earlier batches held back is read, so a batch that stopped
+    halfway and runs again starts from the same rows.
+    """
+    spark = batch.sparkSession
+    runs = spark.read.parquet(runs_path).select("run_id", "experiment_name")
+    pending = sinks.read_latest(spark, pending_table, METRIC_SCHEMA, before=batch_id)
+    incoming = batch.select("run_id", "key", "value", "step", "ts").unionByName(pending).persist()
+    known = incoming.join(runs, "run_id").select(
+        "experiment_name", "run_id", "key", "step", "ts", F.col("value").alias("raw_value"))
+    sinks.write_batch(incoming.join(runs.select("run_id"), "run_id", "left_anti"), pending_table, batch_id)
+    _merge_into_buckets(spark, table, batch_id, known, merge_metric_batch_rows)
+    incoming.unpersist()
+
+
 def start_metric_compaction(metrics: DataFrame, runs_path: str, table: str, pending_table: str,
                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge arriving metric batches into the compacted table.
@@ -114,19 +120,7 @@ def start_metric_compaction(metrics: DataFrame, runs_path: str, table: str, pend
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        runs = spark.read.parquet(runs_path).select("run_id", "experiment_name")
-        pending = sinks.read_latest(spark, pending_table, METRIC_SCHEMA)
-        incoming = batch.select("run_id", "key", "value", "step", "ts").unionByName(pending).persist()
-        known = incoming.join(runs, "run_id").select(
-            "experiment_name", "run_id", "key", "step", "ts", F.col("value").alias("raw_value"))
-        sinks.write_batch(incoming.join(runs.select("run_id"), "run_id", "left_anti"), pending_table, batch_id)
-
-        def newest(current: DataFrame, new: DataFrame) -> DataFrame:
-            return merge_metric_batch_rows(current, new)
-
-        _merge_into_buckets(spark, table, batch_id, known, newest)
-        incoming.unpersist()
+        merge_metric_batch(batch, batch_id, runs_path, table, pending_table)
 
     return _start(metrics, merge, checkpoint, available_now)
 

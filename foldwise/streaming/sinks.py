@@ -40,15 +40,16 @@ def _committed_versions(spark: SparkSession, table: str) -> list[str]:
     return sorted(names)
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest complete snapshot of a versioned table, if any."""
-    names = _committed_versions(spark, table)
+def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """Folder of the newest complete snapshot (of batches below `before`), if any."""
+    names = [n for n in _committed_versions(spark, table)
+             if before is None or int(n.split("=", 1)[1]) < before]
     return f"{table.rstrip('/')}/{names[-1]}" if names else None
 
 
-def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The newest complete snapshot, or an empty frame of `schema`."""
-    folder = latest_version(spark, table)
+def read_latest(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest complete snapshot (of batches below `before`), or an empty frame of `schema`."""
+    folder = latest_version(spark, table, before)
     if folder is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder)

@@ -3,36 +3,38 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-from foldwise.streaming import metrics
+from foldwise.streaming import metrics, sinks
 
 
-def test_merge_rules_and_held_back_rows(spark):
+def test_merge_rules_held_back_rows_and_replay(spark, tmp_out):
     t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
-    schema = metrics.METRIC_SCHEMA
-    runs_a = spark.createDataFrame([("r1", "e")], "run_id string, experiment_name string")
-    runs_b = spark.createDataFrame([("r1", "e"), ("r2", "e")], "run_id string, experiment_name string")
-    empty = spark.createDataFrame([], metrics.SNAPSHOT_SCHEMA)
-    batch1 = spark.createDataFrame([("r1", "loss", 0.5, 0, t1), ("r1", "acc", 0.1, 0, t0),
-                                    ("r2", "loss", 0.9, 0, t0)], schema)
-    snap, pending = metrics.merge_metric_batch(batch1, runs_a, empty, spark.createDataFrame([], schema))
-    assert [r.run_id for r in pending.collect()] == ["r2"]
-    batch2 = spark.createDataFrame([("r1", "loss", 0.4, 0, t0),              # older ts: ignored
-                                    ("r1", "acc", 0.3, 0, t0),               # same ts, larger: wins
-                                    ("r1", "acc", float("nan"), 1, t0)], schema)
-    snap, pending = metrics.merge_metric_batch(batch2, runs_b, snap, pending)
-    got = {(r.run_id, r.key, r.step): r.raw_value for r in snap.collect()}
-    assert got[("r1", "loss", 0)] == 0.5 and got[("r1", "acc", 0)] == 0.3
-    assert math.isnan(got[("r1", "acc", 1)]) and got[("r2", "loss", 0)] == 0.9
-    assert pending.count() == 0
-    out = {(r.run_id, r.key, r.step): r.value for r in metrics._output(snap).collect()}
-    assert out[("r1", "acc", 1)] is None
+    runs, table, pending = f"{tmp_out}/runs", f"{tmp_out}/table", f"{tmp_out}/pending"
+    names = "run_id string, experiment_name string"
+    spark.createDataFrame([("r1", "e")], names).write.parquet(f"{runs}/arrival=1")
+    batches = [[("r1", "loss", 0.5, 0, t1), ("r1", "acc", 0.1, 0, t0), ("r2", "loss", 0.9, 0, t0)],
+               [("r1", "loss", 0.4, 0, t0),              # older ts: ignored
+                ("r1", "acc", 0.3, 0, t0),               # same ts, larger: wins
+                ("r1", "acc", float("nan"), 1, t0)]]
+    rows = [spark.createDataFrame(b, metrics.METRIC_SCHEMA) for b in batches]
+    metrics.merge_metric_batch(rows[0], 0, runs, table, pending)
+    held = sinks.read_latest(spark, pending, metrics.METRIC_SCHEMA).collect()
+    assert [r.run_id for r in held] == ["r2"]
+    spark.createDataFrame([("r2", "e")], names).write.parquet(f"{runs}/arrival=2")
+    # Stopped between its two writes: the held-back rows are stored, the table is not.
+    known = spark.createDataFrame([], metrics.METRIC_SCHEMA)
+    sinks.write_batch(known, pending, 1)
+    for _ in range(2):
+        metrics.merge_metric_batch(rows[1], 1, runs, table, pending)
+        got = {(r.run_id, r.key, r.step): r.value for r in metrics.compacted_metric_log(spark, table).collect()}
+        assert got == {("r1", "loss", 0): 0.5, ("r1", "acc", 0): 0.3, ("r1", "acc", 1): None,
+                       ("r2", "loss", 0): 0.9}
+        assert sinks.read_latest(spark, pending, metrics.METRIC_SCHEMA).count() == 0
 
 
 def test_intake_stream_handles_late_originals(spark, tmp_out):
     # Requests made up for the test, landing in three arrival files.
-    from foldwise.streaming import intake, sinks
+    from foldwise.streaming import intake
     t = dt.datetime(2025, 1, 1)
     cols = ("request_id string, received_at timestamp, ingested_at timestamp, client_id string, "
             "content_type string, filename string, topk string, content binary")
