@@ -87,7 +87,7 @@ class TrieEncoder(Encoder):
             before = word
         return out
 
-    def _words(self, text: str) -> list:
+    def _cut(self, text: str) -> list:
         """The words that the tokenizer cuts a text into; a special token is its id."""
         first, *rest = text.split(self.mark)
         out: list = [w for w, _ in self.split(first)]
@@ -97,10 +97,10 @@ class TrieEncoder(Encoder):
         return out
 
     def library_ids(self, text: str) -> list[int]:
-        return np.frombuffer(self._learn([text])[text], self.dtype).tolist()
+        return np.frombuffer(self._learn([(text,)])[text,], self.dtype).tolist()
 
-    def _learn(self, pieces: Iterable[str]) -> dict[str, bytes]:
-        cut = {p: self._words(p) for p in pieces}
+    def _learn(self, pieces: Iterable) -> dict:
+        cut = {p: self._cut(self.text_of(p)) for p in pieces}
         ids = self.encode_words({w for words in cut.values() for w in words if isinstance(w, str)})
         return {p: np.array([i for w in words for i in (ids[w] if isinstance(w, str) else [w])],
                             dtype=self.dtype).tobytes() for p, words in cut.items()}

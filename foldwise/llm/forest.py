@@ -38,7 +38,7 @@ def _direction(node: int, at: int, size: int) -> np.ndarray:
 def _place_cuts(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Lower and upper edge of each cut of a node's next levels, from a sample of its rows."""
     x, node = np.stack(rows["vector"]), int(key[0])
-    levels = int(min(LEVELS, np.ceil(np.log2(rows["size"].iloc[0] / LEAF_ROWS * 1.2))))
+    levels = int(np.clip(np.ceil(np.log2(rows["size"].iloc[0] / LEAF_ROWS * 1.2)), 1, LEVELS))
     edges = np.zeros((2 ** levels, 2))
     members = {1: np.arange(len(x))}
     for at in range(1, 2 ** levels):

@@ -14,9 +14,9 @@ from collections.abc import Iterable
 import numpy as np
 
 # Pieces remembered by one Python worker; beyond that it starts afresh.
-MAX_PIECES = 1_000_000
-# Longer pieces are rarely seen twice and are not remembered.
-MAX_PIECE_CHARS = 60
+MAX_PIECES = 700_000
+# Pieces with more bytes of ids are rarely seen twice and are not remembered.
+MAX_PIECE_BYTES = 120
 # Where two white-space characters meet, pieces can't be encoded on their own.
 DOUBLE_SPACE = re.compile(r"\s\s")
 
@@ -44,6 +44,12 @@ class Encoder:
         added = self.tokenizer.get_added_tokens_decoder()
         self.mark_id, self.mark = next((i, t.content) for i, t in added.items() if t.special)
         self.known: dict = {}
+        # Tokens by which pieces encoded in a row are told apart: those that start with white
+        # space, or those that end a word.
+        vocab = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.edges = np.zeros(max(*vocab.values(), *added) + 1, bool)
+        for token, i in vocab.items():
+            self.edges[i] = token[0] in "\u0120\u010a" if spaced else token.endswith("</w>")
 
     def library_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -54,50 +60,80 @@ class Encoder:
             return text.encode("utf-8", "surrogatepass").split()
         if DOUBLE_SPACE.search(text):
             return None
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return [first, *(p if p[:1] == "\n" else " " + p for p in rest)]
+        pieces: list = text.replace("\n", " \n").split(" ")
+        pieces[0] = (pieces[0],)  # the only one without white space before it
+        return pieces
+
+    def text_of(self, piece: str | bytes | tuple) -> str:
+        """The text that a piece stands for."""
+        if isinstance(piece, bytes):
+            return piece.decode("utf-8", "surrogatepass")
+        if isinstance(piece, tuple):
+            return piece[0]
+        return piece if piece[:1] == "\n" else " " + piece
+
+    def _words(self, piece: str) -> int:
+        """How many edge tokens a plain piece has; 0 if it is not plain."""
+        if self.mark[0] in piece:
+            return 0
+        if self.spaced:
+            return int(piece[0] in " \n" and len(piece) > 1)
+        return 1 if piece.isalpha() else 2 * (piece[-1] in ".,;:!?|" and piece[:-1].isalpha())
 
     def _learn(self, pieces: Iterable) -> dict:
-        """Packed ids of new pieces; many are encoded in one call, parted by a special token."""
-        found, block, size = {}, [], 0
-
-        def flush():
-            texts = [p if self.spaced else p.decode("utf-8", "surrogatepass") for p in block]
-            ids = np.array(self.library_ids(self.mark.join(texts)), dtype=self.dtype)
-            ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-            start = 0
-            for piece, end in zip(block, ends, strict=True):
-                found[piece] = ids[start:end].tobytes()
-                start = end + 1
-
-        hidden = self.mark if self.spaced else self.mark.encode()
+        """Packed ids of new pieces; many are encoded in one call."""
+        found: dict = {}
+        plain, words, size, rest = [], [], 0, []
         for p in pieces:
-            if hidden in p or hidden[:1] in p or hidden[-1:] in p:
-                text = p if self.spaced else p.decode("utf-8", "surrogatepass")
-                found[p] = np.array(self.library_ids(text), dtype=self.dtype).tobytes()
+            text = self.text_of(p)
+            n = self._words(text) if text else 0
+            if not n:
+                rest.append((p, text))
                 continue
-            block.append(p)
-            size += len(p)
+            plain.append((p, text))
+            words.append(n)
+            size += len(text)
             if size > 20_000:
-                flush()
-                block, size = [], 0
-        if block:
-            flush()
+                self._learn_row(plain, words, found)
+                plain, words, size = [], [], 0
+        if plain:
+            self._learn_row(plain, words, found)
+        self._learn_each(rest, found)
         return found
 
+    def _learn_row(self, pieces: list[tuple], words: list[int], found: dict) -> None:
+        """Encode plain pieces as one text, and cut its ids at their edge tokens."""
+        text = ("" if self.spaced else " ").join(t for _, t in pieces)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+                       dtype=self.dtype)
+        edges = np.flatnonzero(self.edges[ids])
+        if len(edges) != sum(words):  # some letters are words of their own
+            self._learn_each(pieces, found)
+            return
+        cuts = [*edges.tolist(), len(ids)] if self.spaced else [0, *(edges[np.cumsum(words) - 1] + 1).tolist()]
+        data, width = ids.tobytes(), ids.itemsize
+        for (piece, _), a, b in zip(pieces, cuts, cuts[1:], strict=False):
+            found[piece] = data[a * width:b * width]
+
+    def _learn_each(self, pieces: list[tuple], found: dict) -> None:
+        texts = [t for _, t in pieces]
+        for (piece, _), out in zip(pieces, self.tokenizer.encode_batch_fast(
+                texts, add_special_tokens=False), strict=True):
+            found[piece] = np.array(out.ids, dtype=self.dtype).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         cut = [self._pieces(t) for t in texts]
         new = set().union(*(p for p in cut if p)).difference(self.known)
         found = self._learn(new) if new else {}
-        keep = {p: v for p, v in found.items() if len(p) <= MAX_PIECE_CHARS}
+        keep = {p: v for p, v in found.items() if len(v) <= MAX_PIECE_BYTES}
         if len(self.known) + len(keep) > MAX_PIECES:
             found = {**{p: self.known[p] for c in cut if c for p in c if p in self.known}, **found}
             self.known = {}
         self.known.update(keep)
         table = self.known if len(keep) == len(found) else _Either(found, self.known)
         return [np.array(self.library_ids(t), dtype=self.dtype).tobytes() if p is None
-                else b"".join([table[x] for x in p]) for t, p in zip(texts, cut, strict=True)]
+                else b"".join(map(table.__getitem__, p)) for t, p in zip(texts, cut, strict=True)]
 
 
 class _Either(dict):

@@ -26,7 +26,7 @@ from foldwise.sources.tables import read_table
 MAGIC = b"WVLT"
 BLOCK = 512  # bits between two stored counts
 # Ids that a shard takes at about; one document is never split.
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 20
 
 
 class WaveletMatrix:
@@ -57,7 +57,7 @@ class WaveletMatrix:
         for b in range(bits - 1, -1, -1):
             ones = (ids >> b & 1).astype(bool)
             planes.append(np.packbits(ones))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))])
         return cls(len(ids), planes)
 
     def decode(self) -> np.ndarray:
@@ -66,7 +66,8 @@ class WaveletMatrix:
         for b, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1], strict=True)):
             ones = np.unpackbits(plane, count=self.length).astype(bool)
             before = np.empty_like(ids)
-            before[~ones], before[ones] = ids[:zeros], ids[zeros:] | ids.dtype.type(1 << b)
+            before[np.flatnonzero(~ones)] = ids[:zeros]
+            before[np.flatnonzero(ones)] = ids[zeros:] | ids.dtype.type(1 << b)
             ids = before
         return ids
 
