@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.support import stored
 from foldwise.sources.tables import read_table
 
 ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -74,8 +75,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = base.select("doc_id", "owner", F.concat(
         *(_spans(F.col("text"), k, p) for k, p in (BASE | {"opaque": OPAQUE}).items())
     ).alias("spans"))
-    hits = (found.select("doc_id", "owner", F.explode("spans").alias("span"))
-            .withColumn("value_hash", F.xxhash64("span.value")))
+    # Both the counts and the verdicts need the candidates; stored, the texts are searched once.
+    hits = stored(found.select("doc_id", "owner", F.explode("spans").alias("span"))
+                  .withColumn("value_hash", F.xxhash64("span.value")), "secret-candidates")
     # Distinct owners first, so that a value held by very many rows meets no single task.
     spread = (hits.groupBy("value_hash", "owner").agg(F.count("*").alias("n"))
               .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("n").alias("copies")))
