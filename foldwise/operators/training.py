@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from foldwise.functions import arrays
 from foldwise.functions import pixels as px
-from foldwise.functions.png import read_png
+from foldwise.functions.codecs import read_image
 from foldwise.session import ship_package
 
 INPUT_SIZE = 64
@@ -43,7 +43,7 @@ def pooled_features(size: int = INPUT_SIZE, pool: int = POOL):
     def run(content: pd.Series) -> pd.Series:
         out = []
         for data in content:
-            got = read_png(data)
+            got = read_image(data)
             if got is None:
                 out.append(None)
                 continue
@@ -92,14 +92,6 @@ def score(model: MultilayerPerceptronClassificationModel, features: DataFrame) -
     return out.select("path", "label", "probs", arrays.argmax("probs").alias("predicted"))
 
 
-def scored_metrics(scored: DataFrame) -> DataFrame:
-    """Mean cross-entropy and accuracy of scored rows with a known label."""
-    p = F.get(F.col("probs"), F.col("label").cast("int"))
-    labelled = scored.filter(F.col("label").isNotNull())
-    return labelled.agg(F.avg(-F.log(F.greatest(p, F.lit(PROB_FLOOR)))).alias("loss"),
-                        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("acc"))
-
-
 @dataclass
 class EpochLog:
     """Per-epoch train/val loss and accuracy of one fit."""

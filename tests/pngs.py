@@ -29,13 +29,11 @@ def _filter_row(kind: int, row: list[int], prev: list[int], bpp: int) -> list[in
     return out
 
 
-def encode_png(pixels: np.ndarray, color_type: int, filters=(0,), palette=None) -> bytes:
-    """pixels: h x w x samples uint8 (palette: h x w indices)."""
-    arr = np.asarray(pixels, dtype=np.uint8)
-    if arr.ndim == 2:
-        arr = arr[:, :, None]
+def _scanlines(arr: np.ndarray, filters) -> bytes:
     h, w, s = arr.shape
     raw = bytearray()
+    if not w:
+        return b""
     prev = [0] * (w * s)
     for y in range(h):
         row = arr[y].reshape(-1).tolist()
@@ -43,7 +41,21 @@ def encode_png(pixels: np.ndarray, color_type: int, filters=(0,), palette=None)
         raw.append(kind)
         raw.extend(_filter_row(kind, row, prev, s))
         prev = row
-    out = b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, color_type, 0, 0, 0))
+    return bytes(raw)
+
+
+def encode_png(pixels: np.ndarray, color_type: int, filters=(0,), palette=None, interlaced=False) -> bytes:
+    """pixels: h x w x samples uint8 (palette: h x w indices)."""
+    arr = np.asarray(pixels, dtype=np.uint8)
+    if arr.ndim == 2:
+        arr = arr[:, :, None]
+    h, w, _ = arr.shape
+    parts = [arr]
+    if interlaced:  # every pass holds the pixels that halve the grid of those before
+        parts = [arr[::8, ::8], arr[::8, 4::8], arr[4::8, ::4], arr[::4, 2::4], arr[2::4, ::2],
+                 arr[::2, 1::2], arr[1::2]]
+    raw = b"".join(_scanlines(p, filters) for p in parts)
+    out = b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, color_type, 0, 0, interlaced))
     if palette is not None:
         out += _chunk(b"PLTE", bytes(np.asarray(palette, dtype=np.uint8).reshape(-1)))
-    return out + _chunk(b"IDAT", zlib.compress(bytes(raw))) + _chunk(b"IEND", b"")
+    return out + _chunk(b"IDAT", zlib.compress(raw)) + _chunk(b"IEND", b"")
