@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foldwise.operators import evaluation, lifecycle, selection, tracking
 from foldwise.plans.evaluation import DEFAULT_SET_ROOT
+from foldwise.session import path_exists
 from foldwise.sources.class_lists import text_class_list, text_class_rows
 from foldwise.sources.tables import read_table
 
@@ -26,6 +27,16 @@ def append_registry(out_dir: str, versions: DataFrame | None = None,
             df.write.mode("append").parquet(f"{out}/{name}")
 
 
+def registry_table(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """A registry table with the rows that earlier jobs appended under `out_dir`,
+    so that a job goes on from where the last one stopped."""
+    table = read_table(spark, data_dir, name)
+    added = f"{out_dir.rstrip('/')}/{name}" if out_dir is not None else None
+    if added is None or not path_exists(spark, added):
+        return table
+    return table.unionByName(spark.read.schema(table.schema).parquet(added))
+
+
 def current_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live version of every alias of every registered model."""
     return lifecycle.current_aliases(read_table(spark, data_dir, "alias_events"))
@@ -33,8 +44,9 @@ def current_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_aliases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Aliases for versions newer than any aliased one (bootstrap, then challenger)."""
-    events = read_table(spark, data_dir, "alias_events")
-    result, new_events = lifecycle.assign_aliases(read_table(spark, data_dir, "model_versions"), events)
+    events = registry_table(spark, data_dir, "alias_events", out_dir)
+    result, new_events = lifecycle.assign_aliases(
+        registry_table(spark, data_dir, "model_versions", out_dir), events)
     if out_dir is not None:
         append_registry(out_dir, events=new_events)
     return result
@@ -44,17 +56,18 @@ def promote_challengers(spark: SparkSession, data_dir: str, keep_prev: bool = Tr
                         clear_challenger: bool = True, out_dir: str | None = None) -> DataFrame:
     """Promote every live challenger to champion."""
     promoted, new_events = lifecycle.promote_challengers(
-        read_table(spark, data_dir, "alias_events"), keep_prev, clear_challenger)
+        registry_table(spark, data_dir, "alias_events", out_dir), keep_prev, clear_challenger)
     if out_dir is not None:
         append_registry(out_dir, events=new_events)
     return promoted
 
 
 def resolve_serving_version(spark: SparkSession, data_dir: str, preferred: str = "champion",
-                            fallback: str = "challenger") -> DataFrame:
-    """The version serving loads for each registered model."""
-    return lifecycle.resolve_serving_version(read_table(spark, data_dir, "model_versions"),
-                                             read_table(spark, data_dir, "alias_events"),
+                            fallback: str = "challenger", out_dir: str | None = None) -> DataFrame:
+    """The version serving loads for each registered model, including what
+    earlier jobs appended under `out_dir`."""
+    return lifecycle.resolve_serving_version(registry_table(spark, data_dir, "model_versions", out_dir),
+                                             registry_table(spark, data_dir, "alias_events", out_dir),
                                              preferred, fallback)
 
 
@@ -79,8 +92,8 @@ def register_versions(spark: SparkSession, data_dir: str, model_name: str = DEFA
     runs = read_table(spark, data_dir, "runs")
     macro = evaluation.macro_auc(evaluation.class_auc(read_table(spark, data_dir, "test_logits")))
     winners = evaluation.best_model_by_auc(macro, runs).select("experiment_name", "run_id")
-    planned = lifecycle.plan_registrations(winners, runs, read_table(spark, data_dir, "model_versions"),
-                                           model_name)
+    planned = lifecycle.plan_registrations(
+        winners, runs, registry_table(spark, data_dir, "model_versions", out_dir), model_name)
     rows = lifecycle.version_rows(planned, _set_classes(spark, data_dir, set_root))
     if out_dir is not None:
         append_registry(out_dir, versions=rows, labels=lifecycle.labels_files(rows))
@@ -92,11 +105,12 @@ def register_best_model(spark: SparkSession, data_dir: str, model_name: str = DE
     """Register each experiment's evaluated winner and set its alias
     (champion when the model has none, else challenger)."""
     runs = read_table(spark, data_dir, "runs")
-    events = read_table(spark, data_dir, "alias_events")
+    events = registry_table(spark, data_dir, "alias_events", out_dir)
     names = text_class_rows(read_table(spark, data_dir, "class_lists"), f"{set_root}/classes.txt")
     winners, _ = evaluation.evaluate_finalists(read_table(spark, data_dir, "test_logits"), runs, names)
     planned = lifecycle.plan_registrations(winners.select("experiment_name", "run_id"), runs,
-                                           read_table(spark, data_dir, "model_versions"), model_name)
+                                           registry_table(spark, data_dir, "model_versions", out_dir),
+                                           model_name)
     assigned, new_events = lifecycle.register_with_aliases(planned, events, model_name)
     if out_dir is not None:
         rows = lifecycle.version_rows(planned, _set_classes(spark, data_dir, set_root))
@@ -124,13 +138,13 @@ def pick_best_manual(spark: SparkSession, data_dir: str, experiment_name: str |
     names = text_class_rows(read_table(spark, data_dir, "class_lists"), f"{set_root}/classes.txt")
     logits = read_table(spark, data_dir, "test_logits").join(exp_runs.select("run_id"), "run_id", "left_semi")
     winners, _ = evaluation.evaluate_finalists(logits, exp_runs, names)
-    versions = read_table(spark, data_dir, "model_versions")
+    versions = registry_table(spark, data_dir, "model_versions", out_dir)
     base = versions.filter(F.col("model_name") == model_name).select(
         F.coalesce(F.max("version"), F.lit(0))).scalar()
     planned = winners.select("experiment_name", "run_id", "macro_auc",
                              (base + F.lit(1)).cast("int").alias("version"),
                              F.lit(model_name).alias("model_name"))
-    events = read_table(spark, data_dir, "alias_events")
+    events = registry_table(spark, data_dir, "alias_events", out_dir)
     assigned, new_events = lifecycle.register_with_aliases(planned, events, model_name,
                                                            force_alias="challenger")
     if out_dir is not None:

@@ -8,6 +8,8 @@ system Spark can reach.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -151,10 +153,13 @@ def train_and_register(spark: SparkSession, data_dir: str, out_dir: str | None =
     test_logits = spark.read.parquet(f"{out}/test_logits").join(runs.select("run_id"), "run_id", "left_semi")
     names = text_class_rows(read_table(spark, data_dir, "class_lists"), f"{root}/classes.txt")
     winners, aucs = evaluation.evaluate_finalists(test_logits, runs, names)
-    metrics, tags = evaluation.roc_analysis_log(aucs, winners, runs)
-    metrics.write.mode("append").parquet(f"{out}/metric_log")
-    versions = read_table(spark, data_dir, "model_versions")
-    events = read_table(spark, data_dir, "alias_events")
+    # The analysis gets a run of its own, which carries the AUC values and their tags.
+    analysis = runs.filter(F.col("run_name") == "experiment_metadata").withColumns({
+        "run_id": F.lit(uuid.uuid4().hex), "run_name": F.lit("experiment_roc_analysis")})
+    metrics, tags = evaluation.roc_analysis_log(aucs, winners, runs.unionByName(analysis))
+    tracking.log_runs(analysis.drop("tags").join(tags, "run_id", "left").select(*runs.columns), metrics, out)
+    versions = registry_jobs.registry_table(spark, data_dir, "model_versions", out)
+    events = registry_jobs.registry_table(spark, data_dir, "alias_events", out)
     planned = lifecycle.plan_registrations(winners.select("experiment_name", "run_id"), runs, versions,
                                            model_name).cache()
     assigned, new_events = lifecycle.register_with_aliases(planned, events, model_name)

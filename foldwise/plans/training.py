@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -110,7 +111,7 @@ def grid_fits(spark: SparkSession, data_dir: str, root: str, architectures: dict
         results.append({"run_id": run_id, "arch": cell["architecture"], "hu": cell["hu"], "lr": cell["lr"],
                         "fold": cell["fold"], "log": log, "seconds": seconds, "model": model})
     if out_dir is not None:
-        _write_experiment(spark, out_dir, exp, started, epochs, results)
+        _write_experiment(spark, out_dir, exp, started, epochs, results, seed)
     return exp, results
 
 
@@ -136,13 +137,13 @@ def run_grid_search(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_
 
 
 def _write_experiment(spark: SparkSession, out_dir: str, exp: str, started: dt.datetime, epochs: int,
-                      results: list[dict]) -> None:
+                      results: list[dict], seed: int) -> None:
     """Append the experiment's runs (a metadata run plus one per cell and fold)
     and the per-epoch metric log to tracker tables under `out_dir`."""
     now = dt.datetime.now(dt.timezone.utc)
-    exp_id = abs(hash(exp)) % (10 ** 9)
+    exp_id = zlib.crc32(exp.encode())
     runs = [(uuid.uuid4().hex, exp_id, exp, "experiment_metadata", "FINISHED", started, now,
-             {"random_seed": "42"}, {})]
+             {"random_seed": str(seed)}, {})]
     metrics = []
     for r in results:
         name = f"{r['arch']}_hu{r['hu']}_lr{r['lr']}_fold{r['fold']}"

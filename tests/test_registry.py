@@ -110,3 +110,18 @@ def test_alias_jobs_append_events(spark, tmp_out):
         new = spark.read.parquet(f"{tmp_out}/a/alias_events").collect()
         assert sorted(e.seq for e in new) == list(range(base + 1, base + 1 + len(new)))
         assert {(e.model_name, e.version) for e in new} == {(a.model_name, a.version) for a in assigned}
+
+
+def test_jobs_go_on_from_their_own_output(spark, tmp_out):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    first = jobs.register_best_model(spark, data_dir, model_name="fresh", out_dir=tmp_out).collect()
+    again = jobs.register_best_model(spark, data_dir, model_name="fresh", out_dir=tmp_out).collect()
+    assert first and not again
+    assert spark.read.parquet(f"{tmp_out}/model_versions").count() == len(first)
+    served = lambda: {r.model_name: (r.version, r.served_alias) for r in jobs.resolve_serving_version(
+        spark, data_dir, out_dir=tmp_out).collect()}
+    assert served()["fresh"] == (1, "champion")
+    jobs.promote_challengers(spark, data_dir, out_dir=tmp_out)
+    assert served()["fresh"] == (len(first), "champion")
+    seqs = [r.seq for r in spark.read.parquet(f"{tmp_out}/alias_events").collect()]
+    assert len(seqs) == len(set(seqs))

@@ -46,11 +46,12 @@ def test_mlp_parameters_reproduce_probabilities(spark):
 
 def test_grid_search_writes_tracker_tables(spark, sf001, tmp_out):
     out = jobs.run_grid_search(spark, sf001, architectures={"ConvNetB": 2}, hidden_units=(16,),
-                               learning_rates=("0.001",), epochs=3, out_dir=tmp_out).collect()
+                               learning_rates=("0.001",), epochs=3, seed=7, out_dir=tmp_out).collect()
     assert {r.fold for r in out} == {f"fold{i}" for i in range(5)}
     assert all(r.train_loss >= 0 and 0 <= r.val_acc <= 1 for r in out)
     runs = spark.read.parquet(f"{tmp_out}/runs")
-    assert runs.filter(F.col("run_name") == "experiment_metadata").count() == 1
+    about, = runs.filter(F.col("run_name") == "experiment_metadata").collect()
+    assert about.tags == {"random_seed": "7"}
     log = spark.read.parquet(f"{tmp_out}/metric_log")
     assert log.filter("key = 'val_acc'").count() == 3 * len(out)
 
