@@ -10,6 +10,7 @@ word's ids are read off backwards from its end.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,6 +22,10 @@ from foldwise.llm.support import key_and_text, prepare, slices
 from foldwise.llm.vocab import Encoder, tokenizer_path
 from foldwise.sources.tables import read_table
 
+CUT_PIECES = 10_000  # cut in one call; bounds its memory
+# Before a word, and how byte-level vocabularies write them.
+WORD_SPACE, WORD_STARTS = (" ", "\n"), ("\u0120", "\u010a")
+
 
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -40,6 +45,12 @@ class TrieEncoder(Encoder):
         self.vocab: dict[str, int] = model["vocab"]
         self.names = {i: t for t, i in self.vocab.items()}
         self.ranks = {tuple(m): r for r, m in enumerate(model["merges"])}
+        # Each merged token's rank and two parts, and the rank at which two tokens merge.
+        pairs = [(self.vocab[a], self.vocab[b]) for a, b in self.ranks]
+        self.joined = {pair: r for r, pair in enumerate(pairs)}
+        self.made = {self.vocab[a + b]: (r, pair) for (r, pair), (a, b) in
+                     zip(enumerate(pairs), self.ranks, strict=True)}
+        self.spines: dict[tuple[int, int], list] = {}
         self.longest = max(map(len, self.vocab))
         self.stable: dict[tuple[int, int], bool] = {}
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
@@ -55,34 +66,77 @@ class TrieEncoder(Encoder):
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.vocab[p] for p in parts]
 
+    def spine(self, token: int, side: int) -> list[tuple[int, int]]:
+        """The parts of a token at its left (0) or right (1) end while it is merged.
+
+        Each comes with the rank of the merge that takes it up; the token itself stays.
+        """
+        parts, rank = [], len(self.ranks)
+        while True:
+            parts.append((token, rank))
+            if token not in self.made:
+                return parts[::-1]
+            rank, pair = self.made[token]
+            token = pair[side]
+
+    def _stay(self, left: int, right: int) -> bool:
+        """Whether no merge across the border of two tokens comes before those inside them.
+
+        A part is always made before it is merged further, so ranks rise along a spine.
+        """
+        for token, side in ((left, 1), (right, 0)):
+            if (token, side) not in self.spines:
+                self.spines[token, side] = self.spine(token, side)
+        a, b = self.spines[left, 1], self.spines[right, 0]
+        i = j = 0
+        while True:
+            (x, up_x), (y, up_y) = a[i], b[j]
+            across = self.joined.get((x, y), len(self.ranks))
+            if across < up_x and across <= up_y:  # of equal merges the left one comes first
+                return False
+            if up_x == up_y == len(self.ranks):
+                return True
+            if up_x <= up_y:
+                i += 1
+            else:
+                j += 1
+
     def fits(self, left: int, right: int) -> bool:
         """Whether the tokens stay as they are side by side; left -1: a word's start."""
         known = self.stable.get((left, right))
         if known is None:
-            ids = [right] if left < 0 else [left, right]
-            known = self.merged("".join(self.names[i] for i in ids)) == ids
+            known = (self.merged(self.names[right]) == [right] if left < 0
+                     else self._stay(left, right))
             self.stable[left, right] = known
         return known
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Ids of each distinct word, visiting their trie depth first."""
-        out, last, before = {}, [-1], ""
-        vocab, fits, longest = self.vocab, self.fits, self.longest
+        """Ids of each distinct word, visiting their trie depth first.
+
+        Only one token can end a prefix, so the likeliest starts are tried
+        first: that of the last token before, then later ones, then earlier ones.
+        """
+        out, last, begins, before = {}, [-1], [0], ""
+        vocab, stable, fits = self.vocab, self.stable, self.fits
         for word in sorted(words):
             depth, most = 0, min(len(word), len(before))
             while depth < most and word[depth] == before[depth]:
                 depth += 1
-            del last[depth + 1:]
+            del last[depth + 1:], begins[depth + 1:]
             for end in range(depth + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                near = begins[-1]
+                for start in (*range(near, end), *range(near - 1, max(-1, end - self.longest - 1), -1)):
                     token = vocab.get(word[start:end])
-                    if token is not None and fits(last[start], token):
-                        last.append(token)
-                        break
+                    if token is not None:
+                        good = stable.get((last[start], token))
+                        if good or good is None and fits(last[start], token):
+                            last.append(token)
+                            begins.append(start)
+                            break
             ids, end = [], len(word)
             while end:
                 ids.append(last[end])
-                end -= len(self.names[last[end]])
+                end = begins[end]
             out[word] = ids[::-1]
             before = word
         return out
@@ -99,11 +153,33 @@ class TrieEncoder(Encoder):
     def library_ids(self, text: str) -> list[int]:
         return np.frombuffer(self._learn([(text,)])[text,], self.dtype).tolist()
 
+    def _cut_all(self, pieces: Iterable) -> dict[object, list]:
+        """The words of each piece; pieces with white space only in front are cut in one go."""
+        plain, out = [], {}
+        for p in pieces:
+            text = self.text_of(p)
+            if text[:1] in WORD_SPACE and text[-1:].strip() and self.mark[0] not in text:
+                plain.append((p, text))
+            else:
+                out[p] = self._cut(text)
+        for at in range(0, len(plain), CUT_PIECES):
+            some = plain[at:at + CUT_PIECES]
+            words = [w for w, _ in self.split("".join(t for _, t in some))]
+            starts = [i for i, w in enumerate(words) if w[0] in WORD_STARTS]
+            if len(starts) != len(some):
+                out |= {p: self._cut(t) for p, t in some}
+                continue
+            for (p, _), a, b in zip(some, starts, [*starts[1:], len(words)], strict=True):
+                out[p] = words[a:b]
+        return out
+
     def _learn(self, pieces: Iterable) -> dict:
-        cut = {p: self._cut(self.text_of(p)) for p in pieces}
-        ids = self.encode_words({w for words in cut.values() for w in words if isinstance(w, str)})
-        return {p: np.array([i for w in words for i in (ids[w] if isinstance(w, str) else [w])],
-                            dtype=self.dtype).tobytes() for p, words in cut.items()}
+        cut = self._cut_all(pieces)
+        code = np.dtype(self.dtype).char
+        words = set().union(*cut.values()) - {self.mark_id}
+        packed = {w: array(code, i).tobytes() for w, i in self.encode_words(words).items()}
+        packed[self.mark_id] = array(code, [self.mark_id]).tobytes()
+        return {p: b"".join([packed[w] for w in words]) for p, words in cut.items()}
 
 
 _WORKER: dict[str, TrieEncoder] = {}
