@@ -158,7 +158,8 @@ class TrieEncoder(Encoder):
         plain, out = [], {}
         for p in pieces:
             text = self.text_of(p)
-            if text[:1] in WORD_SPACE and text[-1:].strip() and self.mark[0] not in text:
+            if (not isinstance(p, tuple) and text[:1] in WORD_SPACE and text[-1:].strip()
+                    and self.mark[0] not in text):
                 plain.append((p, text))
             else:
                 out[p] = self._cut(text)
@@ -202,12 +203,10 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
         coder = trie_encoder(tokenizer)
         for batch in batches:
             for part in slices(batch):
-                packed = coder.encode(part.column("text").to_pylist())
-                ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-                ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-                yield pa.record_batch([part.column("doc_id"),
-                                       pa.ListArray.from_arrays(pa.array(ends), ids)],
-                                      names=["doc_id", "ids"])
+                ids, starts = coder.encode(part.column("text"))
+                yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(
+                    pa.array(starts, pa.int32()), pa.array(ids.view(np.int32)))],
+                    names=["doc_id", "ids"])
 
     prepare(docs.sparkSession)
     return key_and_text(docs, id_col, text_col, missing="").mapInArrow(

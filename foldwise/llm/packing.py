@@ -132,19 +132,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int
     32-bit little-endian). A null text counts as empty: its piece holds the
     end id alone.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer, spaced=False)
         for batch in batches:
             for part in slices(batch):
                 rows = []
-                packed = coder.encode(part.column("text").to_pylist())
-                for doc, ids in zip(part.column("doc_id").to_pylist(), packed, strict=True):
-                    ids += end
-                    for i, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        cut = ids[at:at + 4 * capacity]
-                        rows.append((doc, i, at // 4, len(cut) // 4, zlib.crc32(cut), cut))
+                ids, starts = coder.encode(part.column("text"))
+                data = np.insert(ids, starts[1:], end_id).tobytes()
+                ends = (4 * (starts + np.arange(len(starts)))).tolist()
+                for doc, a, b in zip(part.column("doc_id").to_pylist(), ends, ends[1:], strict=False):
+                    for i, at in enumerate(range(a, b, 4 * capacity)):
+                        cut = data[at:min(b, at + 4 * capacity)]
+                        rows.append((doc, i, (at - a) // 4, len(cut) // 4, zlib.crc32(cut), cut))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(
                     zip(*rows, strict=True), PIECES.types, strict=True)], schema=PIECES)
 

@@ -1,24 +1,27 @@
 """Whole-text token ids from a tokenizers file, encoding each distinct word once.
 
 White space always ends a word for the tokenizers used here, so the ids of a
-text are the ids of its white-space separated pieces joined together. A task
-asks the library for each new piece only and looks up the rest.
+text are the ids of its white-space separated pieces joined together. Arrow cuts
+the texts and lists their distinct pieces; a task asks the library for new ones
+only, and numpy joins the ids.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Pieces remembered by one Python worker; beyond that it starts afresh.
+# Pieces remembered by one Python worker; beyond that the less used half is forgotten.
 MAX_PIECES = 700_000
 # Pieces with more bytes of ids are rarely seen twice and are not remembered.
 MAX_PIECE_BYTES = 120
 # Where two white-space characters meet, pieces can't be encoded on their own.
-DOUBLE_SPACE = re.compile(r"\s\s")
+DOUBLE_SPACE = (r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+                r"\x{202f}\x{205f}\x{3000}]{2}")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -26,6 +29,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def strings(column: pa.Array) -> list[str]:
+    """The strings of a column, several times faster than by to_pylist."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class Encoder:
     """Encodes texts to ids packed as little-endian integers of `dtype`.
 
@@ -43,7 +51,10 @@ class Encoder:
         self.spaced, self.dtype = spaced, dtype
         added = self.tokenizer.get_added_tokens_decoder()
         self.mark_id, self.mark = next((i, t.content) for i, t in added.items() if t.special)
+        # Remembered pieces by number; piece k has the ids from bounds[k] to bounds[k + 1].
         self.known: dict = {}
+        self.ids, self.bounds = np.zeros(0, dtype), np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int32)
         # Tokens by which pieces encoded in a row are told apart: those that start with white
         # space, or those that end a word.
         vocab = self.tokenizer.get_vocab(with_added_tokens=False)
@@ -54,23 +65,37 @@ class Encoder:
     def library_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _pieces(self, text: str) -> list | None:
-        """Pieces whose ids joined are the ids of the text; None if there is no safe cut."""
+    def _pieces(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
+        """Distinct pieces, their numbers in text order, and where each text starts there.
+
+        A text's first piece has no white space before it and comes as a tuple;
+        so does a whole text without a safe cut.
+        """
+        if self.spaced:
+            whole = pc.match_substring_regex(texts, DOUBLE_SPACE)
+            lists = pc.split_pattern(pc.replace_substring(
+                pc.if_else(whole, "", texts), "\n", " \n"), " ")
+        else:
+            lists = pc.ascii_split_whitespace(texts)
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+        pieces = lists.flatten()
+        coded = pieces.dictionary_encode()
+        numbers, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary
         if not self.spaced:
-            return text.encode("utf-8", "surrogatepass").split()
-        if DOUBLE_SPACE.search(text):
-            return None
-        pieces: list = text.replace("\n", " \n").split(" ")
-        pieces[0] = (pieces[0],)  # the only one without white space before it
-        return pieces
-
-    def text_of(self, piece: str | bytes | tuple) -> str:
+            return strings(names), numbers, starts
+        first = pc.if_else(whole, texts, pieces.take(pa.array(starts[:-1]))).dictionary_encode()
+        numbers[starts[:-1]] = len(names) + first.indices.to_numpy()
+        used = np.zeros(len(names) + len(first.dictionary), bool)
+        used[numbers] = True
+        inner = strings(names.filter(pa.array(used[:len(names)])))
+        return (inner + [(t,) for t in strings(first.dictionary)],
+                (np.cumsum(used) - 1)[numbers], starts)
+
+    def text_of(self, piece: str | tuple) -> str:
         """The text that a piece stands for."""
-        if isinstance(piece, bytes):
-            return piece.decode("utf-8", "surrogatepass")
         if isinstance(piece, tuple):
             return piece[0]
-        return piece if piece[:1] == "\n" else " " + piece
+        return piece if not self.spaced or piece[:1] == "\n" else " " + piece
 
     def _words(self, piece: str) -> int:
         """How many edge tokens a plain piece has; 0 if it is not plain."""
@@ -86,7 +111,7 @@ class Encoder:
         plain, words, size, rest = [], [], 0, []
         for p in pieces:
             text = self.text_of(p)
-            n = self._words(text) if text else 0
+            n = self._words(text) if text and not isinstance(p, tuple) else 0
             if not n:
                 rest.append((p, text))
                 continue
@@ -121,30 +146,54 @@ class Encoder:
                 texts, add_special_tokens=False), strict=True):
             found[piece] = np.array(out.ids, dtype=self.dtype).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text."""
-        cut = [self._pieces(t) for t in texts]
-        new = set().union(*(p for p in cut if p)).difference(self.known)
-        found = self._learn(new) if new else {}
-        keep = {p: v for p, v in found.items() if len(v) <= MAX_PIECE_BYTES}
-        if len(self.known) + len(keep) > MAX_PIECES:
-            found = {**{p: self.known[p] for c in cut if c for p in c if p in self.known}, **found}
-            self.known = {}
-        self.known.update(keep)
-        table = self.known if len(keep) == len(found) else _Either(found, self.known)
-        return [np.array(self.library_ids(t), dtype=self.dtype).tobytes() if p is None
-                else b"".join(map(table.__getitem__, p)) for t, p in zip(texts, cut, strict=True)]
-
-
-class _Either(dict):
-    """Looks in a second table for what the first lacks."""
-
-    def __init__(self, first: dict, second: dict):
-        super().__init__(first)
-        self.second = second
-
-    def __missing__(self, key):
-        return self.second[key]
+    def _remember(self, pieces: list) -> int:
+        """Add new pieces to the table; the number of those that are to stay there."""
+        found = self._learn(pieces)
+        pieces = sorted(pieces, key=lambda p: len(found[p]) > MAX_PIECE_BYTES)
+        packed = [found[p] for p in pieces]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)),
+                              strict=True))
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(
+            sizes // self.ids.itemsize)])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(packed), self.dtype)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int32)])
+        return len(self.known) - int((sizes > MAX_PIECE_BYTES).sum())
+
+    def _forget(self, stay: int) -> None:
+        """Keep the first `stay` pieces, or the more used half where there are too many."""
+        while len(self.known) > stay:
+            self.known.popitem()
+        if stay > MAX_PIECES:
+            keep = np.sort(np.argsort(self.uses[:stay], kind="stable")[-(MAX_PIECES // 2):])
+            names = list(self.known)
+            self.known = {names[k]: i for i, k in enumerate(keep.tolist())}
+            self.ids, self.bounds = self._joined(keep)
+            self.uses = self.uses[keep] // 2
+        else:
+            self.bounds, self.uses = self.bounds[:stay + 1], self.uses[:stay]
+            self.ids = self.ids[:self.bounds[-1]]
+
+    def _joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered pieces in a row, and where each piece starts, the end included."""
+        first, sizes = self.bounds[numbers], np.diff(self.bounds)[numbers]
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.arange(starts[-1]) + np.repeat(first - starts[:-1], sizes)], starts
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text starts, the end included."""
+        pieces, numbers, starts = self._pieces(texts)
+        stay = len(self.known)
+        table = np.array([self.known.get(p, -1) for p in pieces], np.int64)
+        missing = np.flatnonzero(table < 0)
+        if len(missing):
+            new = [pieces[i] for i in missing.tolist()]
+            stay = self._remember(new)
+            table[missing] = [self.known[p] for p in new]
+        self.uses[table] += 1
+        ids, at = self._joined(table[numbers])
+        self._forget(stay)
+        return ids, at[starts]
 
 
 _ENCODERS: dict[tuple, Encoder] = {}

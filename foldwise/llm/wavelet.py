@@ -136,30 +136,30 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     null text counts as empty. Ids should be unique; equal ones stay together
     in any order.
     """
-    end = np.array([end_id], "<u2").tobytes()
-
-    def shard(ids: list[int], packed: list[bytes]) -> pa.RecordBatch:
-        matrix = WaveletMatrix.build(np.frombuffer(b"".join(packed), "<u2"))
+    def shard(docs: list[pa.Array], ids: list[np.ndarray],
+              lengths: list[np.ndarray]) -> pa.RecordBatch:
+        matrix, keys = WaveletMatrix.build(np.concatenate(ids)), pa.concat_arrays(docs)
         return pa.record_batch([
-            pa.array([ids[0]], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
-            pa.array([[len(p) // 2 for p in packed]], pa.list_(pa.int32())),
+            keys[:1], pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
+            pa.array([np.concatenate(lengths)], pa.list_(pa.int32())),
             pa.array([matrix.length], pa.int64()), pa.array([matrix.to_bytes()], pa.binary())],
             names=["first_doc", "doc_ids", "lengths", "n_tokens", "matrix"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer, spaced=True, dtype="<u2")
-        ids, packed, size = [], [], 0
+        keys, ids, lengths, size = [], [], [], 0
         for batch in batches:
             for part in slices(batch, limit=SLICE_BYTES):
-                ids += part.column("doc_id").to_pylist()
-                new = [p + end for p in coder.encode(part.column("text").to_pylist())]
-                packed += new
-                size += sum(map(len, new)) // 2
+                new, starts = coder.encode(part.column("text"))
+                keys.append(part.column("doc_id"))
+                ids.append(np.insert(new, starts[1:], end_id))
+                lengths.append(np.diff(starts) + 1)
+                size += len(ids[-1])
                 if size >= SHARD_TOKENS:
-                    yield shard(ids, packed)
-                    ids, packed, size = [], [], 0
-        if ids:
-            yield shard(ids, packed)
+                    yield shard(keys, ids, lengths)
+                    keys, ids, lengths, size = [], [], [], 0
+        if keys:
+            yield shard(keys, ids, lengths)
 
     prepare(docs.sparkSession)
     rows = key_and_text(docs, id_col, text_col, missing="")
