@@ -6,8 +6,8 @@ layers is fitted by MLlib, which computes every L-BFGS gradient as one
 distributed pass (tree aggregation) over the cached features. An epoch is a
 fixed number of L-BFGS iterations; each epoch warm-starts from the previous
 weights, so train and validation metrics can be measured after every epoch.
-The convolutional networks and Adam optimiser of the original workflow have
-no MLlib counterpart; the learning rate has no role in L-BFGS.
+The learning rate says how much of each epoch's move is taken. Convolutional
+networks and the Adam optimiser have no MLlib counterpart.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import array_to_vector, vector_to_array
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ INPUT_SIZE = 64
 POOL = 8
 FEATURE_SIZE = INPUT_SIZE // POOL
 ITERATIONS_PER_EPOCH = 5
+FULL_STEP_RATE = 0.001  # learning rate at which an epoch's whole move is taken
 PROB_FLOOR = 1e-12
 
 
@@ -102,22 +104,31 @@ class EpochLog:
 
 
 def fit_epochs(train: DataFrame, val: DataFrame | None, layers: list[int], epochs: int = 10,
-               seed: int = 42, iterations_per_epoch: int = ITERATIONS_PER_EPOCH
+               seed: int = 42, iterations_per_epoch: int = ITERATIONS_PER_EPOCH,
+               learning_rate: float = FULL_STEP_RATE
                ) -> tuple[MultilayerPerceptronClassificationModel, EpochLog]:
     """Fit an MLP epoch by epoch, measuring both sets after each epoch.
 
+    The first epoch sets the weights. Each later one moves them by a share of
+    the way to its L-BFGS result: learning_rate / FULL_STEP_RATE, 1 at most.
+
     `train` rows need a non-NULL label below layers[-1]; features are cached
     by the caller.
     """
     log = EpochLog()
     model = None
+    share = min(1.0, learning_rate / FULL_STEP_RATE)
     labelled = train.filter(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
     for _ in range(epochs):
         est = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations_per_epoch, seed=seed,
                                              blockSize=128)
         if model is not None:
             est = est.setInitialWeights(model.weights)
-        model = est.fit(labelled)
+        before, model = model, est.fit(labelled)
+        if before is not None and share < 1:
+            old, new = before.weights.toArray(), model.weights.toArray()
+            # No iterations: a model with just these weights.
+            model = est.setInitialWeights(Vectors.dense(old + share * (new - old))).setMaxIter(0).fit(labelled)
         sets = [("train", labelled)] + ([("val", val)] if val is not None else [])
         both = None
         for name, df in sets:

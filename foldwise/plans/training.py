@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foldwise.operators import tracking, training
 from foldwise.plans.datasets import DEFAULT_SET_ROOT, scan_image_folder
+from foldwise.plans.runs import select_finalists
 from foldwise.sources.class_lists import text_class_list
 from foldwise.sources.tables import read_table
 
@@ -68,10 +69,8 @@ def grid_fits(spark: SparkSession, data_dir: str, root: str, architectures: dict
               out_dir: str | None = None) -> tuple[str, list[dict]]:
     """(experiment name, one dict per run with its fitted model and epoch log).
 
-    Every distinct (fold, architecture, width) is one fit; fits run
-    concurrently from driver threads (each is itself a distributed job) over
-    features cached once per fold. Cells that differ only by learning rate
-    share a fit, since L-BFGS has no learning rate. With `out_dir`, the
+    Every cell and fold is one fit; fits run concurrently from driver threads
+    (each is itself a distributed job) over features cached once per fold. With `out_dir`, the
     experiment's runs, per-epoch metric log and models are written there.
     """
     n_classes = class_count(spark, data_dir, root)
@@ -86,25 +85,22 @@ def grid_fits(spark: SparkSession, data_dir: str, root: str, architectures: dict
                                                       learning_rates, folds).collect()]
     features = {f: (fold_features(spark, data_dir, root, f, "train"), fold_features(spark, data_dir, root, f, "val"))
                 for f in folds}
-    jobs = sorted({(c["fold"], c["architecture"], c["depth"], c["hu"]) for c in cells})
 
-    def fit(job):
-        fold, _, depth, hu = job
-        train, val = features[fold]
+    def fit(cell):
+        train, val = features[cell["fold"]]
         t0 = time.time()
-        layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, depth, hu, n_classes)
-        model, log = training.fit_epochs(train, val, layers, epochs, seed)
-        return job, (model, log, time.time() - t0)
+        layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, cell["depth"], cell["hu"], n_classes)
+        model, log = training.fit_epochs(train, val, layers, epochs, seed, learning_rate=float(cell["lr"]))
+        return model, log, time.time() - t0
 
-    workers = parallelism or max(1, min(len(jobs), spark.sparkContext.defaultParallelism))
+    workers = parallelism or max(1, min(len(cells), spark.sparkContext.defaultParallelism))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        fitted = dict(pool.map(fit, jobs))
+        fitted = list(pool.map(fit, cells))
     for train, val in features.values():
         train.unpersist()
         val.unpersist()
     results = []
-    for cell in cells:
-        model, log, seconds = fitted[(cell["fold"], cell["architecture"], cell["depth"], cell["hu"])]
+    for cell, (model, log, seconds) in zip(cells, fitted, strict=True):
         run_id = uuid.uuid4().hex
         if out_dir is not None:
             save_model(model, classes, f"{out_dir.rstrip('/')}/saved_models/{run_id}")
@@ -162,18 +158,42 @@ def _write_experiment(spark: SparkSession, out_dir: str, exp: str, started: dt.d
                       spark.createDataFrame(metrics, tracking.METRIC_LOG_SCHEMA), out_dir)
 
 
+def latest_finalists(spark: SparkSession, data_dir: str, root: str) -> list[dict]:
+    """The selected runs of a split set's newest experiment that has any, one per architecture:
+    architecture, hu, lr, fold."""
+    chosen = select_finalists(spark, data_dir).filter(
+        F.col("experiment_name").startswith(root.rstrip("/").split("/")[-1] + "_"))
+    newest = chosen.agg(F.max("experiment_name").alias("experiment_name"))
+    tags = read_table(spark, data_dir, "runs").select("run_id", F.col("tags")["fold"].alias("fold")).distinct()
+    rows = (chosen.join(newest, "experiment_name").join(tags, "run_id")
+            .select("architecture", F.regexp_extract("config", "hu=([0-9]+)", 1).cast("int").alias("hu"),
+                    F.regexp_extract("config", "lr=(.+)$", 1).alias("lr"),
+                    F.regexp_extract("fold", "([0-9]+)", 1).cast("int").alias("fold"))
+            .orderBy("architecture").collect())
+    return [r.asDict() for r in rows]
+
+
 def predict_probabilities(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT,
-                          hu: int = 16, epochs: int = 10, seed: int = 42) -> DataFrame:
-    """Held-out test images scored by one finalist per architecture (each
-    fitted on fold 0's train images): model, path, label, probs."""
+                          epochs: int = 10, seed: int = 42) -> DataFrame:
+    """Held-out test images scored by each finalist: model, path, label, probs.
+
+    Finalists are the runs selected from the tracker for this split set; each
+    is fitted anew with its architecture, width, rate and fold.
+    """
+    finalists = latest_finalists(spark, data_dir, root)
+    if not finalists:
+        raise ValueError(f"the tracker has no finished experiment for {root}")
     n_classes = class_count(spark, data_dir, root)
-    train = fold_features(spark, data_dir, root, 0, "train")
     test = fold_features(spark, data_dir, root, None, "test")
     scored = None
-    for arch, depth in ARCHITECTURES.items():
-        layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, depth, hu, n_classes)
-        model, _ = training.fit_epochs(train, None, layers, epochs, seed)
-        part = training.score(model, test).select(F.lit(f"{arch}_hu{hu}").alias("model"), "path",
+    for run in finalists:
+        train = fold_features(spark, data_dir, root, run["fold"], "train")
+        layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, ARCHITECTURES[run["architecture"]],
+                                     run["hu"], n_classes)
+        model, _ = training.fit_epochs(train, None, layers, epochs, seed, learning_rate=float(run["lr"]))
+        train.unpersist()
+        name = f"{run['architecture']}_hu{run['hu']}_lr{run['lr']}"
+        part = training.score(model, test).select(F.lit(name).alias("model"), "path",
                                                   F.col("label").cast("int"), "probs")
         scored = part if scored is None else scored.unionByName(part)
     return scored

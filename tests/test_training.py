@@ -31,7 +31,9 @@ def test_mlp_parameters_reproduce_probabilities(spark):
     from pyspark.ml.linalg import Vectors
     df = spark.createDataFrame([(f"p{i}", int(y[i]), Vectors.dense(x[i])) for i in range(40)],
                                ["path", "label", "features"])
-    model, _ = training.fit_epochs(df, None, [6, 5, 4, 3], epochs=2, seed=1)
+    model, log = training.fit_epochs(df, None, [6, 5, 4, 3], epochs=2, seed=1)
+    _, slow = training.fit_epochs(df, None, [6, 5, 4, 3], epochs=2, seed=1, learning_rate=0.0001)
+    assert log.train_loss[0] == slow.train_loss[0] > slow.train_loss[1] > log.train_loss[1]
     got = {r.path: r.probs for r in training.score(model, df).collect()}
     h = x
     params = training.mlp_parameters(model)
@@ -62,3 +64,11 @@ def test_expand_grid(spark):
     assert {g.config for g in grid} == {"hu=8,lr=0.0001", "hu=8,lr=0.001", "hu=16,lr=0.0001", "hu=16,lr=0.001"}
     assert "A_hu8_lr0.0001_fold0" in {g.run_name for g in grid}
     assert len({g.run_name for g in grid}) == 40
+
+
+def test_finalists_score_the_test_images(spark, sf001):
+    chosen = jobs.latest_finalists(spark, sf001, jobs.DEFAULT_SET_ROOT)
+    rows = jobs.predict_probabilities(spark, sf001, epochs=2).collect()
+    assert {r.model for r in rows} == {f"{c['architecture']}_hu{c['hu']}_lr{c['lr']}" for c in chosen}
+    assert len({(r.model, r.path) for r in rows}) == len(rows)
+    assert all(abs(sum(r.probs) - 1) < 1e-6 and "/test/" in r.path for r in rows)
