@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Pieces remembered by one Python worker; beyond that the less used half is forgotten.
-MAX_PIECES = 700_000
+MAX_PIECES = 400_000
 # Pieces with more bytes of ids are rarely seen twice and are not remembered.
 MAX_PIECE_BYTES = 120
 # Where two white-space characters meet, pieces can't be encoded on their own.
