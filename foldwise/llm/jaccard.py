@@ -97,17 +97,20 @@ def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def with_possible_partners(sets: DataFrame, percent: int) -> DataFrame:
     """doc_id of the sets (doc_id, n_shingles, sample) that may have a partner.
 
-    With p the prefix length, similar sets share p of their 2p - 1 smallest
-    hashes at least. N-grams are dealt out in ranges, so one that very many
-    sets hold is spread over tasks; there each row only looks at its neighbour.
+    With p the prefix length, samples are the 2p - 1 smallest hashes, at most
+    p - 1 of which a similar set lacks. Two similar sets thus have as many
+    sampled hashes in common as the prefix of the smaller one is long, so each
+    set is held to the prefix length of its smallest possible partner. N-grams
+    are dealt out in ranges, so one that very many sets hold is spread over
+    tasks; there each row only looks at its neighbour.
     """
     grams = sets.select("doc_id", F.explode("sample").alias("gram"))
     ordered = grams.repartitionByRange("gram", "doc_id").sortWithinPartitions("gram", "doc_id")
     shared = (ordered.mapInArrow(_shared_counts, "doc_id long, shared long")
               .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
-    p = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    least = F.ceil(F.col("n_shingles") * percent / 100)  # size of the smallest possible partner
     return sets.select("doc_id", "n_shingles").join(shared, "doc_id").where(
-        F.col("shared") >= p).select("doc_id")
+        F.col("shared") >= least - F.ceil(least * percent / 100) + 1).select("doc_id")
 
 
 def rare_first_groups(sets: DataFrame, percent: int) -> DataFrame:
