@@ -3,12 +3,13 @@
 Only DataFrame functions: a text is cut at the matches of a pattern, so the
 lengths of the pieces and of the matches give every position.
 
-A value that many owners publish is an example from a manual; one that a
-single owner holds looks live. So the hashes of candidate values are counted
-over the whole corpus by distinct documents and owners. The fixed patterns
-(kinds assign, access and hex) always stay; looser candidates (kind opaque:
-long mixed tokens without a telling name) are added where only one owner has
-the value.
+A value that many owners publish in texts of their own is an example from a
+manual; one that a single owner or a single text holds looks live, also when
+that text was copied to other owners. So the hashes of candidate values are
+counted over the whole corpus by distinct owners and distinct texts. The fixed
+patterns (kinds assign, access and hex) always stay; looser candidates (kind
+opaque: long mixed tokens without a telling name) are added where the value
+looks live.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ OPAQUE = (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9
           r"[A-Za-z0-9_-]{20,}")
 KINDS = (*BASE, "opaque")
 MIN_VALUE = 6
-# A value found with more owners than this is a copied example.
+# A value found with more owners and in more distinct texts than this is a copied example.
 MAX_OWNERS = 1
+MAX_TEXTS = 1
 MASK = "[removed secret]"
 
 
@@ -58,11 +60,13 @@ SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 owner_col: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
-    """Each document's spans: (start, rank, end, kind, value, owners, live), by start and kind.
+                 owner_col: str = "source", max_owners: int = MAX_OWNERS,
+                 max_texts: int = MAX_TEXTS) -> DataFrame:
+    """Each document's spans: (start, rank, end, kind, value, owners, texts, live), by start and kind.
 
-    `owners` counts the distinct owners of the same value over all documents,
-    `live` marks values of at most `max_owners`. Null texts count as empty;
+    `owners` and `texts` count the distinct owners and the distinct texts of
+    the same value over all documents, `live` marks values of at most
+    `max_owners` or at most `max_texts`. Null texts count as empty;
     rows without an owner count as one owner each. Documents without spans
     have an empty array. Repeated ids keep one row each with all their spans
     joined only if their texts are equal, so ids should be unique.
@@ -72,19 +76,20 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        F.coalesce(F.col(f"`{owner_col}`").cast("string"),
                                   F.concat(F.lit("\0"), F.col(f"`{id_col}`").cast("string"))
                                   ).alias("owner"), text.alias("text"))
-    found = base.select("doc_id", "owner", F.concat(
+    found = base.select("doc_id", "owner", F.xxhash64("text").alias("text_hash"), F.concat(
         *(_spans(F.col("text"), k, p) for k, p in (BASE | {"opaque": OPAQUE}).items())
     ).alias("spans"))
     # Both the counts and the verdicts need the candidates; stored, the texts are searched once.
-    hits = stored(found.select("doc_id", "owner", F.explode("spans").alias("span"))
+    hits = stored(found.select("doc_id", "owner", "text_hash", F.explode("spans").alias("span"))
                   .withColumn("value_hash", F.xxhash64("span.value")), "secret-candidates")
-    # Distinct owners first, so that a value held by very many rows meets no single task.
-    spread = (hits.groupBy("value_hash", "owner").agg(F.count("*").alias("n"))
-              .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("n").alias("copies")))
+    # Spark drops repeats before it counts, so a value held by very many rows meets no single task.
+    spread = hits.groupBy("value_hash").agg(F.count_distinct("owner").alias("owners"),
+                                            F.count_distinct("text_hash").alias("texts"))
+    live = (F.col("owners") <= max_owners) | (F.col("texts") <= max_texts)
     judged = (hits.join(spread, "value_hash")
               .select("doc_id", F.struct("span.start", "span.rank", "span.end", "span.kind",
-                                         "span.value", "owners",
-                                         (F.col("owners") <= max_owners).alias("live")).alias("span"))
+                                         "span.value", "owners", "texts",
+                                         live.alias("live")).alias("span"))
               .where((F.col("span.kind") != "opaque") | F.col("span.live")))
     spans = judged.groupBy("doc_id").agg(F.array_sort(F.collect_set("span")).alias("spans"))
     return docs.select(F.col(f"`{id_col}`").alias("doc_id")).join(spans, "doc_id", "left").select(
@@ -92,7 +97,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 JUDGED = ("array<struct<start:int,rank:int,end:int,kind:string,value:string,"
-          "owners:bigint,live:boolean>>")
+          "owners:bigint,texts:bigint,live:boolean>>")
 
 
 def _listed(spans: Column) -> Column:
