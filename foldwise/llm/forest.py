@@ -30,6 +30,13 @@ LEVELS = 5  # of cuts placed at once
 CHUNK = 2_048
 
 
+def _units(vectors: pd.Series) -> np.ndarray:
+    """The vectors as rows of length 1: only their directions are compared."""
+    x = np.stack(vectors)
+    x = x / np.abs(x).max(axis=1)[:, None]  # so that no square leaves the range of a double
+    return x / np.linalg.norm(x, axis=1)[:, None]
+
+
 def _direction(node: int, at: int, size: int) -> np.ndarray:
     """The random direction of cut `at` below a node; the same wherever it is asked for."""
     return np.random.default_rng([node & (1 << 63) - 1, at]).normal(size=size)
@@ -37,7 +44,7 @@ def _direction(node: int, at: int, size: int) -> np.ndarray:
 
 def _place_cuts(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Lower and upper edge of each cut of a node's next levels, from a sample of its rows."""
-    x, node = np.stack(rows["vector"]), int(key[0])
+    x, node = _units(rows["vector"]), int(key[0])
     levels = int(np.clip(np.ceil(np.log2(rows["size"].iloc[0] / LEAF_ROWS * 1.2)), 1, LEVELS))
     edges = np.zeros((2 ** levels, 2))
     members = {1: np.arange(len(x))}
@@ -55,7 +62,7 @@ def _descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Send rows down the cuts of their node; a row near a cut is doubled."""
     for batch in batches:
         for node, rows in batch.groupby("node"):
-            x, edges = np.stack(rows["vector"]), rows["edges"].iloc[0].reshape(-1, 2)
+            x, edges = _units(rows["vector"]), rows["edges"].iloc[0].reshape(-1, 2)
             members = {1: np.arange(len(x))}
             for at in range(1, len(edges)):
                 inside = members.pop(at)
@@ -100,8 +107,7 @@ def _links_in_leaf(similarity: float):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """Links of each row that no earlier leaf has counted, and a root linked to it."""
         leaf, n = key[0], len(rows)
-        x = np.stack(rows["vector"])
-        x /= np.linalg.norm(x, axis=1)[:, None]
+        x = _units(rows["vector"])
         copies = rows["copies"].to_numpy(float)
         earlier = [a[a < leaf] for a in rows["leaves"]]
         names, at = np.unique(np.concatenate(earlier), return_inverse=True)

@@ -35,6 +35,15 @@ def test_forest_finds_all_links(vectors, monkeypatch):
     assert (found <= near.sum(axis=1)).all() and found.sum() >= 0.9 * near.sum()
 
 
+def test_forest_links_equal_directions_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(forest, "LEAF_ROWS", 100)
+    x = np.random.default_rng(3).normal(size=(600, 16)) + 1
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([x, x * 3]))]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = {r.vec_id: r.component_id for r in forest.link_vectors(table, 0.99999).collect()}
+    assert got == {i: i % 600 for i in range(1200)}
+
+
 @pytest.mark.parametrize("rows", [8192, 40])
 def test_top_k_is_exact(vectors, monkeypatch, rows):
     monkeypatch.setattr(topk, "BLOCK_ROWS", rows)
