@@ -44,6 +44,20 @@ def test_forest_links_equal_directions_of_any_length(spark, monkeypatch):
     assert got == {i: i % 600 for i in range(1200)}
 
 
+def test_forest_links_a_large_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(forest, "LEAF_ROWS", 100)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(4000, 16))
+    x[:3000] = x[0] / np.linalg.norm(x[0]) + rng.normal(size=(3000, 16)) * 0.045
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)],
+                                  "vec_id long, vector array<double>")
+    got = {r.vec_id: r.n_links for r in forest.link_vectors(table).collect()}
+    found = np.array([got[i] for i in range(len(x))])
+    assert (found <= near).all() and found.sum() >= 0.9 * near.sum(), found.sum() / near.sum()
+
+
 @pytest.mark.parametrize("rows", [8192, 40])
 def test_top_k_is_exact(vectors, monkeypatch, rows):
     monkeypatch.setattr(topk, "BLOCK_ROWS", rows)
