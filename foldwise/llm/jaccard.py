@@ -10,9 +10,9 @@ The steps, each over all documents:
 3. The n-grams of the others are ordered rare first. Similar sets share an
    n-gram in their prefixes, so sets meet only where prefixes do. All sets that
    share prefix n-grams with the same smallest set form one group.
-4. Within groups, the length filter, positional filter and suffix filter
-   (differences of counts by hash bucket) leave few pairs, each verified by its
-   exact overlap, in its first common group only. Large groups are compared in
+4. Within groups, the length filter and suffix filter (differences of counts by
+   hash bucket) leave few pairs, each verified by its exact overlap, in its
+   first common group only. Large groups are compared in
    blocks: first all against one block, then only blocks not yet linked whole.
 5. Links become components.
 """
