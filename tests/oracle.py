@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("image_files", "class_lists", "runs", "metric_log", "test_logits",
-          "model_versions", "alias_events", "requests")
+          "model_versions", "alias_events", "requests", "pages")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
