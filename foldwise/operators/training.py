@@ -26,6 +26,7 @@ from foldwise.functions import arrays
 from foldwise.functions import pixels as px
 from foldwise.functions.codecs import read_image
 from foldwise.session import ship_package
+from foldwise.sources.image_folder import readable_images
 
 INPUT_SIZE = 64
 POOL = 8
@@ -60,7 +61,7 @@ def image_features(files: DataFrame, size: int = INPUT_SIZE, pool: int = POOL) -
     """(path, label, features) for decodable files: the size x size image
     pooled to (size / pool)^2 x 3 values in [0, 1]."""
     ship_package(files.sparkSession)
-    feats = files.select("path", "label", pooled_features(size, pool)("content").alias("f"))
+    feats = readable_images(files).select("path", "label", pooled_features(size, pool)("readable").alias("f"))
     return feats.filter(F.col("f").isNotNull()).select("path", "label", array_to_vector("f").alias("features"))
 
 

@@ -108,4 +108,4 @@ def test_jpeg_folder(spark, tmp_out):
     assert (row.height, row.width) == (6, 8) and row.path.endswith("/pie/1.jpg")
     assert np.abs(np.array(row.pixels).reshape(-1, 3) - [0xC8, 0x1E, 0x0A]).max() < 6
     file, = list_image_folder(spark, tmp_out).collect()
-    assert file.length == len(file.content) and file.path.endswith("/pie/1.jpg")
+    assert file.length == len(file.content) and file.file == "pie/1.jpg"
