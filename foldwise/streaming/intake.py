@@ -65,8 +65,8 @@ def start_request_intake(stream: DataFrame, accepted_table: str, rejected_table:
 
 def intake_result(spark: SparkSession, accepted_table: str, rejected_table: str) -> DataFrame:
     """One row per request_id: its earliest-received emitted row."""
-    both = (sinks.read_appended(spark, accepted_table, INTAKE_SCHEMA)
-            .unionByName(sinks.read_appended(spark, rejected_table, INTAKE_SCHEMA)))
+    both = (sinks.read_batches(spark, accepted_table, INTAKE_SCHEMA)
+            .unionByName(sinks.read_batches(spark, rejected_table, INTAKE_SCHEMA)).drop("batch"))
     first = both.groupBy("request_id").agg(F.min(F.struct(*[c for c in both.columns if c != "request_id"]))
                                            .alias("r"))
     return first.select("request_id", "r.*")

@@ -1,13 +1,9 @@
 """Metric-log streams: a live per-run summary and a compacted metric table.
 
-Both keep a snapshot table cut into buckets by a hash of run_id. A
-micro-batch reads only the buckets its rows touch (their newest versions
-from earlier batches), merges, and writes just those buckets into a folder
-named by its batch id, so the work per batch follows the batch, not the
-table. A replayed batch reads the same earlier versions and rewrites its own
-folder, so the result is the same however often it runs. The raw value (NaN
-included) is stored so later rows compare with the same order the batch jobs
-use; NaN is read as NULL on the way out.
+Each micro-batch is reduced to the rows that count and appended. Which row of a
+key is the last one does not depend on arrival, so readers find it by one
+aggregation, however late or often rows landed. `store_current` writes that
+result as a plain table, for readers who ask more often than rows arrive.
 """
 
 from __future__ import annotations
@@ -18,113 +14,60 @@ from pyspark.sql.streaming import StreamingQuery
 from foldwise.operators.tracking import null_nan
 from foldwise.streaming import sinks
 
-SNAPSHOT_SCHEMA = ("experiment_name string, run_id string, key string, step bigint, "
-                   "raw_value double, ts timestamp")
-METRIC_SCHEMA = "run_id string, key string, value double, step bigint, ts timestamp"
+SUMMARY_SCHEMA = "run_id string, key string, last struct<step:bigint,ts:timestamp,value:double>"
+METRIC_SCHEMA = "run_id string, key string, step bigint, last struct<ts:timestamp,value:double>"
 OUTPUT_COLUMNS = ["experiment_name", "run_id", "key", "step", "value", "ts"]
-SNAPSHOT_BUCKETS = 64
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("run_id"), F.lit(SNAPSHOT_BUCKETS)).cast("int")
-
-
-def _merge_into_buckets(spark: SparkSession, table: str, batch_id: int, updates: DataFrame, merge) -> None:
-    """Merge `updates` into the buckets they touch and write those buckets.
-
-    The touched bucket numbers (at most SNAPSHOT_BUCKETS) are listed on the
-    driver to pick the folders to read.
-    """
-    updates = updates.withColumn("bucket", _bucket())
-    touched = [r[0] for r in updates.select("bucket").distinct().collect()]
-    current = sinks.read_buckets(spark, table, SNAPSHOT_SCHEMA, touched, before=batch_id)
-    merged = merge(current, updates.drop("bucket")).withColumn("bucket", _bucket())
-    sinks.write_buckets(merged, table, batch_id)
-
-
-def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append each micro-batch that `df`, an aggregation, updates."""
+    writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, number: sinks.write_batch(batch, table, number)))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _output(snapshot: DataFrame) -> DataFrame:
-    return snapshot.select("experiment_name", "run_id", "key", "step",
-                           null_nan(F.col("raw_value")).alias("value"), "ts")
-
-
-def start_live_run_summary(metrics: DataFrame, runs: DataFrame, table: str, checkpoint: str,
+def start_live_run_summary(metrics: DataFrame, table: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Keep (run_id, key) -> last logged row current as the metric log streams in.
+    """Keep the last logged row of each run and metric current while the metric log streams in.
 
-    The last row is the greatest (step, ts, value), so arrival order does not
-    matter; rows of runs unknown to `runs` are dropped by the stream-static join.
+    The last row has the highest step, then the latest ts, then the largest value.
     """
-    known = metrics.join(runs.select("run_id", "experiment_name"), "run_id")
-    latest = (known.groupBy("experiment_name", "run_id", "key")
-              .agg(F.max(F.struct("step", "ts", "value")).alias("last")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.select("experiment_name", "run_id", "key", F.col("last.step").alias("step"),
-                               F.col("last.value").alias("raw_value"), F.col("last.ts").alias("ts"))
-
-        def replace(current: DataFrame, new: DataFrame) -> DataFrame:
-            return current.join(new.select("run_id", "key"), ["run_id", "key"], "left_anti").unionByName(new)
-
-        _merge_into_buckets(spark, table, batch_id, updates, replace)
+    last = F.max(F.struct("step", "ts", "value")).alias("last")
+    return _start(metrics.groupBy("run_id", "key").agg(last), table, checkpoint, available_now)
 
-    return _start(latest, upsert, checkpoint, available_now, mode="update")
 
+def live_run_summary(spark: SparkSession, table: str, runs: DataFrame) -> DataFrame:
+    """The current summary: one row per metric of each run that `runs` knows by now."""
+    rows = sinks.read_batches(spark, table, SUMMARY_SCHEMA)
+    return _known(rows.groupBy("run_id", "key").agg(F.max("last").alias("last")), runs,
+                  F.col("last.step").alias("step"))
 
-def live_run_summary(spark: SparkSession, table: str) -> DataFrame:
-    """The current summary: one row per (run_id, key)."""
-    return _output(sinks.read_buckets(spark, table, SNAPSHOT_SCHEMA))
 
+def reduce_metric_batch(batch: DataFrame) -> DataFrame:
+    """Of each run, metric and step the row with the latest ts, then the largest value."""
+    return batch.groupBy("run_id", "key", "step").agg(F.max(F.struct("ts", "value")).alias("last"))
 
-def merge_metric_batch_rows(current: DataFrame, touched: DataFrame) -> DataFrame:
-    """Snapshot rows after merging known rows: per (run_id, key, step) the
-    latest ts wins, then the larger value; untouched keys pass through."""
-    keys = ["run_id", "key", "step"]
-    stored = current.join(touched.select(*keys).distinct(), keys, "left_semi")
-    winners = (touched.unionByName(stored).groupBy(*keys)
-               .agg(F.max(F.struct("ts", "raw_value", "experiment_name")).alias("w"))
-               .select(F.col("w.experiment_name").alias("experiment_name"), *keys,
-                       F.col("w.raw_value").alias("raw_value"), F.col("w.ts").alias("ts")))
-    return current.join(touched.select(*keys).distinct(), keys, "left_anti").unionByName(winners)
 
+def start_metric_compaction(metrics: DataFrame, table: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Merge arriving metric rows into the compacted table; no state is kept between batches."""
+    writer = (metrics.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, number: sinks.write_batch(reduce_metric_batch(batch), table, number)))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-def merge_metric_batch(batch: DataFrame, batch_id: int, runs_path: str, table: str,
-                       pending_table: str) -> None:
-    """Merge one micro-batch and the rows held back before it into the table.
 
-    Only what earlier batches held back is read, so a batch that stopped
-    halfway and runs again starts from the same rows.
-    """
-    spark = batch.sparkSession
-    runs = spark.read.parquet(runs_path).select("run_id", "experiment_name")
-    pending = sinks.read_latest(spark, pending_table, METRIC_SCHEMA, before=batch_id)
-    incoming = batch.select("run_id", "key", "value", "step", "ts").unionByName(pending).persist()
-    known = incoming.join(runs, "run_id").select(
-        "experiment_name", "run_id", "key", "step", "ts", F.col("value").alias("raw_value"))
-    sinks.write_batch(incoming.join(runs.select("run_id"), "run_id", "left_anti"), pending_table, batch_id)
-    _merge_into_buckets(spark, table, batch_id, known, merge_metric_batch_rows)
-    incoming.unpersist()
-
-
-def start_metric_compaction(metrics: DataFrame, runs_path: str, table: str, pending_table: str,
-                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge arriving metric batches into the compacted table.
-
-    `runs_path` is re-read for every batch, so runs that arrive later release
-    their held-back metric rows.
-    """
+def compacted_metric_log(spark: SparkSession, table: str, runs: DataFrame) -> DataFrame:
+    """One row per run, metric and step. Rows of runs that `runs` lacks wait until it has them."""
+    rows = sinks.read_batches(spark, table, METRIC_SCHEMA)
+    return _known(rows.groupBy("run_id", "key", "step").agg(F.max("last").alias("last")), runs, F.col("step"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_metric_batch(batch, batch_id, runs_path, table, pending_table)
 
-    return _start(metrics, merge, checkpoint, available_now)
+def _known(rows: DataFrame, runs: DataFrame, step: F.Column) -> DataFrame:
+    return rows.join(runs.select("run_id", "experiment_name"), "run_id").select(
+        "experiment_name", "run_id", "key", step, null_nan(F.col("last.value")).alias("value"),
+        F.col("last.ts").alias("ts"))
 
 
-def compacted_metric_log(spark: SparkSession, table: str) -> DataFrame:
-    """The compacted metric table: one row per (run_id, key, step)."""
-    return _output(sinks.read_buckets(spark, table, SNAPSHOT_SCHEMA))
+def store_current(current: DataFrame, path: str) -> None:
+    """Store the state that `live_run_summary` or `compacted_metric_log` gives as a new plain table."""
+    current.write.mode("errorifexists").parquet(path)

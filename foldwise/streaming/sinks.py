@@ -1,108 +1,26 @@
-"""Versioned Parquet tables written from micro-batches."""
+"""Tables that grow by one folder per micro-batch.
 
-from __future__ import annotations
-
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+A batch that runs again after a stop overwrites its own folder, so nothing is
+lost or doubled. Rows are never changed in place: readers take the newest row
+of each key, and a batch job may store that result from time to time.
+"""
 
-from foldwise.session import local_path
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-def batch_folder(table: str, batch_id: int) -> str:
-    """Folder of one micro-batch's output (zero-padded so names sort)."""
-    return f"{table.rstrip('/')}/batch={batch_id:012d}"
+from foldwise.session import path_exists
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, *partition_by: str) -> None:
     """Write (or rewrite, on replay) one micro-batch's rows."""
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
-
-
-def _committed_versions(spark: SparkSession, table: str) -> list[str]:
-    local = local_path(table)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        names = [n for n in os.listdir(local)
-                 if n.startswith("batch=") and os.path.exists(os.path.join(local, n, "_SUCCESS"))]
-        return sorted(names)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            names.append(name)
-    return sorted(names)
-
-
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """Folder of the newest complete snapshot (of batches below `before`), if any."""
-    names = [n for n in _committed_versions(spark, table)
-             if before is None or int(n.split("=", 1)[1]) < before]
-    return f"{table.rstrip('/')}/{names[-1]}" if names else None
-
-
-def read_latest(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest complete snapshot (of batches below `before`), or an empty frame of `schema`."""
-    folder = latest_version(spark, table, before)
-    if folder is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
-
-
-def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All committed micro-batch outputs of an append table."""
-    if not _committed_versions(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table).parquet(
-        *[f"{table.rstrip('/')}/{n}" for n in _committed_versions(spark, table)])
-
-
-def _list_dirs(spark: SparkSession, folder: str) -> list[str]:
-    local = local_path(folder)
-    if local is not None:
-        return sorted(n for n in os.listdir(local) if os.path.isdir(os.path.join(local, n))) \
-            if os.path.isdir(local) else []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
-
-
-def bucket_folders(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
-    """Bucket -> folder of its newest committed version, from batches below `before`.
-
-    A bucketed table keeps, per micro-batch, only the buckets that batch
-    rewrote: <table>/batch=<id>/bucket=<b>/.
-    """
-    newest: dict[int, str] = {}
-    for name in _committed_versions(spark, table):
-        batch_id = int(name.split("=", 1)[1])
-        if before is not None and batch_id >= before:
-            continue
-        for sub in _list_dirs(spark, f"{table.rstrip('/')}/{name}"):
-            if sub.startswith("bucket="):
-                newest[int(sub.split("=", 1)[1])] = f"{table.rstrip('/')}/{name}/{sub}"
-    return newest
-
-
-def read_buckets(spark: SparkSession, table: str, schema: str, buckets: list[int] | None = None,
-                 before: int | None = None) -> DataFrame:
-    """Rows of the newest version of the given buckets (all when None)."""
-    folders = bucket_folders(spark, table, before)
-    paths = [p for b, p in sorted(folders.items()) if buckets is None or b in buckets]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table.rstrip('/')}/batch={batch_id}")
 
 
-def write_buckets(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write the rewritten buckets of one micro-batch (a `bucket` column)."""
-    df.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(table, batch_id))
+def read_batches(spark: SparkSession, table: str, schema: str, upto: int | None = None) -> DataFrame:
+    """The rows of all micro-batches (up to number `upto`), with the column batch; none if none ran."""
+    fields = f"{schema}, batch long"
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], fields)
+    rows = spark.read.schema(fields).parquet(table)
+    return rows if upto is None else rows.where(F.col("batch") <= upto)

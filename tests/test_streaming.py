@@ -1,35 +1,59 @@
-"""Merge rules of the metric compaction, applied batch by batch."""
+"""Streams over late, repeated and waiting rows, restarted on the way."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from foldwise.streaming import metrics, sinks
+from foldwise.streaming import metrics, sinks, traffic
 
 
-def test_merge_rules_held_back_rows_and_replay(spark, tmp_out):
+def test_late_repeated_and_waiting_metric_rows(spark, tmp_out):
     t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
-    runs, table, pending = f"{tmp_out}/runs", f"{tmp_out}/table", f"{tmp_out}/pending"
+    table = f"{tmp_out}/table"
     names = "run_id string, experiment_name string"
-    spark.createDataFrame([("r1", "e")], names).write.parquet(f"{runs}/arrival=1")
+    runs = spark.createDataFrame([("r1", "e")], names)
     batches = [[("r1", "loss", 0.5, 0, t1), ("r1", "acc", 0.1, 0, t0), ("r2", "loss", 0.9, 0, t0)],
                [("r1", "loss", 0.4, 0, t0),              # older ts: ignored
                 ("r1", "acc", 0.3, 0, t0),               # same ts, larger: wins
                 ("r1", "acc", float("nan"), 1, t0)]]
-    rows = [spark.createDataFrame(b, metrics.METRIC_SCHEMA) for b in batches]
-    metrics.merge_metric_batch(rows[0], 0, runs, table, pending)
-    held = sinks.read_latest(spark, pending, metrics.METRIC_SCHEMA).collect()
-    assert [r.run_id for r in held] == ["r2"]
-    spark.createDataFrame([("r2", "e")], names).write.parquet(f"{runs}/arrival=2")
-    # Stopped between its two writes: the held-back rows are stored, the table is not.
-    known = spark.createDataFrame([], metrics.METRIC_SCHEMA)
-    sinks.write_batch(known, pending, 1)
-    for _ in range(2):
-        metrics.merge_metric_batch(rows[1], 1, runs, table, pending)
-        got = {(r.run_id, r.key, r.step): r.value for r in metrics.compacted_metric_log(spark, table).collect()}
-        assert got == {("r1", "loss", 0): 0.5, ("r1", "acc", 0): 0.3, ("r1", "acc", 1): None,
-                       ("r2", "loss", 0): 0.9}
-        assert sinks.read_latest(spark, pending, metrics.METRIC_SCHEMA).count() == 0
+    assert metrics.compacted_metric_log(spark, table, runs).count() == 0
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # stopped after writing, and run again
+            batch = spark.createDataFrame(rows, "run_id string, key string, value double, step long, ts timestamp")
+            sinks.write_batch(metrics.reduce_metric_batch(batch), table, number)
+    known = {("r1", "loss", 0): 0.5, ("r1", "acc", 0): 0.3, ("r1", "acc", 1): None}
+    read = lambda runs: {(r.run_id, r.key, r.step): r.value
+                         for r in metrics.compacted_metric_log(spark, table, runs).collect()}
+    assert read(runs) == known
+    later = runs.union(spark.createDataFrame([("r2", "e")], names))
+    assert read(later) == known | {("r2", "loss", 0): 0.9}
+
+
+def test_traffic_moves_uploads_to_their_earliest_row(spark, tmp_out):
+    # Requests made up for the test; the stream is restarted for each arrival.
+    hour = lambda h, m=0: dt.datetime(2025, 1, 1, h, m)
+    cols = ("request_id string, received_at timestamp, ingested_at timestamp, client_id string, "
+            "content_type string")
+    arrivals = [
+        [("a", hour(5), hour(5, 1), "x", "image/png"), ("b", hour(5, 30), hour(6), "x", "image/gif")],
+        [("a", hour(5), hour(5, 1), "x", "image/png"),       # delivered again
+         ("b", hour(6), hour(7), "x", "image/gif"),          # retry
+         ("a", hour(3), hour(8), "x", "image/png")],         # an older row, late: moves to another hour
+        [("b", hour(5, 10), hour(9), "y", None), ("b", hour(2), hour(9), "y", "image/jpeg"),
+         ("c", hour(3, 59), hour(23), "z", "IMAGE/PNG")],    # hour 5 is left empty
+    ]
+    src, changes, hours = f"{tmp_out}/src", f"{tmp_out}/changes", f"{tmp_out}/hours"
+    seen, schema = [], spark.createDataFrame([], cols).schema
+    for i, rows in enumerate(arrivals):
+        seen += rows
+        spark.createDataFrame(rows, cols).coalesce(1).write.parquet(f"{src}/part-{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        traffic.start_upload_traffic(stream, changes, hours, f"{tmp_out}/ckpt").awaitTermination()
+        want = traffic.upload_traffic(spark.createDataFrame(seen, cols)).collect()
+        got = traffic.current_traffic(spark, hours)
+        assert sorted(got.select("hour", "uploads", "accepted", "rejected", "clients", "max_delay_sec").collect()
+                      ) == sorted(want)
+    assert {r.hour.hour: r.uploads for r in want} == {2: 1, 3: 2}
 
 
 def test_intake_stream_handles_late_originals(spark, tmp_out):
@@ -53,8 +77,8 @@ def test_intake_stream_handles_late_originals(spark, tmp_out):
         spark.createDataFrame(rows, cols).write.parquet(f"{src}/part-{i}")
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
         intake.start_request_intake(stream, accepted, rejected, ckpt).awaitTermination()
-    emitted = sinks.read_appended(spark, accepted, intake.INTAKE_SCHEMA).unionByName(
-        sinks.read_appended(spark, rejected, intake.INTAKE_SCHEMA)).collect()
+    emitted = sinks.read_batches(spark, accepted, intake.INTAKE_SCHEMA).unionByName(
+        sinks.read_batches(spark, rejected, intake.INTAKE_SCHEMA)).collect()
     per_id = {}
     for r in emitted:
         per_id.setdefault(r.request_id, []).append(r)
