@@ -8,7 +8,10 @@ shuffle) and joins the small per-run result to the runs table afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from foldwise.session import path_exists
+from foldwise.sources.tables import read_table
 
 GRID_METRICS = ("train_loss", "train_acc", "val_loss", "val_acc")
 RUN_METRICS = GRID_METRICS + ("train_time_sec",)
@@ -174,6 +177,14 @@ def log_runs(runs: DataFrame, metrics: DataFrame, root: str) -> None:
     metrics.write.mode("append").parquet(f"{root.rstrip('/')}/metric_log")
 
 
+def tracker_runs(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The runs table of `data_dir` with what `log_runs` has appended under `root`."""
+    runs, added = read_table(spark, data_dir, "runs"), f"{root.rstrip('/')}/runs"
+    if not path_exists(spark, added):
+        return runs
+    return runs.unionByName(spark.read.schema(runs.schema).parquet(added))
+
+
 def ingest_run_log(runs: DataFrame, metric_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) of the metric log.
 

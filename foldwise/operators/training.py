@@ -85,6 +85,37 @@ def expand_grid(spark, architectures: dict[str, int], hidden_units, learning_rat
                        F.concat(model, F.lit("_fold"), F.col("fold").cast("string")).alias("run_name"))
 
 
+RUN_NAME = r"^(.+)_hu([^_]+)_lr([^_]+)_fold([0-9]+)$"
+DEFAULT_EPOCHS = 10
+
+
+def open_cells(runs: DataFrame) -> DataFrame:
+    """The grid cells and folds of each experiment that no finished run covers.
+
+    The grid of an experiment is every combination of the architectures, widths,
+    rates and folds in its run names. Columns as in `expand_grid`, with the
+    experiment's id and name and its epochs: the highest number in its runs'
+    params, or 10.
+    """
+    parts = {"architecture": 1, "hu": 2, "lr": 3, "fold": 4}
+    grid = runs.where(F.col("run_name").rlike(RUN_NAME)).select(
+        "experiment_id", "experiment_name", "run_name", "status",
+        F.col("params")["epochs"].try_cast("int").alias("epochs"),
+        *[F.regexp_extract("run_name", RUN_NAME, i).alias(p) for p, i in parts.items()])
+    cells = grid.groupBy("experiment_name").agg(
+        F.min("experiment_id").alias("experiment_id"),
+        F.coalesce(F.max("epochs"), F.lit(DEFAULT_EPOCHS)).alias("epochs"),
+        *[F.collect_set(p).alias(p) for p in parts])
+    for part in parts:
+        cells = cells.withColumn(part, F.explode(part))
+    model = F.concat("architecture", F.lit("_hu"), "hu", F.lit("_lr"), "lr")
+    named = cells.select("*", model.alias("model_name"), F.concat(model, F.lit("_fold"), "fold").alias("run_name"),
+                         F.concat(F.lit("hu="), "hu", F.lit(",lr="), "lr").alias("config"))
+    finished = grid.where(F.col("status") == "FINISHED").select("experiment_name", "run_name")
+    return named.join(finished, ["experiment_name", "run_name"], "left_anti").withColumns(
+        {"hu": F.col("hu").cast("int"), "fold": F.col("fold").cast("int")})
+
+
 def mlp_layers(n_features: int, hidden_layers: int, width: int, n_classes: int) -> list[int]:
     return [n_features] + [width] * hidden_layers + [n_classes]
 

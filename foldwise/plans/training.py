@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from foldwise.operators import tracking, training
 from foldwise.plans.datasets import DEFAULT_SET_ROOT, scan_image_folder
 from foldwise.plans.runs import select_finalists
+from foldwise.session import scratch_path
 from foldwise.sources.class_lists import text_class_list
 from foldwise.sources.tables import read_table
 
@@ -64,53 +65,74 @@ def experiment_name(root: str, now: dt.datetime) -> str:
     return f"{root.rstrip('/').split('/')[-1]}_{now:%Y-%m-%d_%H-%M-%S}"
 
 
+def fit_cells(spark: SparkSession, data_dir: str, root: str, cells: list[dict], seed: int,
+              parallelism: int | None = None) -> list[dict]:
+    """Each of `cells` (architecture, depth, hu, lr, fold, epochs) with its fitted model, epoch log and seconds.
+
+    Fits run concurrently from driver threads (each is itself a distributed
+    job) over features cached once per fold and released at the end.
+    """
+    n_classes = class_count(spark, data_dir, root)
+    features = {f: [fold_features(spark, data_dir, root, f, split) for split in ("train", "val")]
+                for f in sorted({c["fold"] for c in cells})}
+
+    def fit(cell: dict) -> dict:
+        train, val = features[cell["fold"]]
+        started = time.time()
+        layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, cell["depth"], cell["hu"], n_classes)
+        model, log = training.fit_epochs(train, val, layers, cell["epochs"], seed, learning_rate=float(cell["lr"]))
+        return cell | {"model": model, "log": log, "seconds": time.time() - started}
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism or max(1, min(
+                len(cells), spark.sparkContext.defaultParallelism))) as pool:
+            return list(pool.map(fit, cells))
+    finally:
+        for frame in (f for pair in features.values() for f in pair):
+            frame.unpersist()
+
+
 def grid_fits(spark: SparkSession, data_dir: str, root: str, architectures: dict[str, int],
               hidden_units, learning_rates, epochs: int, seed: int, parallelism: int | None = None,
               out_dir: str | None = None) -> tuple[str, list[dict]]:
     """(experiment name, one dict per run with its fitted model and epoch log).
 
-    Every cell and fold is one fit; fits run concurrently from driver threads
-    (each is itself a distributed job) over features cached once per fold. With `out_dir`, the
-    experiment's runs, per-epoch metric log and models are written there.
+    Every grid cell and fold is one fit. With `out_dir`, the experiment's runs,
+    per-epoch metric log and models are written there.
     """
-    n_classes = class_count(spark, data_dir, root)
     folds = [r[0] for r in read_table(spark, data_dir, "image_files")
              .filter(F.col("path").startswith(root.rstrip("/") + "/fold"))
              .select(F.regexp_extract("path", r"/fold([0-9]+)/", 1).cast("int").alias("f"))
              .distinct().orderBy("f").collect()]
     started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     exp = experiment_name(root, started)
-    classes = text_class_list(read_table(spark, data_dir, "class_lists"), f"{root}/classes.txt")
-    cells = [r.asDict() for r in training.expand_grid(spark, architectures, hidden_units,
-                                                      learning_rates, folds).collect()]
-    features = {f: (fold_features(spark, data_dir, root, f, "train"), fold_features(spark, data_dir, root, f, "val"))
-                for f in folds}
-
-    def fit(cell):
-        train, val = features[cell["fold"]]
-        t0 = time.time()
-        layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, cell["depth"], cell["hu"], n_classes)
-        model, log = training.fit_epochs(train, val, layers, epochs, seed, learning_rate=float(cell["lr"]))
-        return model, log, time.time() - t0
-
-    workers = parallelism or max(1, min(len(cells), spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        fitted = list(pool.map(fit, cells))
-    for train, val in features.values():
-        train.unpersist()
-        val.unpersist()
-    results = []
-    for cell, (model, log, seconds) in zip(cells, fitted, strict=True):
-        run_id = uuid.uuid4().hex
-        if out_dir is not None:
-            save_model(model, classes, f"{out_dir.rstrip('/')}/saved_models/{run_id}")
-        results.append({"run_id": run_id, "arch": cell["architecture"], "hu": cell["hu"], "lr": cell["lr"],
-                        "fold": cell["fold"], "log": log, "seconds": seconds, "model": model})
+    grid = training.expand_grid(spark, architectures, hidden_units, learning_rates, folds).collect()
+    results = [r | {"run_id": uuid.uuid4().hex} for r in fit_cells(
+        spark, data_dir, root, [g.asDict() | {"epochs": epochs} for g in grid], seed, parallelism)]
     if out_dir is not None:
-        _write_experiment(spark, out_dir, exp, started, epochs, results, seed)
+        exp_id = zlib.crc32(exp.encode())
+        about = (uuid.uuid4().hex, exp_id, exp, "experiment_metadata", "FINISHED", started,
+                 dt.datetime.now(dt.timezone.utc), {"random_seed": str(seed)}, {})
+        log_results(spark, data_dir, root, out_dir, [r | {"experiment_id": exp_id, "experiment_name": exp}
+                                                     for r in results], started, [about])
     return exp, results
 
 
+def _last(log: training.EpochLog) -> tuple:
+    """The last epoch's four metrics."""
+    return tuple(values[-1] if values else None
+                 for values in (log.train_loss, log.train_acc, log.val_loss, log.val_acc))
+
+
+RESULT = ("run_name string, architecture string, config string, fold string, status string, "
+          "train_loss double, train_acc double, val_loss double, val_acc double")
+
+
+def _result(run: dict) -> tuple:
+    return (run["run_name"], run["architecture"], run["config"], f"fold{run['fold']}", "FINISHED",
+            *_last(run["log"]))
+
+
 def run_grid_search(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT,
                     architectures: dict[str, int] | None = None, hidden_units=HIDDEN_UNITS,
                     learning_rates=LEARNING_RATES, epochs: int = 10, seed: int = 42,
@@ -120,44 +142,60 @@ def run_grid_search(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_
     `out_dir`, writes the experiment's runs, per-epoch metric log and models."""
     _, results = grid_fits(spark, data_dir, root, architectures or ARCHITECTURES, hidden_units,
                            learning_rates, epochs, seed, parallelism, out_dir)
+    return spark.createDataFrame([_result(r) for r in results], RESULT)
 
-    def last(values):
-        return values[-1] if values else None
 
-    out = [(f"{r['arch']}_hu{r['hu']}_lr{r['lr']}_fold{r['fold']}", r["arch"], f"hu={r['hu']},lr={r['lr']}",
-            f"fold{r['fold']}", "FINISHED", last(r["log"].train_loss), last(r["log"].train_acc),
-            last(r["log"].val_loss), last(r["log"].val_acc)) for r in results]
-    schema = ("run_name string, architecture string, config string, fold string, status string, "
-              "train_loss double, train_acc double, val_loss double, val_acc double")
-    return spark.createDataFrame(out, schema)
-
-
-def _write_experiment(spark: SparkSession, out_dir: str, exp: str, started: dt.datetime, epochs: int,
-                      results: list[dict], seed: int) -> None:
-    """Append the experiment's runs (a metadata run plus one per cell and fold)
-    and the per-epoch metric log to tracker tables under `out_dir`."""
+def log_results(spark: SparkSession, data_dir: str, root: str, out_dir: str, results: list[dict],
+                started: dt.datetime, others: list[tuple] = ()) -> None:
+    """Save the models of fitted runs, and append the runs (with `others`) and their
+    per-epoch metrics to the tracker tables under `out_dir`."""
+    classes = text_class_list(read_table(spark, data_dir, "class_lists"), f"{root}/classes.txt")
     now = dt.datetime.now(dt.timezone.utc)
-    exp_id = zlib.crc32(exp.encode())
-    runs = [(uuid.uuid4().hex, exp_id, exp, "experiment_metadata", "FINISHED", started, now,
-             {"random_seed": str(seed)}, {})]
-    metrics = []
+    runs, metrics = list(others), []
     for r in results:
-        name = f"{r['arch']}_hu{r['hu']}_lr{r['lr']}_fold{r['fold']}"
-        runs.append((r["run_id"], exp_id, exp, name, "FINISHED", started, now,
-                     {"fold": f"fold{r['fold']}", "architecture": r["arch"],
-                      "config": f"hu={r['hu']},lr={r['lr']}",
+        save_model(r["model"], classes, f"{out_dir.rstrip('/')}/saved_models/{r['run_id']}")
+        runs.append((r["run_id"], r["experiment_id"], r["experiment_name"], r["run_name"], "FINISHED", started, now,
+                     {"fold": f"fold{r['fold']}", "architecture": r["architecture"], "config": r["config"],
                       "training_time_readable": f"{r['seconds']:.2f} sec"},
-                     {"model": f"{r['arch']}_hu{r['hu']}_lr{r['lr']}", "learning_rate": r["lr"],
-                      "epochs": str(epochs), "optimizer": "L-BFGS", "loss_fn": "CrossEntropyLoss"}))
-        log = r["log"]
-        for step in range(len(log.train_loss)):
-            for key in ("train_loss", "train_acc", "val_loss", "val_acc"):
-                metrics.append((r["run_id"], key, getattr(log, key)[step], step, now))
+                     {"model": r["model_name"], "learning_rate": r["lr"], "epochs": str(r["epochs"]),
+                      "optimizer": "L-BFGS", "loss_fn": "CrossEntropyLoss"}))
+        for key in ("train_loss", "train_acc", "val_loss", "val_acc"):
+            metrics += [(r["run_id"], key, value, step, now) for step, value in enumerate(getattr(r["log"], key))]
         metrics.append((r["run_id"], "train_time_sec", float(r["seconds"]), 0, now))
     tracking.log_runs(spark.createDataFrame(runs, tracking.RUNS_SCHEMA),
                       spark.createDataFrame(metrics, tracking.METRIC_LOG_SCHEMA), out_dir)
 
 
+def resume_grid_search(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT, seed: int = 42,
+                       out_dir: str | None = None, parallelism: int | None = None,
+                       at_once: int = 64) -> DataFrame:
+    """Train what interrupted experiments lack: one row per grid cell and fold without a finished run.
+
+    Runs, metric series and models are appended under `out_dir` (by default a
+    fresh folder under the checkpoint root) after every `at_once` fits. Runs
+    found there count as well, so after a stop the job goes on where it was, and
+    once all is done it trains nothing. A cell that several experiments lack is
+    fitted once, as data and seed are the same, and logged with each of them.
+    """
+    out = (out_dir or scratch_path(spark, "resumed-grid")).rstrip("/")
+    runs = tracking.tracker_runs(spark, data_dir, out)
+    missing = [r.asDict() for r in training.open_cells(runs).orderBy("experiment_name", "run_name").collect()]
+    fits: dict[tuple, list[dict]] = {}
+    for cell in missing:
+        cell["depth"] = ARCHITECTURES.get(cell["architecture"], min(ARCHITECTURES.values()))
+        fits.setdefault((cell["model_name"], cell["fold"], cell["epochs"]), []).append(cell)
+    wanted, done = list(fits.values()), []
+    for at in range(0, len(wanted), at_once):
+        started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+        some = wanted[at:at + at_once]
+        fitted = fit_cells(spark, data_dir, root, [cells[0] for cells in some], seed, parallelism)
+        results = [fit | cell | {"run_id": uuid.uuid4().hex} for fit, cells in zip(fitted, some, strict=True)
+                   for cell in cells]
+        log_results(spark, data_dir, root, out, results, started)
+        done += [(r["experiment_name"], *_result(r)) for r in results]
+    return spark.createDataFrame(done, f"experiment_name string, {RESULT}")
+
+
 def latest_finalists(spark: SparkSession, data_dir: str, root: str) -> list[dict]:
     """The selected runs of a split set's newest experiment that has any, one per architecture:
     architecture, hu, lr, fold."""

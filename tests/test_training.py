@@ -72,3 +72,36 @@ def test_finalists_score_the_test_images(spark, sf001):
     assert {r.model for r in rows} == {f"{c['architecture']}_hu{c['hu']}_lr{c['lr']}" for c in chosen}
     assert len({(r.model, r.path) for r in rows}) == len(rows)
     assert all(abs(sum(r.probs) - 1) < 1e-6 and "/test/" in r.path for r in rows)
+
+
+def test_resume_trains_only_what_is_missing(spark, sf001, tmp_out):
+    import datetime as dt
+
+    from foldwise.operators import tracking
+    from foldwise.sources.tables import read_table
+    # Runs made up for the test: one of four is finished, one combination was never started.
+    t = dt.datetime(2025, 1, 1)
+    run = lambda exp, name, status, params: (name + exp, 7, exp, name, status, t, None, {}, params)
+    rows = [run("e1", "ConvNetB_hu8_lr0.001_fold0", "FINISHED", {"epochs": "1"}),
+            run("e1", "ConvNetB_hu8_lr0.001_fold1", "FAILED", {"epochs": "2"}),
+            run("e1", "ConvNetB_hu8_lr1e-4_fold0", "RUNNING", {"epochs": "x"}),
+            run("e1", "experiment_metadata", "FINISHED", {}),
+            run("e2", "ConvNetB_hu8_lr0.001_fold1", "finished", {"epochs": "2"})]
+    runs = spark.createDataFrame(rows, tracking.RUNS_SCHEMA)
+    cells = {(r.experiment_name, r.run_name, r.epochs) for r in training.open_cells(runs).collect()}
+    assert cells == {("e1", "ConvNetB_hu8_lr0.001_fold1", 2), ("e1", "ConvNetB_hu8_lr1e-4_fold0", 2),
+                     ("e1", "ConvNetB_hu8_lr1e-4_fold1", 2), ("e2", "ConvNetB_hu8_lr0.001_fold1", 2)}
+    data = f"{tmp_out}/data"
+    runs.write.parquet(f"{data}/runs.parquet")
+    for table in ("image_files", "class_lists"):
+        read_table(spark, sf001, table).write.parquet(f"{data}/{table}.parquet")
+    out = jobs.resume_grid_search(spark, data, out_dir=f"{tmp_out}/out", at_once=2).collect()
+    assert {(r.experiment_name, r.run_name) for r in out} == {c[:2] for c in cells}
+    assert all(r.train_loss >= 0 and 0 <= r.val_acc <= 1 and r.status == "FINISHED" for r in out)
+    same = {(r.train_loss, r.val_acc) for r in out if r.run_name == "ConvNetB_hu8_lr0.001_fold1"}
+    assert len(same) == 1
+    logged = spark.read.parquet(f"{tmp_out}/out/runs")
+    assert {r.experiment_id for r in logged.collect()} == {7} and logged.count() == 4
+    log = spark.read.parquet(f"{tmp_out}/out/metric_log")
+    assert log.where("key = 'val_loss'").count() == 8
+    assert jobs.resume_grid_search(spark, data, out_dir=f"{tmp_out}/out").count() == 0
