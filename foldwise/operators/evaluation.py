@@ -9,6 +9,8 @@ running totals of `ranking`, never a whole (run, class) group in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from foldwise.functions import arrays
@@ -135,39 +137,38 @@ def class_auc(test_logits: DataFrame, class_names: DataFrame | None = None) -> D
                         "negatives", "auc")
 
 
-def approx_class_auc(test_logits: DataFrame, tolerance: float = 0.005,
-                     per_octave: int = 4096) -> DataFrame:
-    """AUC per run and class within `tolerance`, from a score histogram.
+def approx_class_auc(test_logits: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """AUC per run and class within `tolerance`, without ranking the rows.
 
-    Distinct scores fall into log-spaced bins (`per_octave` per power of two)
-    and pairs inside one bin count one half, so a curve needs one aggregation
-    and a window over its bins (bounded by the bin grid), not a ranking of its
-    rows. The histogram's worst-case error for a curve is half the share of
-    (positive, negative) pairs sharing a bin at different scores; curves whose
-    bound exceeds `tolerance` (typically tiny classes) are computed exactly.
+    A class's AUC is the mean share of negatives that score below each of its
+    positives. A mergeable quantile sketch of the negatives gives that share:
+    half of `tolerance` allows for the steps between two quantiles, a fifth for
+    the sketch's own error. Positives, one per scored row, only look it up.
     """
-    groups = score_groups(one_vs_rest(test_logits))
-    bins = (groups.groupBy(*CURVE_KEYS, ranking.score_bucket(F.col("score"), per_octave).alias("bin"))
-            .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
-                 F.sum(F.col("pos") * F.col("neg")).alias("tied")))
-    w = (Window.partitionBy(*CURVE_KEYS).orderBy(F.col("bin").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    term = F.col("neg").cast("decimal(38,0)") * (2 * F.col("tp") - F.col("pos")).cast("decimal(38,0)")
-    binned = (bins.withColumn("tp", F.sum("pos").over(w))
-              .groupBy(*CURVE_KEYS)
-              .agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-                   F.sum(term).alias("_twice_area"),
-                   (F.sum(F.col("pos") * F.col("neg")) - F.sum("tied")).alias("_shared")))
-    pairs = F.col("positives") * F.col("negatives")
-    defined = (F.col("positives") > 0) & (F.col("negatives") > 0)
-    bound = F.when(defined, F.lit(0.5) * F.col("_shared") / pairs).otherwise(F.lit(0.0))
-    coarse = (binned.filter(bound <= tolerance)
-              .select(*CURVE_KEYS, "positives", "negatives",
-                      F.when(defined, F.col("_twice_area").cast("double") / (F.lit(2.0) * pairs)).alias("auc")))
-    refine = binned.filter(bound > tolerance).select(*CURVE_KEYS)
-    exact = auc_from_groups(groups.join(refine, CURVE_KEYS, "left_semi"))
-    return coarse.unionByName(exact).select("run_id", "model_name", "class_id", "positives",
-                                            "negatives", "auc")
+    steps = math.ceil(1 / tolerance)
+    score = lambda c: F.round(c, ROC_DECIMALS)
+    probs = probabilities(test_logits)
+    every = probs.select("run_id", "model_name", "label", F.posexplode("probs").alias("class_id", "score"))
+    negative = F.col("label") != F.col("class_id")
+    classes = every.groupBy(*CURVE_KEYS).agg(
+        F.count(F.when(F.col("label") == F.col("class_id"), 1)).alias("positives"),
+        F.count(F.when(negative, 1)).alias("negatives"),
+        F.percentile_approx(F.when(negative, score(F.col("score"))), [i / steps for i in range(steps + 1)],
+                            math.ceil(5 / tolerance)).alias("quantiles"))
+    own = F.get("probs", F.col("label"))
+    scored = probs.where(own.isNotNull()).select("run_id", "model_name", F.col("label").alias("class_id"),
+                                                 score(own).alias("own"))
+
+    def share(passed: Column) -> Column:
+        """Share of negatives that lies below a point which has passed so many of the quantiles."""
+        return F.when(passed == 0, 0.0).when(passed > steps, 1.0).otherwise((passed - 0.5) / steps)
+
+    below = share(F.size(F.filter("quantiles", lambda q: q < F.col("own"))))
+    upto = share(F.size(F.filter("quantiles", lambda q: q <= F.col("own"))))
+    aucs = scored.join(classes.where("negatives > 0").select(*CURVE_KEYS, "quantiles"), CURVE_KEYS).groupBy(
+        *CURVE_KEYS).agg(F.avg((below + upto) / 2).alias("auc"))
+    return classes.drop("quantiles").join(aucs, CURVE_KEYS, "left").select(
+        "run_id", "model_name", F.col("class_id").cast("int"), "positives", "negatives", "auc")
 
 
 def confusion_matrix(test_logits: DataFrame) -> DataFrame:
@@ -224,6 +225,41 @@ def evaluate_finalists(test_logits: DataFrame, runs: DataFrame,
     return winners, aucs
 
 
+def roc_auc_by_experiment(test_logits: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per experiment all its scored models with their macro AUC, by model name and run."""
+    macro = macro_auc(class_auc(test_logits)).join(runs.select("run_id", "experiment_name"), "run_id")
+    finalist = F.struct("model_name", "run_id", "macro_auc", "n_classes")
+    return macro.groupBy("experiment_name").agg(F.array_sort(F.collect_list(finalist)).alias("finalists"))
+
+
+OUTCOMES = ("images", "both_right", "only_version_right", "only_serving_right", "both_wrong", "same_class")
+
+
+def shadow_test_versions(model_versions: DataFrame, serving: DataFrame, test_logits: DataFrame) -> DataFrame:
+    """Each registered version against the one its model serves, on the images that both have scored.
+
+    `serving` has model_name, version and run_id. Every version meets only its
+    own model's baseline, so the work grows with the versions' results, not with pairs of models.
+    """
+    baseline = serving.select("model_name", F.col("version").alias("serving_version"),
+                              F.col("run_id").alias("serving_run"))
+    others = (model_versions.select("model_name", "version", "run_id").distinct().join(baseline, "model_name")
+              .where(F.col("version") != F.col("serving_version")))
+    in_range = F.get("logits", F.col("label")).isNotNull()
+    top = arrays.argmax("logits")
+    results = scored_rows(test_logits).where(in_range).select(
+        "run_id", "image_path", top.alias("top"), (top == F.col("label")).alias("right"))
+    compared = others.join(results, "run_id").join(
+        results.toDF("serving_run", "image_path", "serving_top", "serving_right"), ["serving_run", "image_path"])
+    right, served = F.col("right"), F.col("serving_right")
+    found = (F.lit(True), right & served, right & ~served, ~right & served, ~right & ~served,
+             F.col("top") == F.col("serving_top"))
+    counts = compared.groupBy("model_name", "version").agg(
+        *[F.count(F.when(c, 1)).alias(n) for n, c in zip(OUTCOMES, found, strict=True)])
+    return others.join(counts, ["model_name", "version"], "left").select(
+        "model_name", "version", "serving_version", *[F.coalesce(n, F.lit(0)).alias(n) for n in OUTCOMES])
+
+
 def roc_analysis_log(aucs: DataFrame, winners: DataFrame, runs: DataFrame,
                      logged_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Tracker rows recording an evaluation in each experiment's
@@ -439,6 +475,12 @@ SELECT experiment_name, model_name, run_id, macro_auc, n_classes, n_models FROM
 ) WHERE rn = 1
 """
 
+ROC_AUC_BY_EXPERIMENT_SQL = f"""
+SELECT r.experiment_name, list({{'model_name': m.model_name, 'run_id': m.run_id, 'macro_auc': m.macro_auc,
+  'n_classes': m.n_classes}} ORDER BY m.model_name, m.run_id) AS finalists
+FROM ({MACRO_AUC_SQL}) m JOIN runs r USING (run_id) GROUP BY r.experiment_name
+"""
+
 ROW_LOSSES_SQL = f"""
 WITH z AS (SELECT run_id, model_name, image_path, label, CAST(logits AS DOUBLE[]) AS z
            FROM ({SCORED_ROWS_SQL})),

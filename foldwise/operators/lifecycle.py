@@ -238,6 +238,68 @@ def register_with_aliases(planned: DataFrame, alias_events: DataFrame, model_nam
         "model_name", "alias", "version", "seq", "ts")
 
 
+def replay_releases(candidates: DataFrame) -> DataFrame:
+    """Aliases after each of `candidates` (version, macro_auc and others) was released in order.
+
+    The first version becomes champion. Each later one challenges, and takes over
+    if its macro AUC, to 9 decimals, beats the champion's; a missing value is the
+    lowest. The champion is thus the version that last raised the highest value so
+    far, which running maxima over one row per version tell for all steps at once.
+    """
+    upto = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
+    value = F.coalesce(F.round("macro_auc", 9), F.lit(-1.0))
+    beaten = F.max(value).over(before)
+    marked = candidates.withColumn("promoted", F.coalesce(value > beaten, F.lit(False))).withColumn(
+        "_leads", F.when(F.col("promoted") | beaten.isNull(), F.col("version")))
+    last = lambda c, window: F.last(c, ignorenulls=True).over(window)
+    return (marked.withColumn("champion", last("_leads", upto))
+            .withColumn("_old", F.when(F.col("promoted"), last("_leads", before)))
+            .withColumn("prev_champion", last("_old", upto))
+            .withColumn("challenger", F.when(F.col("_leads").isNull(), F.col("version")))
+            .drop("_leads", "_old"))
+
+
+def release_events(releases: DataFrame, alias_events: DataFrame, model_name: str) -> DataFrame:
+    """The alias events behind rows of `replay_releases`, in order, after those of the log."""
+    step = lambda n, alias, version, when: F.when(when, F.struct(
+        F.lit(n).alias("step"), F.lit(alias).alias("alias"), version.cast("int").alias("to")))
+    version, promoted = F.col("version"), F.col("promoted")
+    leads = F.col("champion") == version
+    steps = F.array(step(0, "challenger", version, ~leads | promoted), step(1, "champion", version, leads),
+                    step(2, "prev_champion", F.col("prev_champion"), promoted),
+                    step(3, "challenger", F.lit(None), promoted))
+    events = (releases.select("version", F.explode(F.array_compact(steps)).alias("e"))
+              .select(F.lit(model_name).alias("model_name"), "version", "e.*"))
+    numbered = number_events(events, alias_events, [F.col("version"), F.col("step")])
+    return numbered.select("model_name", "alias", F.col("to").alias("version"), "seq",
+                           F.current_timestamp().alias("ts"))
+
+
+def model_lineage(model_versions: DataFrame, runs: DataFrame, val_acc: DataFrame, macro: DataFrame,
+                  alias_events: DataFrame) -> DataFrame:
+    """Each registered version with its run's experiment, settings, seed and results, and its live aliases.
+
+    `val_acc` and `macro` have one row per run_id. A version whose run is unknown
+    keeps its row, with nulls for what a run would tell.
+    """
+    versions = model_versions.select("model_name", "version", "run_id").distinct()
+    about = (runs.where(F.col("run_name") == "experiment_metadata").groupBy("experiment_name")
+             .agg(F.min_by(F.struct(F.col("tags")["random_seed"].alias("random_seed")),
+                           F.struct(-F.unix_micros("start_time"), "run_id")).alias("about")))
+    trained = runs.select("run_id", "experiment_name", F.col("tags")["architecture"].alias("architecture"),
+                          F.col("tags")["config"].alias("config")).join(about, "experiment_name", "left")
+    aliases = current_aliases(alias_events).groupBy("model_name", "version").agg(
+        F.array_sort(F.collect_list("alias")).alias("aliases"))
+    found = versions.join(trained, "run_id", "left").join(val_acc, "run_id", "left").join(macro, "run_id", "left")
+    # Results of a run that the tracker does not know stay out.
+    known = lambda c: F.when(F.col("experiment_name").isNotNull(), F.col(c)).alias(c)
+    return found.join(aliases, ["model_name", "version"], "left").select(
+        "model_name", "version", "run_id", "experiment_name", "architecture", "config",
+        F.col("about.random_seed").alias("random_seed"), known("val_acc"), known("macro_auc"),
+        F.coalesce("aliases", F.array().cast("array<string>")).alias("aliases"))
+
+
 # DuckDB statements stating the same results over the raw tables, used by tests.
 CURRENT_ALIASES_SQL = """
 SELECT model_name, alias, version, seq FROM (

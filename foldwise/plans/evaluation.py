@@ -41,7 +41,7 @@ def class_auc(spark: SparkSession, data_dir: str, set_root: str = DEFAULT_SET_RO
 
 
 def approx_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histogram AUC per model run and class, for test sets too large to rank."""
+    """AUC per model run and class within 0.005, for test sets too large to rank."""
     return evaluation.approx_class_auc(_logits(spark, data_dir))
 
 
@@ -71,6 +71,11 @@ def evaluate_finalists(spark: SparkSession, data_dir: str, set_root: str = DEFAU
     return winners
 
 
+def roc_auc_by_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Macro AUC of all finalists side by side, one row per experiment."""
+    return evaluation.roc_auc_by_experiment(_logits(spark, data_dir), read_table(spark, data_dir, "runs"))
+
+
 def test_accuracy_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-1 accuracy per model run and true class."""
     return evaluation.test_accuracy_by_class(_logits(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foldwise.operators import evaluation, lifecycle, selection, tracking
 from foldwise.plans.evaluation import DEFAULT_SET_ROOT
-from foldwise.session import path_exists
+from foldwise.session import path_exists, scratch_path
 from foldwise.sources.class_lists import text_class_list, text_class_rows
 from foldwise.sources.tables import read_table
 
@@ -154,6 +154,62 @@ def pick_best_manual(spark: SparkSession, data_dir: str, experiment_name: str |
     return assigned.select("experiment_name", "model_name", "version", "run_id", "alias", "macro_auc")
 
 
+def replay_releases(spark: SparkSession, data_dir: str, model_name: str = "replayed_model",
+                    experiments: list[str] | None = None, set_root: str = DEFAULT_SET_ROOT,
+                    out_dir: str | None = None) -> DataFrame:
+    """Release every experiment's winner in time order under a new model name, promoting the better ones.
+
+    One row per version with the aliases after its release. Versions and alias
+    events are appended under `out_dir` (by default a fresh folder under the
+    checkpoint root); a later job goes on from them and adds only what is new.
+    `experiments` limits what is released now, as a job after each experiment would.
+    """
+    out = out_dir or scratch_path(spark, "replayed-releases")
+    runs = read_table(spark, data_dir, "runs")
+    versions = registry_table(spark, data_dir, "model_versions", out)
+    events = registry_table(spark, data_dir, "alias_events", out)
+    macro = evaluation.macro_auc(evaluation.class_auc(read_table(spark, data_dir, "test_logits")))
+    winners = evaluation.best_model_by_auc(macro, runs)
+    if experiments is not None:
+        winners = winners.where(F.col("experiment_name").isin(experiments))
+    stored = versions.where(F.col("model_name") == model_name).select("version", "run_id").join(
+        runs.select("run_id", "experiment_name"), "run_id")
+    fresh = winners.join(stored.select("experiment_name"), "experiment_name", "left_anti")
+    planned = lifecycle.plan_registrations(fresh.select("experiment_name", "run_id"), runs, versions, model_name)
+    every = stored.withColumn("fresh", F.lit(False)).unionByName(
+        planned.select("version", "run_id", "experiment_name", F.lit(True).alias("fresh")))
+    releases = lifecycle.replay_releases(every.join(macro.select("run_id", "macro_auc"), "run_id", "left"))
+    # One small row per experiment; kept, since what is appended below would change the plan's input.
+    rows = spark.createDataFrame(releases.collect(), releases.schema)
+    added = rows.where("fresh")
+    if not added.isEmpty():
+        new = lifecycle.version_rows(added.withColumn("model_name", F.lit(model_name)),
+                                     _set_classes(spark, data_dir, set_root))
+        append_registry(out, events=lifecycle.release_events(added, events, model_name))
+        append_registry(out, versions=new, labels=lifecycle.labels_files(new))
+    return rows.select("experiment_name", "version", "run_id", "macro_auc", "promoted", "champion",
+                       "challenger", "prev_champion")
+
+
+def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered version traced to its experiment, settings, seed, results and aliases."""
+    versions = read_table(spark, data_dir, "model_versions")
+    registered = versions.select("run_id").distinct()
+    of_versions = lambda table: read_table(spark, data_dir, table).join(registered, "run_id", "left_semi")
+    macro = evaluation.macro_auc(evaluation.class_auc(of_versions("test_logits")))
+    return lifecycle.model_lineage(versions, read_table(spark, data_dir, "runs"),
+                                   tracking.last_metric_values(of_versions("metric_log"), ["val_acc"]),
+                                   macro.groupBy("run_id").agg(F.max("macro_auc").alias("macro_auc")),
+                                   read_table(spark, data_dir, "alias_events"))
+
+
+def shadow_test_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered version against its model's serving version on the held-out test images."""
+    versions = read_table(spark, data_dir, "model_versions")
+    serving = lifecycle.resolve_serving_version(versions, read_table(spark, data_dir, "alias_events"))
+    return evaluation.shadow_test_versions(versions, serving, read_table(spark, data_dir, "test_logits"))
+
+
 # DuckDB statements stating the same results over the raw tables, used by tests.
 _SET_CLASSES_SQL = rf"""
 SELECT list_filter(list_transform(string_split(content, chr(10)),
@@ -204,3 +260,59 @@ SELECT experiment_name, '{DEFAULT_MODEL_NAME}' AS model_name,
   run_id, 'challenger' AS alias, macro_auc
 FROM w
 """
+
+# Steps through the winners one by one.
+REPLAY_RELEASES_SQL = f"""
+WITH RECURSIVE w AS (
+  SELECT f.*, round(coalesce(macro_auc, -1), 9) AS auc, row_number() OVER (ORDER BY s.t, experiment_name) AS version
+  FROM ({evaluation.EVALUATE_FINALISTS_SQL}) f
+  JOIN (SELECT experiment_name, min(start_time) AS t FROM runs GROUP BY experiment_name) s USING (experiment_name)),
+r AS (
+  SELECT experiment_name, version, run_id, macro_auc, auc AS best, false AS promoted, version AS champion,
+    NULL::BIGINT AS challenger, NULL::BIGINT AS prev_champion
+  FROM w WHERE version = 1
+  UNION ALL
+  SELECT w.experiment_name, w.version, w.run_id, w.macro_auc, greatest(best, auc), auc > best,
+    CASE WHEN auc > best THEN w.version ELSE champion END, CASE WHEN auc <= best THEN w.version END,
+    CASE WHEN auc > best THEN champion ELSE prev_champion END
+  FROM r JOIN w ON w.version = r.version + 1)
+SELECT * EXCLUDE (best) FROM r
+"""
+
+MODEL_LINEAGE_SQL = f"""
+WITH seeds AS (
+  SELECT * FROM (SELECT experiment_name, tags['random_seed'] AS random_seed, row_number() OVER (
+      PARTITION BY experiment_name ORDER BY start_time DESC, run_id) AS turn
+    FROM runs WHERE run_name = 'experiment_metadata') WHERE turn = 1),
+acc AS (
+  SELECT run_id, CASE WHEN NOT isnan(value) THEN value END AS val_acc FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY step DESC, ts DESC, value DESC) AS turn
+    FROM metric_log WHERE key = 'val_acc') WHERE turn = 1),
+live AS (SELECT model_name, version, list(alias ORDER BY alias) AS aliases
+         FROM ({lifecycle.CURRENT_ALIASES_SQL}) GROUP BY model_name, version)
+SELECT v.model_name, v.version, v.run_id, r.experiment_name, r.tags['architecture'] AS architecture,
+  r.tags['config'] AS config, random_seed, CASE WHEN r.run_id IS NOT NULL THEN val_acc END AS val_acc,
+  CASE WHEN r.run_id IS NOT NULL THEN macro_auc END AS macro_auc, coalesce(aliases, []) AS aliases
+FROM (SELECT DISTINCT model_name, version, run_id FROM model_versions) v LEFT JOIN runs r USING (run_id)
+LEFT JOIN seeds ON seeds.experiment_name = r.experiment_name LEFT JOIN acc ON acc.run_id = v.run_id
+LEFT JOIN ({evaluation.MACRO_AUC_SQL}) m ON m.run_id = v.run_id
+LEFT JOIN live ON live.model_name = v.model_name AND live.version = v.version
+"""
+
+SHADOW_TEST_VERSIONS_SQL = f"""
+WITH s AS ({lifecycle.RESOLVE_SERVING_VERSION_SQL}),
+l AS (SELECT run_id, image_path, correct, top FROM ({evaluation.ROW_LOSSES_SQL})
+      JOIN (SELECT run_id, image_path, list_position(logits, list_max(logits)) AS top
+            FROM ({evaluation.SCORED_ROWS_SQL})) USING (run_id, image_path) WHERE correct IS NOT NULL),
+o AS (SELECT v.*, s.version AS serving_version, s.run_id AS serving_run
+      FROM (SELECT DISTINCT model_name, version, run_id FROM model_versions) v JOIN s USING (model_name)
+      WHERE v.version <> s.version)
+SELECT o.model_name, o.version, serving_version, count(b.top) AS images,
+  count(*) FILTER (a.correct AND b.correct) AS both_right,
+  count(*) FILTER (a.correct AND NOT b.correct) AS only_version_right,
+  count(*) FILTER (NOT a.correct AND b.correct) AS only_serving_right,
+  count(*) FILTER (NOT a.correct AND NOT b.correct) AS both_wrong, count(*) FILTER (a.top = b.top) AS same_class
+FROM o LEFT JOIN l a ON a.run_id = o.run_id
+LEFT JOIN l b ON b.run_id = o.serving_run AND b.image_path = a.image_path
+GROUP BY o.model_name, o.version, serving_version
+"""

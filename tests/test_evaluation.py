@@ -17,6 +17,7 @@ CASES = [
     (jobs.one_vs_rest, ev.ONE_VS_REST_SQL),
     (jobs.roc_curve, ev.ROC_CURVE_SQL),
     (jobs.class_auc, ev.CLASS_AUC_SQL),
+    (jobs.roc_auc_by_experiment, ev.ROC_AUC_BY_EXPERIMENT_SQL),
     (jobs.macro_auc, ev.MACRO_AUC_SQL),
     (jobs.best_model_by_auc, ev.BEST_MODEL_BY_AUC_SQL),
     (jobs.evaluate_finalists, ev.EVALUATE_FINALISTS_SQL),

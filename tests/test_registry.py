@@ -21,6 +21,9 @@ CASES = [
     (jobs.register_versions, jobs.REGISTER_VERSIONS_SQL),
     (jobs.register_best_model, jobs.REGISTER_BEST_MODEL_SQL),
     (jobs.pick_best_manual, jobs.PICK_BEST_MANUAL_SQL),
+    (jobs.replay_releases, jobs.REPLAY_RELEASES_SQL),
+    (jobs.model_lineage, jobs.MODEL_LINEAGE_SQL),
+    (jobs.shadow_test_versions, jobs.SHADOW_TEST_VERSIONS_SQL),
 ]
 
 
@@ -125,3 +128,32 @@ def test_jobs_go_on_from_their_own_output(spark, tmp_out):
     assert served()["fresh"] == (len(first), "champion")
     seqs = [r.seq for r in spark.read.parquet(f"{tmp_out}/alias_events").collect()]
     assert len(seqs) == len(set(seqs))
+
+
+def test_replay_of_ups_downs_and_gaps(spark):
+    # Values made up for the test: equal ones, ones that differ beyond 9 decimals, and missing ones.
+    aucs = [None, 0.5, 0.4, 0.5 + 1e-12, None, 0.7, 0.6]
+    rows = spark.createDataFrame([(i + 1, a) for i, a in enumerate(aucs)], "version int, macro_auc double")
+    out = lifecycle.replay_releases(rows).orderBy("version").collect()
+    assert [(r.promoted, r.champion, r.challenger, r.prev_champion) for r in out] == [
+        (False, 1, None, None), (True, 2, None, 1), (False, 2, 3, 1), (False, 2, 4, 1), (False, 2, 5, 1),
+        (True, 6, None, 2), (False, 6, 7, 2)]
+    events = lifecycle.release_events(lifecycle.replay_releases(rows), _events(spark, []), "m")
+    live = {r.alias: r.version for r in lifecycle.current_aliases(events).collect()}
+    assert live == {"champion": 6, "challenger": 7, "prev_champion": 2}
+
+
+def test_replay_by_experiment_equals_one_job(spark, tmp_out):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    whole = sorted(jobs.replay_releases(spark, data_dir, out_dir=f"{tmp_out}/a").collect())
+    names = [r.experiment_name for r in sorted(whole, key=lambda r: r.version)]
+    for some in (names[:1], names[1:3], names[3:], names):  # the last job finds nothing new
+        parts = jobs.replay_releases(spark, data_dir, experiments=some, out_dir=f"{tmp_out}/b").collect()
+    assert sorted(parts) == whole
+    read = lambda job, table: spark.read.parquet(f"{tmp_out}/{job}/{table}").drop("ts", "created_at", "updated_at")
+    for table in ("model_versions", "alias_events"):
+        a, b = read("a", table).collect(), read("b", table).collect()
+        assert sorted(a, key=repr) == sorted(b, key=repr) and len(a) == len(set(map(repr, a)))
+    live = {r.alias: r.version for r in lifecycle.current_aliases(spark.read.parquet(f"{tmp_out}/b/alias_events")).collect()}
+    last = max(whole, key=lambda r: r.version)
+    assert live == {a: last[a] for a in ("champion", "challenger", "prev_champion") if last[a] is not None}
