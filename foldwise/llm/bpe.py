@@ -151,7 +151,7 @@ class TrieEncoder(Encoder):
         return out
 
     def library_ids(self, text: str) -> list[int]:
-        return np.frombuffer(self._learn([(text,)])[text,], self.dtype).tolist()
+        return self._learn([(text,)])[1].tolist()
 
     def _cut_all(self, pieces: Iterable) -> dict[object, list]:
         """The words of each piece; pieces with white space only in front are cut in one go."""
@@ -174,13 +174,15 @@ class TrieEncoder(Encoder):
                 out[p] = words[a:b]
         return out
 
-    def _learn(self, pieces: Iterable) -> dict:
+    def _learn(self, pieces: list) -> tuple[list, np.ndarray, np.ndarray]:
         cut = self._cut_all(pieces)
         code = np.dtype(self.dtype).char
         words = set().union(*cut.values()) - {self.mark_id}
         packed = {w: array(code, i).tobytes() for w, i in self.encode_words(words).items()}
         packed[self.mark_id] = array(code, [self.mark_id]).tobytes()
-        return {p: b"".join([packed[w] for w in words]) for p, words in cut.items()}
+        found = [b"".join([packed[w] for w in words]) for words in cut.values()]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // np.dtype(self.dtype).itemsize
+        return list(cut), np.frombuffer(b"".join(found), self.dtype), sizes
 
 
 _WORKER: dict[str, TrieEncoder] = {}

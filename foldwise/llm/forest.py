@@ -100,7 +100,9 @@ def grow_leaves(classes: DataFrame, similarity: float = SIMILARITY,
     Leaves of more than LEAF_ROWS rows are those that no cut parts well.
     """
     fields = "vec_id long, vector array<double>, node long, whole boolean"
-    start = F.explode(F.sequence(F.lit(1), F.lit(trees)).cast("array<long>"))
+    # Vectors of each length have trees of their own.
+    first = F.size("vector").cast("long") * trees
+    start = F.explode(F.sequence(first, first + trees - 1))
     open_rows = classes.select("vec_id", "vector", start.alias("node"), F.lit(False).alias("whole"))
     leaves = None
     while True:

@@ -101,8 +101,8 @@ class QualityModel:
         return 0.99 * np.interp(raw, self.knots, self.levels) + 0.01 * np.clip(raw / 2 + 0.25, 0, 1)
 
 
-def fit_quality(labelled: DataFrame, seed: int = 5, fit_rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on rows of (doc_id, stats, label); rows with a null in them are left out.
+def fit_quality(labelled: DataFrame, seed: int = 5, fit_rows: int = FIT_ROWS) -> QualityModel | None:
+    """Fit on rows of (doc_id, stats, label); rows with a null in them are left out. None without rows.
 
     One row in four, by a hash of the id, only calibrates. More than
     `fit_rows` rows are thinned by that hash to about as many.
@@ -113,7 +113,7 @@ def fit_quality(labelled: DataFrame, seed: int = 5, fit_rows: int = FIT_ROWS) ->
     rows = labelled.dropna(subset=["doc_id", "stats", "label"])
     total = rows.count()
     if not total:
-        raise ValueError("no labelled rows to fit")
+        return None
     pick = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20))
     rows = stored(rows.where(pick < (1 << 20) * min(1.0, fit_rows / total)).select(
         "stats", F.col("label").cast("double").alias("label"), (pick % 4 == 0).alias("calibrates")),
@@ -156,8 +156,11 @@ def fit_quality(labelled: DataFrame, seed: int = 5, fit_rows: int = FIT_ROWS) ->
     return model
 
 
-def score_quality(stats: DataFrame, model: QualityModel) -> DataFrame:
-    """doc_id and score of every row of `text_statistics`."""
+def score_quality(stats: DataFrame, model: QualityModel | None) -> DataFrame:
+    """doc_id and score of every row of `text_statistics`; without a model all score 0.5."""
+    if model is None:
+        return stats.select("doc_id", F.lit(0.5).alias("score"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -177,7 +180,9 @@ def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id and score of every document; labels (doc_id, quality) teach the scorer.
 
     Only labels outside the held-out fifth are used. Rows of `labels` with
-    nulls, or for unknown documents, teach nothing.
+    nulls, or for unknown documents, teach nothing; without any other, all
+    documents score 0.5. Null and empty texts get a score as well, texts of any
+    length are read whole, and repeated rows are scored each. An empty table gives no rows.
     """
     stats = stored(text_statistics(docs), "quality-stats")
     known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))

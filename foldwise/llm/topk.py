@@ -27,6 +27,8 @@ K = 5
 BANDS = 2
 BLOCK_ROWS = 8_192
 BLOCK_QUERIES = 2_048
+EXACT = 1 << 53  # whole numbers below it are exact in doubles
+LOW = -(1 << 61)  # partial score of a query's own row
 
 
 def _partial_scores(queries: pd.DataFrame, rows: pd.DataFrame) -> tuple:
@@ -36,12 +38,15 @@ def _partial_scores(queries: pd.DataFrame, rows: pd.DataFrame) -> tuple:
     """
     rows = rows.sort_values("vec_id")
     ids = rows["vec_id"].to_numpy()
-    x, q = np.stack(rows["vector"]).astype(float), np.stack(queries["vector"]).astype(float)
+    x, q = np.stack(rows["vector"]).astype(np.int64), np.stack(queries["vector"]).astype(np.int64)
+    largest = [int(np.abs(v.astype(float)).max()) for v in (x, q)]
+    if largest[0] * largest[1] * x.shape[1] < EXACT:  # much faster than with integers
+        x, q = x.astype(float), q.astype(float)
     cuts = np.array_split(np.arange(x.shape[1]), min(BANDS, x.shape[1]))
-    parts = [q[:, c] @ x[:, c].T for c in cuts]  # whole numbers, exact in doubles
+    parts = [q[:, c] @ x[:, c].T for c in cuts]
     own = queries["vec_id"].to_numpy()[:, None] == ids
     for p in parts:
-        p[own] = -np.inf
+        p[own] = LOW
     return ids, parts
 
 
@@ -55,11 +60,11 @@ def _first_lists(k: int) -> Callable:
         lead = np.hstack([np.argpartition(-p, n - 1, axis=1)[:, :n] for p in parts])
         lead.sort(axis=1)
         score = np.take_along_axis(sum(parts), lead, axis=1)
-        score[:, 1:][lead[:, 1:] == lead[:, :-1]] = -np.inf  # a row that leads twice counts once
+        score[:, 1:][lead[:, 1:] == lead[:, :-1]] = LOW  # a row that leads twice counts once
         score = -np.sort(-score, axis=1)[:, :n]
         out = pd.DataFrame({"query_id": np.repeat(queries["vec_id"].to_numpy(), score.shape[1]),
                             "score": score.ravel()})
-        return out[np.isfinite(out["score"])]
+        return out[out["score"] > LOW].astype("int64")
     return run
 
 
@@ -69,14 +74,13 @@ def _resolve(k: int) -> Callable:
         out = []
         if len(queries) and len(rows):
             ids, parts = _partial_scores(queries, rows)
-            cutoff = queries["cutoff"].fillna(-np.inf).to_numpy()
-            for i, (query, least) in enumerate(zip(queries["vec_id"], cutoff, strict=True)):
+            for i, (query, least) in enumerate(zip(queries["vec_id"], queries["cutoff"], strict=True)):
                 enough = np.zeros(len(ids), bool)
                 for p in parts:
-                    enough |= p[i] >= least / len(parts)
+                    enough |= p[i] >= least // len(parts)
                 at = np.flatnonzero(enough)
                 score = sum(p[i, at] for p in parts)
-                good = np.flatnonzero((score >= least) & np.isfinite(score))
+                good = np.flatnonzero(score >= least)
                 good = good[np.argsort(-score[good], kind="stable")[:k]]
                 out.append(pd.DataFrame({"query_id": query, "vec_id": ids[at[good]],
                                          "score": score[good]}))
@@ -87,9 +91,9 @@ def _resolve(k: int) -> Callable:
 def nearest_rows(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     """The k best rows of `vectors` for each of `queries`: query_id, rank, vec_id, score.
 
-    Both hold vec_id (unique) and vector, an array of whole numbers of one
-    length. A query's own id is no candidate; equal scores go to the smaller
-    id; fewer rows than k give as many. Queries meet rows block by block, so no
+    Both hold vec_id (unique) and vector, an array of long; rows of a query's
+    length are its candidates, but for its own id. Equal scores go to the smaller
+    id; fewer rows than k give as many. Scores must fit a long. Queries meet rows block by block, so no
     task holds more than one block of either.
     """
     spark = vectors.sparkSession
@@ -99,20 +103,22 @@ def nearest_rows(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFram
     query_blocks = max(1, math.ceil(n_queries / BLOCK_QUERIES))
     every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
     held = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(row_blocks)).cast("int").alias("rb"),
-                          every(query_blocks, "qb"), "vec_id", "vector").groupBy("qb", "rb")
+                          every(query_blocks, "qb"), F.size("vector").alias("length"), "vec_id", "vector").groupBy(
+                               "length", "qb", "rb")
     asked = queries.select(F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("qb"),
-                           F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"))
-    in_blocks = lambda df: df.select("*", every(row_blocks, "rb")).groupBy("qb", "rb")
+                           F.size("vector").alias("length"), F.col("vec_id").alias("vec_id"),
+                           F.col("vector").alias("vector"))
+    in_blocks = lambda df: df.select("*", every(row_blocks, "rb")).groupBy("length", "qb", "rb")
     lists = in_blocks(asked).cogroup(held).applyInPandas(
-        _first_lists(k), "query_id long, score double")
+        _first_lists(k), "query_id long, score long")
     best = W.partitionBy("query_id").orderBy(F.desc("score"))
     cutoffs = (lists.withColumn("n", F.row_number().over(best)).where(F.col("n") == k)
                .select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff")))
-    found = in_blocks(asked.join(stored(cutoffs, "cutoffs"), "vec_id", "left")).cogroup(
-        held).applyInPandas(_resolve(k), "query_id long, vec_id long, score double")
+    limited = asked.join(stored(cutoffs, "cutoffs"), "vec_id", "left").fillna(LOW + 1, ["cutoff"])
+    found = in_blocks(limited).cogroup(held).applyInPandas(_resolve(k), "query_id long, vec_id long, score long")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")))
+            .select("query_id", "rank", "vec_id", "score"))
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:
@@ -120,7 +126,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str, every: int = 50) -> D
 
     Components are scaled to whole numbers, floor(256 * x).
     """
-    whole = F.transform("vector", lambda x: F.floor(x * 256).cast("int"))
+    whole = F.transform("vector", lambda x: F.floor(x * 256))
     vectors = stored(finite_vectors(read_table(spark, data_dir, "embeddings"))
                      .select("vec_id", whole.alias("vector")), "whole-vectors")
     return nearest_rows(vectors, vectors.where(F.col("vec_id") % every == 0))

@@ -11,14 +11,11 @@ def finite_vectors(table: DataFrame, id_col: str = "vec_id",
     """vec_id and vector (array of double) of rows whose vector is whole.
 
     Vectors that are null, empty, or hold null or non-finite components are
-    left out, and so are vectors of another length than most have. A repeated
-    id keeps its smallest vector.
+    left out. A repeated id keeps its smallest vector. Vectors of different
+    lengths all stay; operators compare those of equal length.
     """
     vector = F.col(f"`{vector_col}`").cast("array<double>")
     rows = table.select(F.col(f"`{id_col}`").cast("long").alias("vec_id"), vector.alias("vector"))
     rows = rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.forall(
         "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    common = (rows.groupBy(F.size("vector").alias("n")).count()
-              .orderBy(F.desc("count"), "n").first())
-    rows = rows.where(F.size("vector") == (common["n"] if common else 0))
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))

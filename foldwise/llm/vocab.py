@@ -9,7 +9,6 @@ only, and numpy joins the ids.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,10 @@ import pyarrow.compute as pc
 MAX_PIECES = 400_000
 # Pieces with more bytes of ids are rarely seen twice and are not remembered.
 MAX_PIECE_BYTES = 120
+ROW_PIECES = 2_000  # new pieces encoded in one call
+# Letters and a mark behind them, which is a word of its own.
+PLAIN_AND_STOP = r"^\p{L}+[.,;:!?|]$"
+BETWEEN = "|"
 # Where two white-space characters meet, pieces can't be encoded on their own.
 DOUBLE_SPACE = (r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
                 r"\x{202f}\x{205f}\x{3000}]{2}")
@@ -34,6 +37,12 @@ def strings(column: pa.Array) -> list[str]:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
+def joined_runs(ids: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of `ids` in a row, and where each one starts there, the end included."""
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    return ids[np.arange(starts[-1]) + np.repeat(first - starts[:-1], sizes)], starts
+
+
 class Encoder:
     """Encodes texts to ids packed as little-endian integers of `dtype`.
 
@@ -59,6 +68,7 @@ class Encoder:
         # space, or those that end a word.
         vocab = self.tokenizer.get_vocab(with_added_tokens=False)
         self.edges = np.zeros(max(*vocab.values(), *added) + 1, bool)
+        self.between = vocab.get(BETWEEN + "</w>", -1)
         for token, i in vocab.items():
             self.edges[i] = token[0] in "\u0120\u010a" if spaced else token.endswith("</w>")
 
@@ -97,68 +107,75 @@ class Encoder:
             return piece[0]
         return piece if not self.spaced or piece[:1] == "\n" else " " + piece
 
-    def _words(self, piece: str) -> int:
-        """How many edge tokens a plain piece has; 0 if it is not plain."""
-        if self.mark[0] in piece:
-            return 0
+    def _learn(self, pieces: list) -> tuple[list, np.ndarray, np.ndarray]:
+        """New pieces in some order, their ids in a row, and how many ids each has."""
+        n = len(pieces)
+        while n and isinstance(pieces[n - 1], tuple):
+            n -= 1
+        words = np.zeros(len(pieces), np.int64)  # edge tokens of a plain piece; 0 if it is not plain
+        names = pa.array(pieces[:n], pa.string())
         if self.spaced:
-            return int(piece[0] in " \n" and len(piece) > 1)
-        return 1 if piece.isalpha() else 2 * (piece[-1] in ".,;:!?|" and piece[:-1].isalpha())
-
-    def _learn(self, pieces: Iterable) -> dict:
-        """Packed ids of new pieces; many are encoded in one call."""
-        found: dict = {}
-        plain, words, size, rest = [], [], 0, []
-        for p in pieces:
-            text = self.text_of(p)
-            n = self._words(text) if text and not isinstance(p, tuple) else 0
-            if not n:
-                rest.append((p, text))
-                continue
-            plain.append((p, text))
-            words.append(n)
-            size += len(text)
-            if size > 20_000:
-                self._learn_row(plain, words, found)
-                plain, words, size = [], [], 0
-        if plain:
-            self._learn_row(plain, words, found)
-        self._learn_each(rest, found)
-        return found
-
-    def _learn_row(self, pieces: list[tuple], words: list[int], found: dict) -> None:
+            plain = pc.greater(pc.binary_length(names), pc.cast(pc.starts_with(names, "\n"), pa.int32()))
+            words[:n] = pc.and_not(plain, pc.match_substring(names, self.mark[0])).to_numpy(zero_copy_only=False)
+        else:
+            words[:n] = pc.utf8_is_alpha(names).to_numpy(zero_copy_only=False)
+            words[:n] += 2 * pc.match_substring_regex(names, PLAIN_AND_STOP).to_numpy(zero_copy_only=False)
+        order, ids, sizes = [], [], []
+        learned = [(self._plain_row, np.flatnonzero(words)), (self._marked_row, np.flatnonzero(words == 0))]
+        for learn, which in learned:
+            some = [pieces[i] for i in which.tolist()]
+            for at in range(0, len(some), ROW_PIECES):
+                row = some[at:at + ROW_PIECES]
+                found = learn(row, words[which[at:at + ROW_PIECES]]) or self._each(row)
+                order += row
+                ids.append(found[0])
+                sizes.append(found[1])
+        none = np.zeros(0, self.dtype)
+        return order, np.concatenate([none, *ids]), np.concatenate([none.astype(np.int64), *sizes])
+
+    def _row_ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+                        dtype=self.dtype)
+
+    def _plain_row(self, pieces: list[str], words: np.ndarray) -> tuple | None:
         """Encode plain pieces as one text, and cut its ids at their edge tokens."""
-        text = ("" if self.spaced else " ").join(t for _, t in pieces)
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
-                       dtype=self.dtype)
+        ids = self._row_ids((" " + " ".join(pieces)).replace(" \n", "\n") if self.spaced else " ".join(pieces))
         edges = np.flatnonzero(self.edges[ids])
-        if len(edges) != sum(words):  # some letters are words of their own
-            self._learn_each(pieces, found)
-            return
-        cuts = [*edges.tolist(), len(ids)] if self.spaced else [0, *(edges[np.cumsum(words) - 1] + 1).tolist()]
-        data, width = ids.tobytes(), ids.itemsize
-        for (piece, _), a, b in zip(pieces, cuts, cuts[1:], strict=False):
-            found[piece] = data[a * width:b * width]
-
-    def _learn_each(self, pieces: list[tuple], found: dict) -> None:
-        texts = [t for _, t in pieces]
-        for (piece, _), out in zip(pieces, self.tokenizer.encode_batch_fast(
-                texts, add_special_tokens=False), strict=True):
-            found[piece] = np.array(out.ids, dtype=self.dtype).tobytes()
+        if len(edges) != words.sum():  # some letters are words of their own
+            return None
+        cuts = np.append(edges, len(ids)) if self.spaced else np.append(0, edges[np.cumsum(words) - 1] + 1)
+        return ids, np.diff(cuts)
+
+    def _marked_row(self, pieces: list, words: np.ndarray) -> tuple | None:
+        """Encode other pieces as one text with a mark of its own between any two."""
+        if self.spaced or any(BETWEEN in p or self.mark[0] in p for p in pieces):
+            return None
+        ids = self._row_ids(f" {BETWEEN} ".join([*pieces, ""]))
+        marks = np.flatnonzero(ids == self.between)
+        if len(marks) != len(pieces):
+            return None
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+    def _each(self, pieces: list) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(
+            [self.text_of(p) for p in pieces], add_special_tokens=False)]
+        return (np.array([i for ids in found for i in ids], self.dtype),
+                np.fromiter(map(len, found), np.int64, len(found)))
 
     def _remember(self, pieces: list) -> int:
         """Add new pieces to the table; the number of those that are to stay there."""
-        found = self._learn(pieces)
-        pieces = sorted(pieces, key=lambda p: len(found[p]) > MAX_PIECE_BYTES)
-        packed = [found[p] for p in pieces]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)),
-                              strict=True))
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(
-            sizes // self.ids.itemsize)])
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(packed), self.dtype)])
+        pieces, ids, sizes = self._learn(pieces)
+        long = sizes * self.ids.itemsize > MAX_PIECE_BYTES
+        if long.any():  # these go last, to be forgotten first
+            order = np.argsort(long, kind="stable")
+            starts = np.cumsum(sizes) - sizes
+            ids, _ = joined_runs(ids, starts[order], sizes[order])
+            pieces, sizes = [pieces[i] for i in order.tolist()], sizes[order]
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids])
         self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int32)])
-        return len(self.known) - int((sizes > MAX_PIECE_BYTES).sum())
+        return len(self.known) - int(long.sum())
 
     def _forget(self, stay: int) -> None:
         """Keep the first `stay` pieces, or the more used half where there are too many."""
@@ -176,9 +193,7 @@ class Encoder:
 
     def _joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of numbered pieces in a row, and where each piece starts, the end included."""
-        first, sizes = self.bounds[numbers], np.diff(self.bounds)[numbers]
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[np.arange(starts[-1]) + np.repeat(first - starts[:-1], sizes)], starts
+        return joined_runs(self.ids, self.bounds[numbers], np.diff(self.bounds)[numbers])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts, the end included."""

@@ -85,3 +85,21 @@ def test_no_vectors(spark, vectors):
     none = finite_vectors(vectors[1].where("false"))
     assert forest.link_vectors(none).count() == 0
     assert topk.nearest_rows(none, none).count() == 0
+
+
+def test_vectors_of_other_lengths_and_large_components(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.integers(-5, 6, 4).tolist()) for i in range(20)]
+    rows += [(20 + i, [v * 10 ** 8 for v in rng.integers(-9, 10, 3).tolist()]) for i in range(3)] + [(23, [7])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got: dict = {}
+    for r in topk.nearest_rows(table, table).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for i, q in rows:
+        best = sorted((-sum(a * b for a, b in zip(q, v, strict=True)), j) for j, v in rows
+                      if j != i and len(v) == len(q))[:5]
+        assert got.get(i, []) == [(j, -s) for s, j in best]
+    pairs = spark.createDataFrame([(1, [1.0, 2.0]), (2, [2.0, 4.0]), (3, [1.0, 2.0, 0.0]), (4, [3.0, 6.0, 0.0])],
+                                  "vec_id long, embedding array<double>")
+    linked = {r.vec_id: (r.n_links, r.component_id) for r in forest.link_vectors(finite_vectors(pairs)).collect()}
+    assert linked == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3)}
