@@ -10,9 +10,10 @@ The steps, each over all documents:
 3. The n-grams of the others are ordered rare first. Similar sets share an
    n-gram in their prefixes, so sets meet only where prefixes do. All sets that
    share prefix n-grams with the same smallest set form one group.
-4. Within groups, the length filter and suffix filter (differences of counts by
-   hash bucket) leave few pairs, each verified by its exact overlap, in its
-   first common group only. Large groups are compared in
+4. Within groups, three filters leave few pairs: by length, by suffix (how far
+   counts by hash bucket differ) and by position (what can still be shared after
+   the first common n-gram of the prefixes). Each is verified by its exact
+   overlap, in its first common group only. Large groups are compared in
    blocks: first all against one block, then only blocks not yet linked whole.
 5. Links become components.
 """
@@ -20,6 +21,7 @@ The steps, each over all documents:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,7 @@ from foldwise.sources.tables import read_table
 
 WORDS, PERCENT = 5, 80
 BLOCK_SETS = 1_024
+BLOCK_GRAMS = 1_024  # a set of so many n-grams more takes the room of one set more
 BUCKETS = 64  # of the suffix filter
 
 
@@ -77,7 +80,7 @@ def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """From rows sorted by n-gram: how many n-grams of each set occur in another one too."""
     # The first and last row of a partition may have a neighbour in the next one: they count.
     held = (np.zeros(0, np.int64), np.zeros(0, np.int64), True)
-    for batch in [*batches, None]:
+    for batch in chain(batches, [None]):
         if batch is None:
             gram, doc = held[0], held[1]
         else:
@@ -113,11 +116,12 @@ def with_possible_partners(sets: DataFrame, percent: int) -> DataFrame:
         F.col("shared") >= least - F.ceil(least * percent / 100) + 1).select("doc_id")
 
 
-def rare_first_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(hub, doc_id): sets that share a prefix n-gram, under the smallest set that has it.
+def rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, gram, place, room): the n-grams of each set's prefix that other sets have too.
 
     Prefixes follow the number of sets that hold an n-gram, rarest first;
-    n-grams of a single set come first of all and need no rows.
+    n-grams of a single set come first of all and need no rows. `room` is how
+    much of a block the set takes.
     """
     grams = sets.select("doc_id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
     spread = grams.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
@@ -126,29 +130,31 @@ def rare_first_groups(sets: DataFrame, percent: int) -> DataFrame:
     rank = F.row_number().over(own.orderBy("held", "gram"))
     alone = F.col("n") - F.count("*").over(own)
     p = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    prefixes = stored(shared.select("doc_id", "gram", (rank + alone).alias("place"), p.alias("p"))
-                      .where("place <= p").select("doc_id", "gram"), "prefixes")
+    return shared.select("doc_id", "gram", (rank + alone).cast("int").alias("place"), p.alias("p"),
+                         (1 + F.floor(F.col("n") / BLOCK_GRAMS)).alias("room")).where("place <= p").drop("p")
+
+
+def prefix_groups(prefixes: DataFrame) -> DataFrame:
+    """(hub, doc_id, room): sets that share a prefix n-gram, under the smallest set that has it."""
     hubs = prefixes.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
-    return prefixes.join(hubs.where("n > 1"), "gram").select("hub", "doc_id").distinct()
+    return prefixes.join(hubs.where("n > 1"), "gram").select("hub", "doc_id", "room").distinct()
 
 
 def _links(percent: int) -> Callable:
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        """A spanning forest of the links between the two blocks of a group."""
+        """Links between the two blocks of a group: each label that is joined to a smaller one."""
         hub, low, high = key
         rows = rows.sort_values("n", kind="stable")
         sets, n = list(rows["grams"]), rows["n"].to_numpy(np.int64)
-        ids, side = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
-        label = rows["label"].to_numpy().copy()
+        side, before = rows["block"].to_numpy(), rows["label"].to_numpy()
+        label = before.copy()
         owner = np.repeat(np.arange(len(sets)), n)
-        grams = np.concatenate(sets)
         # Suffix filter: sets whose counts by bucket differ too much can't be similar.
         tally = np.zeros((len(sets), BUCKETS), np.int32)
-        np.add.at(tally, (owner, grams & BUCKETS - 1), 1)
+        np.add.at(tally, (owner, np.concatenate(sets) & BUCKETS - 1), 1)
         first = [set(h[h < hub].tolist()) for h in rows["hubs"]]
-        a_out, b_out = [], []
+        prefixes = [[(p["gram"], p["place"]) for p in prefix] for prefix in rows["prefix"]]
         top = np.searchsorted(n, n * 100 // percent, "right")  # length filter
-        members = [None] * len(sets)
         for i in range(len(sets)):
             j = np.arange(i + 1, top[i])
             if low != high:
@@ -156,43 +162,48 @@ def _links(percent: int) -> Callable:
             j = j[label[j] != label[i]]
             need = -(-percent * (n[i] + n[j]) // (100 + percent))  # overlap of a similar pair
             apart = np.abs(tally[j] - tally[i]).sum(axis=1)
-            j = j[apart <= n[i] + n[j] - 2 * need]
-            for k in j.tolist():
+            near = apart <= n[i] + n[j] - 2 * need
+            own, members = dict(prefixes[i]), None
+            for k, least in zip(j[near].tolist(), need[near].tolist(), strict=True):
                 if label[k] == label[i] or first[i] and not first[i].isdisjoint(first[k]):
                     continue  # linked by now, or left to an earlier group
-                if members[i] is None:
-                    members[i] = set(sets[i].tolist())
-                both = len(members[i].intersection(sets[k].tolist()))
+                # Positional filter: what the sets can share from their first common n-gram on.
+                place = next(((own[g], p) for g, p in prefixes[k] if g in own), None)
+                if place is None or 1 + min(n[i] - place[0], n[k] - place[1]) < least:
+                    continue
+                if members is None:
+                    members = set(sets[i].tolist())
+                both = len(members.intersection(sets[k].tolist()))
                 if 100 * both >= percent * (n[i] + n[k] - both):
-                    a_out.append(ids[i])
-                    b_out.append(ids[k])
-                    label[label == label[k]] = label[i]
-        return pd.DataFrame({"a": a_out, "b": b_out}, dtype="int64")
+                    joined = sorted((label[i], label[k]))
+                    label[label == joined[1]] = joined[0]
+        moved = label != before
+        return pd.DataFrame({"a": label[moved], "b": before[moved]}, dtype="int64").drop_duplicates()
     return run
 
 
-def _compare(groups: DataFrame, sets: DataFrame, labels: DataFrame | None,
+def _compare(groups: DataFrame, sets: DataFrame, prefixes: DataFrame, labels: DataFrame | None,
              percent: int) -> DataFrame:
-    """Links between sets of the same group, as (a, b).
+    """Links between labels of sets in the same group, as (a, b).
 
-    Without labels: the first block of each group against all its blocks. With
-    the components found so far: the remaining pairs of blocks, unless both lie
-    within one component.
+    Without labels, each set is its own, and the first block of each group meets
+    all its blocks. With the components found so far: the remaining pairs of
+    blocks, unless both lie within one component.
     """
     if labels is None:
         groups = groups.withColumn("label", F.col("doc_id"))
     else:
         groups = groups.join(labels, "doc_id", "left").withColumn(
             "label", F.coalesce("component", "doc_id")).drop("component")
-    # Places in a group, from counts by slice, so that no task sorts a whole large group.
+    # Places in a group, from totals by slice, so that no task sorts a whole large group.
     cut = F.pmod(F.xxhash64("label"), F.lit(64))
     groups = groups.withColumn("slice", cut)
     upto = W.partitionBy("hub").orderBy("slice").rowsBetween(W.unboundedPreceding, -1)
-    slices_ = groups.groupBy("hub", "slice").agg(F.count("*").alias("held")).select(
+    slices_ = groups.groupBy("hub", "slice").agg(F.sum("room").alias("held")).select(
         "hub", "slice", F.coalesce(F.sum("held").over(upto), F.lit(0)).alias("before"),
         F.sum("held").over(W.partitionBy("hub")).alias("total"))
-    place = F.col("before") + F.row_number().over(
-        W.partitionBy("hub", "slice").orderBy("label", "doc_id")) - 1
+    inside = W.partitionBy("hub", "slice").orderBy("label", "doc_id").rowsBetween(W.unboundedPreceding, -1)
+    place = F.col("before") + F.coalesce(F.sum("room").over(inside), F.lit(0))
     placed = groups.join(slices_, ["hub", "slice"]).select(
         "hub", "doc_id", "label", "total", F.floor(place / BLOCK_SETS).cast("int").alias("block"))
     last = F.floor((F.col("total") - 1) / BLOCK_SETS).cast("int")
@@ -213,8 +224,9 @@ def _compare(groups: DataFrame, sets: DataFrame, labels: DataFrame | None,
             F.array_distinct(F.array("block", "other"))).alias("block"))
         paired = placed.where(F.col("total") > BLOCK_SETS).join(ends, ["hub", "block"])
     hubs = groups.groupBy("doc_id").agg(F.collect_set("hub").alias("hubs"))
-    return (paired.join(hubs, "doc_id").join(sets, "doc_id")
-            .select("hub", "low", "high", "block", "doc_id", "label", "hubs",
+    starts = prefixes.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("place", "gram"))).alias("prefix"))
+    return (paired.join(hubs, "doc_id").join(starts, "doc_id").join(sets, "doc_id")
+            .select("hub", "low", "high", "block", "doc_id", "label", "hubs", "prefix",
                     F.size("grams").alias("n"), "grams")
             .groupBy("hub", "low", "high").applyInPandas(_links(percent), "a long, b long"))
 
@@ -239,12 +251,17 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     possible = stored(with_possible_partners(single, percent), "possible-partners")
     sets = stored(texts.join(possible, "doc_id", "left_semi").mapInArrow(
         _whole_sets(words), "doc_id long, grams array<long>"), "shingle-sets")
-    groups = stored(rare_first_groups(sets, percent), "prefix-groups")
-    links = stored(_compare(groups, sets, None, percent), "set-links")
-    if groups.groupBy("hub").count().where(F.col("count") > BLOCK_SETS).take(1):
-        near = components(links).toDF("doc_id", "component")
-        links = links.union(stored(_compare(groups, sets, near, percent), "set-links"))
-    near = components(links).toDF("class_id", "component")
+    prefixes = stored(rare_first_prefixes(sets, percent), "prefixes")
+    groups = stored(prefix_groups(prefixes), "prefix-groups")
+    near = components(_compare(groups, sets, prefixes, None, percent)).toDF("class_id", "component")
+    if groups.groupBy("hub").agg(F.sum("room").alias("room")).where(F.col("room") > BLOCK_SETS).take(1):
+        more = stored(_compare(groups, sets, prefixes, near.withColumnRenamed("class_id", "doc_id"), percent),
+                      "set-links")
+        if more.take(1):  # links between the components found before
+            outer = components(more).toDF("component", "outer")
+            alone = outer.select(F.col("component").alias("class_id"), "component").join(near, "class_id", "left_anti")
+            near = near.union(alone).join(outer, "component", "left").select(
+                "class_id", F.coalesce("outer", "component").alias("component"))
     found = classes.join(near, "class_id", "left").select(
         *key, F.coalesce("component", "class_id").alias("component_id"))
     return known.select("doc_id", *key).join(found, key, "left").select(
