@@ -310,7 +310,7 @@ def _repeats(span: int) -> Callable:
     return run
 
 
-def _cut(span: int, least: int, characters: bool) -> Callable:
+def _cut(span: int, least: int, characters: bool, texts_too: bool) -> Callable:
     def run(key: tuple, texts: pa.Table, found: pa.Table) -> pa.Table:
         """Take the marked passages out of the texts of a block."""
         block = Block(texts, span, anchored=False)
@@ -332,7 +332,7 @@ def _cut(span: int, least: int, characters: bool) -> Callable:
                 for _ in range(3):
                     edges = edges + inner[edges] * np.array([1, -1])
             edges = edges[edges[:, 1] - edges[:, 0] >= max(1, least)]
-            cuts = [0, *edges.ravel().tolist(), len(text)]
+            cuts = [0, *edges.ravel().tolist(), len(text)] if texts_too else []
             out["n_bytes"].append(len(text))
             out["starts"].append(edges[:, 0])
             out["ends"].append(edges[:, 1])
@@ -346,15 +346,15 @@ def _cut(span: int, least: int, characters: bool) -> Callable:
 
 def remove_repeats(docs: DataFrame, span: int = SPAN, least: int = SPAN, id_col: str = "doc_id",
                    text_col: str = "text", characters: bool = False,
-                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                   block_bytes: int = BLOCK_BYTES, texts_too: bool = True) -> DataFrame:
     """Each text without the bytes of passages that a document with a smaller id also has.
 
     A passage is any `span` bytes (17 to 79) of the UTF-8 text; overlapping ones
     count, and all are judged on the texts as given. Stretches of fewer than
     `least` bytes stay. With `characters`, so do characters of which only a part
     is repeated; else a cut may fall within one. Returns doc_id, n_bytes, starts
-    and ends of the removed stretches, and kept (binary). Null texts
-    count as empty. Ids must be unique; rows that share one are compared with
+    and ends of the removed stretches, and kept (binary), which is empty
+    without `texts_too`. Null texts count as empty. Ids must be unique; rows that share one are compared with
     other ids only.
     """
     prepare(docs.sparkSession)
@@ -370,7 +370,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, least: int = SPAN, id_col:
     runs = blocks().cogroup(grams.groupBy("block")).applyInArrow(_sorted_runs(span, n), RUNS)
     hits = runs.groupBy("bucket").applyInArrow(_repeats(span), "block long, hits binary")
     return blocks().cogroup(hits.groupBy("block")).applyInArrow(
-        _cut(span, least, characters),
+        _cut(span, least, characters, texts_too),
         "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
 
 

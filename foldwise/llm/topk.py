@@ -93,7 +93,7 @@ def nearest_rows(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFram
 
     Both hold vec_id (unique) and vector, an array of long; rows of a query's
     length are its candidates, but for its own id. Equal scores go to the smaller
-    id; fewer rows than k give as many. Scores must fit a long. Queries meet rows block by block, so no
+    id; fewer rows than k give as many. Scores must fit 60 bits. Queries meet rows block by block, so no
     task holds more than one block of either.
     """
     spark = vectors.sparkSession
@@ -114,7 +114,7 @@ def nearest_rows(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFram
     best = W.partitionBy("query_id").orderBy(F.desc("score"))
     cutoffs = (lists.withColumn("n", F.row_number().over(best)).where(F.col("n") == k)
                .select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff")))
-    limited = asked.join(stored(cutoffs, "cutoffs"), "vec_id", "left").fillna(LOW + 1, ["cutoff"])
+    limited = asked.join(stored(cutoffs, "cutoffs"), "vec_id", "left").fillna(LOW // 2, ["cutoff"])
     found = in_blocks(limited).cogroup(held).applyInPandas(_resolve(k), "query_id long, vec_id long, score long")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
