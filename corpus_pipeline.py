@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is
 written as Parquet and read again for the next. All but the last return the
-columns of `documents`.
+columns of `documents`, and pass on further columns, whatever their names. Null
+and empty texts stay until they are packed, as pieces that hold the end id alone.
+Texts may have any length. Ids should be unique: rows that share one share its
+fate. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -20,14 +23,14 @@ PASSAGE_BYTES = 200
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; without labels none."""
     scores = quality.scored_documents(docs, read_table(spark, data_dir, "labels"))
     rejected = scores.where(F.col("score") < quality.CUTOFF).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-equal texts."""
+    """Keep the smallest id of each group of near-equal texts; texts without words all stay."""
     groups = jaccard.similar_texts(docs)
     copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -37,20 +40,28 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Take long passages out of all documents but the first that has them.
 
     Documents of which nothing is left are dropped; n_chars follows the text.
+    Texts without such a passage stay as they are, null and empty ones too.
     """
-    cut = suffixes.remove_repeats(docs, least=PASSAGE_BYTES, characters=True)
-    changed = cut.where(F.size("starts") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("kept").cast("string").alias("_kept"))
-    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.col("_kept"))
-    count = F.when(F.col("_id").isNull(), F.col("n_chars")).otherwise(F.length("_kept"))
-    return (docs.join(changed, F.col("doc_id") == F.col("_id"), "left")
-            .where(F.col("_id").isNull() | (F.trim("_kept") != ""))
-            .withColumns({"text": text, "n_chars": count.cast(docs.schema["n_chars"].dataType)})
-            .select(*docs.columns))
+    found = suffixes.remove_repeats(docs, least=PASSAGE_BYTES, characters=True, texts_too=False)
+    # Stored, these few numbers have a known size, and texts need no shuffle while it is small.
+    cuts = stored(found.where(F.size("starts") > 0).select("doc_id", "n_bytes", "starts", "ends"), "cuts")
+    # The document travels as one column, so none of its names can clash.
+    rows = docs.select(F.struct("*").alias("row")).join(cuts, F.col("row")["doc_id"] == F.col("doc_id"), "left")
+    data = F.col("row")["text"].cast("binary")
+    pieces = F.arrays_zip(F.array_prepend("ends", F.lit(0)).alias("from"),
+                          F.array_append("starts", F.col("n_bytes")).alias("to"))
+    kept = F.array_join(F.transform(pieces, lambda p: F.substring(
+        data, p["from"].cast("int") + 1, (p["to"] - p["from"]).cast("int")).cast("string")), "")
+    whole = F.col("starts").isNull()
+    rows = rows.select("row", whole.alias("whole"), F.when(~whole, kept).alias("kept")).where(
+        "whole or trim(kept) != ''")
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
+    return rows.select(*[F.when(F.col("whole"), F.col("row")[c]).otherwise(changed.get(c, F.col("row")[c])).alias(c)
+                         for c in docs.columns])
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask credentials in the texts."""
+    """Mask credentials in the texts; all else stays."""
     return credentials.mask_secrets(docs)
 
 
