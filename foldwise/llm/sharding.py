@@ -74,7 +74,7 @@ def shard_rows(rows: DataFrame, key_col: str, shards: int, seed: int = 17,
     order = F.xxhash64(F.lit(seed + 1), F.col(key_col))
     local = placed.withColumn("_turn", F.row_number().over(
         W.partitionBy("_cell").orderBy(order, key_col)) - 1)
-    sent = (local.join(F.broadcast(deal), "_cell")
+    sent = (local.join(deal, "_cell")
             .withColumn("_hit", F.filter("_deal", lambda d: (d["_from"] <= F.col("_turn"))
                                          & (F.col("_turn") < d["_to"]))[0])
             .withColumn("_block", F.col("_hit._block")).withColumn("_base", F.col("_hit._base")))
