@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.shingles import mix, powers
-from foldwise.llm.support import key_and_text, prepare
+from foldwise.llm.support import prepare
 from foldwise.sources.tables import read_table
 
 SPAN = 50  # bytes; any longer repeat is made of repeats of this length
@@ -69,7 +69,7 @@ class Block:
     """The texts of one block, end to end, and their anchors."""
 
     def __init__(self, table: pa.Table, span: int, anchored: bool = True):
-        order = np.argsort(table.column("doc_id").to_numpy(), kind="stable")
+        self.order = order = np.argsort(table.column("doc_id").to_numpy(), kind="stable")
         self.ids = table.column("doc_id").to_numpy()[order]
         texts = table.column("text").to_pylist()
         self.texts = [texts[i] for i in order]
@@ -310,7 +310,7 @@ def _repeats(span: int) -> Callable:
     return run
 
 
-def _cut(span: int, least: int, characters: bool, texts_too: bool) -> Callable:
+def _cut(span: int, least: int, characters: bool) -> Callable:
     def run(key: tuple, texts: pa.Table, found: pa.Table) -> pa.Table:
         """Take the marked passages out of the texts of a block."""
         block = Block(texts, span, anchored=False)
@@ -332,7 +332,7 @@ def _cut(span: int, least: int, characters: bool, texts_too: bool) -> Callable:
                 for _ in range(3):
                     edges = edges + inner[edges] * np.array([1, -1])
             edges = edges[edges[:, 1] - edges[:, 0] >= max(1, least)]
-            cuts = [0, *edges.ravel().tolist(), len(text)] if texts_too else []
+            cuts = [0, *edges.ravel().tolist(), len(text)]
             out["n_bytes"].append(len(text))
             out["starts"].append(edges[:, 0])
             out["ends"].append(edges[:, 1])
@@ -340,38 +340,43 @@ def _cut(span: int, least: int, characters: bool, texts_too: bool) -> Callable:
         lists = pa.list_(pa.int64())
         return pa.table({"doc_id": pa.array(block.ids), "n_bytes": pa.array(out["n_bytes"], pa.int64()),
                          "starts": pa.array(out["starts"], lists), "ends": pa.array(out["ends"], lists),
-                         "kept": pa.array(out["kept"], pa.binary())})
+                         "kept": pa.array(out["kept"], pa.binary()),
+                         "rest": texts.column("rest").combine_chunks().take(pa.array(block.order))})
     return run
 
 
 def remove_repeats(docs: DataFrame, span: int = SPAN, least: int = SPAN, id_col: str = "doc_id",
                    text_col: str = "text", characters: bool = False,
-                   block_bytes: int = BLOCK_BYTES, texts_too: bool = True) -> DataFrame:
+                   block_bytes: int = BLOCK_BYTES, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each text without the bytes of passages that a document with a smaller id also has.
 
     A passage is any `span` bytes (17 to 79) of the UTF-8 text; overlapping ones
     count, and all are judged on the texts as given. Stretches of fewer than
     `least` bytes stay. With `characters`, so do characters of which only a part
     is repeated; else a cut may fall within one. Returns doc_id, n_bytes, starts
-    and ends of the removed stretches, and kept (binary), which is empty
-    without `texts_too`. Null texts count as empty. Ids must be unique; rows that share one are compared with
+    and ends of the removed stretches, kept (binary), and rest: the columns
+    `carry` as c0, c1 and so on, which saves a join. Null texts count as empty. Ids must be unique; rows that share one are compared with
     other ids only.
     """
     prepare(docs.sparkSession)
-    rows = key_and_text(docs, id_col, text_col, missing="")
+    kinds = ["c:int", *(f"c{i}:{docs.schema[c].dataType.simpleString()}" for i, c in enumerate(carry))]
+    kind = f"struct<{','.join(kinds)}>"
+    rest = F.struct(F.lit(0), *[F.col(f"`{c}`") for c in carry]).cast(kind)  # so all of it may be null
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.coalesce(
+        F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"), rest.alias("rest"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, math.ceil(size / block_bytes))
     # One shuffle of the texts serves all three passes over the blocks.
     texts = rows.select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).alias("block"), "doc_id",
-                        F.col("text").cast("binary").alias("text")).repartition(n, "block")
+                        F.col("text").cast("binary").alias("text"), "rest").repartition(n, "block")
     blocks = lambda: texts.select(*(F.col(c).alias(c) for c in texts.columns)).groupBy("block")
     grams = (blocks().applyInArrow(_block_grams(span, n), "bucket long, block long, grams binary")
              .groupBy("bucket").applyInArrow(_repeated_grams, "block long, grams binary"))
     runs = blocks().cogroup(grams.groupBy("block")).applyInArrow(_sorted_runs(span, n), RUNS)
     hits = runs.groupBy("bucket").applyInArrow(_repeats(span), "block long, hits binary")
     return blocks().cogroup(hits.groupBy("block")).applyInArrow(
-        _cut(span, least, characters, texts_too),
-        "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
+        _cut(span, least, characters), "doc_id long, n_bytes long, starts array<long>, ends array<long>, "
+                                       f"kept binary, rest {kind}")
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def test_stages_keep_what_they_should(spark, tmp_out):
     assert set(seen["n-gram Jaccard join"]) == set(texts) - {50, 51}
     cut = seen["suffix-array dedup"]
     assert passage in cut[52].text and passage not in cut[53].text and cut[53].n_chars == len(cut[53].text)
-    assert all(cut[i].text == texts[i] for i in (*range(40), 52, 54, 55, 56))
+    assert all(cut[i].text == (texts[i] or "") for i in (*range(40), 52, 54, 55, 56))
     hidden = seen["secret scans"]
     assert "hunter2" not in hidden[54].text and all(hidden[i].text == cut[i].text for i in cut if i != 54)
     packed = corpus_pipeline.run(spark, tmp_out).collect()
