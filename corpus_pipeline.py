@@ -40,24 +40,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Take long passages out of all documents but the first that has them.
 
     Documents of which nothing is left are dropped; n_chars follows the text.
-    Texts without such a passage stay as they are, null and empty ones too.
+    Texts without such a passage stay as they are; a null one becomes empty.
     """
-    found = suffixes.remove_repeats(docs, least=PASSAGE_BYTES, characters=True, texts_too=False)
-    # Stored, these few numbers have a known size, and texts need no shuffle while it is small.
-    cuts = stored(found.where(F.size("starts") > 0).select("doc_id", "n_bytes", "starts", "ends"), "cuts")
-    # The document travels as one column, so none of its names can clash.
-    rows = docs.select(F.struct("*").alias("row")).join(cuts, F.col("row")["doc_id"] == F.col("doc_id"), "left")
-    data = F.col("row")["text"].cast("binary")
-    pieces = F.arrays_zip(F.array_prepend("ends", F.lit(0)).alias("from"),
-                          F.array_append("starts", F.col("n_bytes")).alias("to"))
-    kept = F.array_join(F.transform(pieces, lambda p: F.substring(
-        data, p["from"].cast("int") + 1, (p["to"] - p["from"]).cast("int")).cast("string")), "")
-    whole = F.col("starts").isNull()
-    rows = rows.select("row", whole.alias("whole"), F.when(~whole, kept).alias("kept")).where(
-        "whole or trim(kept) != ''")
-    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
-    return rows.select(*[F.when(F.col("whole"), F.col("row")[c]).otherwise(changed.get(c, F.col("row")[c])).alias(c)
-                         for c in docs.columns])
+    others = [c for c in docs.columns if c != "text"]
+    # The other columns travel with the texts, so these are shuffled only once.
+    found = suffixes.remove_repeats(docs, least=PASSAGE_BYTES, characters=True, carry=tuple(others))
+    rows = found.select("rest", (F.size("starts") > 0).alias("cut"), F.col("kept").cast("string").alias("kept"))
+    rows = rows.where("not cut or trim(kept) != ''")
+    was = {c: F.col("rest")[f"c{i}"] for i, c in enumerate(others)}
+    count = F.when(F.col("cut"), F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(was["n_chars"])
+    return rows.select(*[{"text": F.col("kept"), "n_chars": count}.get(c, was.get(c)).alias(c) for c in docs.columns])
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
