@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.functions.onnx_graph import perceptron_model
 from foldwise.operators import evaluation, images, inference, lifecycle, selection, training, tracking
+from foldwise.plans import outputs
 from foldwise.plans import registry as registry_jobs
 from foldwise.plans.datasets import DEFAULT_SET_ROOT, scan_image_folder
 from foldwise.plans.training import ARCHITECTURES, class_count, fold_features, grid_fits
@@ -86,14 +87,19 @@ def _accepted_requests(requests: DataFrame) -> DataFrame:
 
 
 def serve_batch(spark: SparkSession, requests: DataFrame, versions: DataFrame, alias_events: DataFrame,
-                store: str, model_name: str | None = None) -> DataFrame:
-    """Top-k labelled predictions for a table of uploads from the resolved model."""
+                store: str, model_name: str | None = None, rejects: str | None = None) -> DataFrame:
+    """Top-k labelled predictions for a table of uploads from the resolved model.
+
+    With `rejects`, accepted uploads whose bytes don't decode are written there.
+    """
     row = resolve_once(spark, versions, alias_events, model_name)
     onnx, size, stored_classes = load_model(spark, store, row["run_id"])
     classes = list(row["classes"]) if row["classes"] is not None else stored_classes
     accepted = _accepted_requests(requests.dropDuplicates(["request_id", "received_at"]))
     tensors = images.preprocess_uploads(accepted.select("request_id", "received_at", "topk", "content"), size,
                                         ("request_id", "received_at", "topk"))
+    if rejects is not None:
+        outputs.write_parquet(tensors.filter(F.col("tensor").isNull()).select("request_id", "received_at"), rejects)
     return inference.serve_predictions(tensors.filter(F.col("tensor").isNotNull()), onnx, (3, size, size),
                                        classes, row["served_alias"], row["version"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import onnx_graph
 from foldwise.operators import inference, training
-from foldwise.plans import serving
+from foldwise.plans import outputs, serving
 
 
 def _fitted(spark, size=2):
@@ -65,7 +65,11 @@ def test_serve_batch_uses_resolved_version(spark, sf001, tmp_out):
     serving.store_model(spark, tmp_out, row["run_id"], serving.export_onnx(model, 64, 8), 64,
                         ["a", "b", "c", "d"])
     requests = spark.read.parquet(f"{sf001}/requests.parquet")
-    out = serving.serve_batch(spark, requests, versions, events, tmp_out).collect()
+    out = serving.serve_batch(spark, requests, versions, events, tmp_out, rejects=f"{tmp_out}-rejects").collect()
+    accepted = requests.where(F.col("content_type").isin("image/png", "image/jpeg")).select("request_id", "received_at")
+    rejected = outputs.latest_parquet(spark, f"{tmp_out}-rejects").collect()
+    answered = [(r.request_id, r.received_at) for r in out]
+    assert sorted(answered + [tuple(r) for r in rejected]) == sorted(map(tuple, accepted.distinct().collect()))
     assert out and all(r.model_version == row["version"] and r.served_alias == row["served_alias"] for r in out)
     topk = {r.request_id: r.topk for r in requests.collect()}
     for r in out:
