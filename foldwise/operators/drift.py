@@ -11,7 +11,7 @@ from foldwise.operators import ranking
 from foldwise.session import ship_package
 from foldwise.sources.image_folder import readable_images
 
-BRIGHTNESS_RANGES = 1024
+VALUE_RANGES = 1024
 
 
 @F.pandas_udf(T.StructType([T.StructField(n, T.ArrayType(T.DoubleType())) for n in ("mean", "square")]))
@@ -50,7 +50,7 @@ def largest_gap(values: DataFrame, reference: DataFrame, by: str, value: str) ->
     ranges, and no task sorts a whole group. Values lie between 0 and 1; without
     reference values drift is null.
     """
-    spread = F.floor(F.col(value) * BRIGHTNESS_RANGES)
+    spread = F.floor(F.col(value) * VALUE_RANGES)
     total = reference.count()
     counts = values.groupBy(by, value).agg(F.count("*").alias("n"))
     known = reference.groupBy(value).agg(F.count("*").alias("held"))
@@ -64,3 +64,15 @@ def largest_gap(values: DataFrame, reference: DataFrame, by: str, value: str) ->
     below = F.abs((F.col("n") - F.col("own_n")) / F.col("n_total") - (F.col("held") - F.col("own")) / F.lit(total))
     gap = F.greatest(at, below) if total else F.lit(None).cast("double")
     return shares.join(behind, value).groupBy(by).agg(F.max(gap).alias("drift"))
+
+
+def low_limit(values: DataFrame, value: str, share: float) -> DataFrame:
+    """One row: the largest value with at most `share` of all rows strictly below it (limit), and rows.
+
+    Values lie between 0 and 1. No task sorts them all.
+    """
+    counts = values.groupBy(value).agg(F.count("*").alias("own"))
+    upto = ranking.running_totals(counts, [], [F.col(value)], {"n": F.col("own")},
+                                  F.floor(F.col(value) * VALUE_RANGES), group_totals=True)
+    few = F.col("n") - F.col("own") <= F.lit(share) * F.col("n_total")
+    return upto.agg(F.max(F.when(few, F.col(value))).alias("limit"), F.sum("own").alias("rows"))

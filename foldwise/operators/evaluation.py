@@ -232,6 +232,66 @@ def roc_auc_by_experiment(test_logits: DataFrame, runs: DataFrame) -> DataFrame:
     return macro.groupBy("experiment_name").agg(F.array_sort(F.collect_list(finalist)).alias("finalists"))
 
 
+def winner_lead_by_class(test_logits: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per class, how far each experiment's winner leads every other scored run, and how sure that is.
+
+    Both AUCs are taken over the images that both runs scored. z is their
+    difference over its standard error, which follows from how much the placements
+    of single images vary (DeLong's test for paired curves). A positive's placement
+    is the share of negatives that score lower, a negative's the share of positives
+    that score higher. z is null where the error is zero. Classes need two
+    positives and two negatives.
+    """
+    winners = best_model_by_auc(macro_auc(class_auc(test_logits)), runs).select(
+        "experiment_name", F.col("run_id").alias("winner_run_id"))
+    pairs = runs.select("run_id", "experiment_name").join(winners, "experiment_name").where(
+        F.col("run_id") != F.col("winner_run_id"))
+    scored = probabilities(test_logits)
+    best = scored.select(F.col("run_id").alias("winner_run_id"), "image_path", F.col("label").alias("winner_label"),
+                         F.col("probs").alias("winner_probs"))
+    both = scored.join(pairs, "run_id").join(best, ["winner_run_id", "image_path"])
+    score = lambda probs: F.round(F.get(probs, F.col("class_id")), ROC_DECIMALS)
+    keys = ["run_id", "class_id"]
+    rows = both.select(
+        "experiment_name", "winner_run_id", "run_id", "label", "winner_label", "probs", "winner_probs",
+        F.explode(F.sequence(F.lit(0), F.least(F.size("probs"), F.size("winner_probs")))).alias("class_id")).select(
+        "experiment_name", "winner_run_id", *keys, (F.col("label") == F.col("class_id")).alias("is_positive"),
+        (F.col("winner_label") == F.col("class_id")).alias("winner_positive"),
+        score("winner_probs").alias("winner"), score("probs").alias("other"))
+    rows = rows.where("is_positive = winner_positive and winner is not null and other is not null")
+    # One row per distinct score, so tied images cost nothing where the scores are ordered.
+    sides = rows.select(*keys, "is_positive", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("side"), F.col(s).alias("score")) for s in ("winner", "other")])).alias("s"))
+    groups = sides.groupBy(*keys, "s.side", "s.score").agg(
+        F.count_if("is_positive").alias("pos"), F.count_if(~F.col("is_positive")).alias("neg"))
+    upto = ranking.running_totals(groups, [*keys, "side"], [F.col("score")],
+                                  {"tp": F.col("pos"), "fp": F.col("neg")}, ranking.score_bucket(F.col("score")),
+                                  group_totals=True).where("tp_total > 1 and fp_total > 1")
+    places = upto.select(*keys, "side", "score", F.col("tp_total").alias("positives"),
+                         F.col("fp_total").alias("negatives"),
+                         ((F.col("fp") - F.col("neg") / 2) / F.col("fp_total")).alias("of_positive"),
+                         ((F.col("tp_total") - F.col("tp") + F.col("pos") / 2) / F.col("tp_total")).alias("of_negative"))
+
+    def placed(side: str) -> DataFrame:
+        own = places.where(F.col("side") == side)
+        kept = ["positives", "negatives"] if side == "winner" else []
+        return own.select(*keys, F.col("score").alias(side), *kept,
+                          F.struct("of_positive", "of_negative").alias(f"{side}_place"))
+
+    at = rows.join(placed("winner"), [*keys, "winner"]).join(placed("other"), [*keys, "other"])
+    place = lambda side: F.when(F.col("is_positive"), F.col(f"{side}_place.of_positive")).otherwise(
+        F.col(f"{side}_place.of_negative"))
+    lead = place("winner") - place("other")
+    positive = lambda c: F.when(F.col("is_positive"), c)
+    out = at.groupBy("experiment_name", "winner_run_id", *keys, "positives", "negatives").agg(
+        F.avg(positive(place("winner"))).alias("winner_auc"), F.avg(positive(place("other"))).alias("auc"),
+        F.var_samp(positive(lead)).alias("_of_positives"),
+        F.var_samp(F.when(~F.col("is_positive"), lead)).alias("_of_negatives"))
+    error = F.sqrt(F.col("_of_positives") / F.col("positives") + F.col("_of_negatives") / F.col("negatives"))
+    z = F.when(error >= 1e-9, F.round((F.col("winner_auc") - F.col("auc")) / error, 6))
+    return out.withColumn("z", z).drop("_of_positives", "_of_negatives")
+
+
 OUTCOMES = ("images", "both_right", "only_version_right", "only_serving_right", "both_wrong", "same_class")
 
 
@@ -466,6 +526,32 @@ SELECT experiment_name, model_name, run_id, macro_auc FROM (
 ) WHERE rn = 1
 """
 
+# Compares every positive with every negative.
+WINNER_LEAD_BY_CLASS_SQL = f"""
+WITH o AS (SELECT run_id, image_path, class_id, is_positive, round(score, 12) AS score FROM ({ONE_VS_REST_SQL})),
+p AS (
+  SELECT w.experiment_name, w.run_id AS winner_run_id, b.run_id, class_id, image_path, is_positive,
+    a.score AS winner, b.score AS other
+  FROM ({BEST_MODEL_BY_AUC_SQL}) w JOIN runs r ON r.experiment_name = w.experiment_name AND r.run_id <> w.run_id
+  JOIN o a ON a.run_id = w.run_id JOIN o b USING (image_path, class_id, is_positive)
+  WHERE b.run_id = r.run_id),
+c AS (
+  SELECT x.experiment_name, x.winner_run_id, x.run_id, x.class_id, x.image_path AS pos, y.image_path AS neg,
+    (sign(x.winner - y.winner) + 1) / 2 AS winner, (sign(x.other - y.other) + 1) / 2 AS other
+  FROM p x JOIN p y ON x.run_id = y.run_id AND x.class_id = y.class_id AND x.is_positive AND NOT y.is_positive),
+i AS (SELECT run_id, class_id, avg(winner) - avg(other) AS d, true AS is_positive FROM c GROUP BY run_id, class_id, pos
+      UNION ALL SELECT run_id, class_id, avg(winner) - avg(other), false FROM c GROUP BY run_id, class_id, neg),
+s AS (SELECT run_id, class_id, sqrt(
+        var_samp(d) FILTER (is_positive) / count(*) FILTER (is_positive)
+        + var_samp(d) FILTER (NOT is_positive) / count(*) FILTER (NOT is_positive)) AS s
+      FROM i GROUP BY run_id, class_id)
+SELECT experiment_name, winner_run_id, run_id, class_id, count(DISTINCT pos) AS positives,
+  count(DISTINCT neg) AS negatives, avg(winner) AS winner_auc, avg(other) AS auc,
+  CASE WHEN any_value(s) >= 1e-9 THEN round((avg(winner) - avg(other)) / any_value(s), 6) END AS z
+FROM c JOIN s USING (run_id, class_id) GROUP BY experiment_name, winner_run_id, run_id, class_id
+HAVING positives > 1 AND negatives > 1
+"""
+
 EVALUATE_FINALISTS_SQL = f"""
 SELECT experiment_name, model_name, run_id, macro_auc, n_classes, n_models FROM (
   SELECT r.experiment_name, m.*, count(*) OVER (PARTITION BY r.experiment_name) AS n_models,

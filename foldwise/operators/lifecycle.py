@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from foldwise.operators import tracking
+
 LIFECYCLE_ALIASES = ("champion", "challenger", "prev_champion")
 
 
@@ -114,6 +116,32 @@ def promote_challengers(alias_events: DataFrame, keep_prev: bool = True,
         "model_name", "alias", "version", "seq", "ts")
 
 
+def roll_back_champions(model_versions: DataFrame, alias_events: DataFrame,
+                        macro: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(state of each champion, new events): a previous champion with a higher macro AUC is champion again.
+
+    `macro` has run_id and macro_auc. AUCs are compared to 9 decimals. A version
+    that is unknown, has no run or was never scored has none, and then all stays.
+    A roll-back also deletes the prev_champion alias, so it can't be undone by the next job.
+    """
+    aucs = (model_versions.select("model_name", "version", "run_id").distinct().join(
+                macro.select("run_id", "macro_auc"), "run_id")
+            .groupBy("model_name", "version").agg(F.round(F.max("macro_auc"), 9).alias("auc")))
+    side = lambda alias, auc: aucs.select("model_name", F.col("version").alias(alias), F.col("auc").alias(auc))
+    table = alias_table(alias_events).where(F.col("champion").isNotNull())
+    result = (table.join(side("champion", "champion_auc"), ["model_name", "champion"], "left")
+              .join(side("prev_champion", "prev_auc"), ["model_name", "prev_champion"], "left")
+              .select("model_name", "champion", "prev_champion", "champion_auc", "prev_auc",
+                      F.coalesce(F.col("prev_auc") > F.col("champion_auc"), F.lit(False)).alias("rolled_back")))
+    change = lambda step, alias, version: F.struct(F.lit(step).alias("step"), F.lit(alias).alias("alias"),
+                                                   version.cast("int").alias("version"))
+    changes = F.array(change(1, "champion", F.col("prev_champion")), change(2, "prev_champion", F.lit(None)))
+    events = result.where("rolled_back").select("model_name", F.inline(changes))
+    numbered = number_events(events, alias_events, [F.col("model_name"), F.col("step")])
+    return result, numbered.withColumn("ts", F.current_timestamp()).select(
+        "model_name", "alias", "version", "seq", "ts")
+
+
 def resolve_serving_version(model_versions: DataFrame, alias_events: DataFrame,
                             preferred: str = "champion", fallback: str = "challenger") -> DataFrame:
     """Per registered model: the preferred alias's version, else the fallback's,
@@ -284,11 +312,9 @@ def model_lineage(model_versions: DataFrame, runs: DataFrame, val_acc: DataFrame
     keeps its row, with nulls for what a run would tell.
     """
     versions = model_versions.select("model_name", "version", "run_id").distinct()
-    about = (runs.where(F.col("run_name") == "experiment_metadata").groupBy("experiment_name")
-             .agg(F.min_by(F.struct(F.col("tags")["random_seed"].alias("random_seed")),
-                           F.struct(-F.unix_micros("start_time"), "run_id")).alias("about")))
     trained = runs.select("run_id", "experiment_name", F.col("tags")["architecture"].alias("architecture"),
-                          F.col("tags")["config"].alias("config")).join(about, "experiment_name", "left")
+                          F.col("tags")["config"].alias("config")).join(
+                              tracking.experiment_seeds(runs), "experiment_name", "left")
     aliases = current_aliases(alias_events).groupBy("model_name", "version").agg(
         F.array_sort(F.collect_list("alias")).alias("aliases"))
     found = versions.join(trained, "run_id", "left").join(val_acc, "run_id", "left").join(macro, "run_id", "left")
@@ -296,7 +322,7 @@ def model_lineage(model_versions: DataFrame, runs: DataFrame, val_acc: DataFrame
     known = lambda c: F.when(F.col("experiment_name").isNotNull(), F.col(c)).alias(c)
     return found.join(aliases, ["model_name", "version"], "left").select(
         "model_name", "version", "run_id", "experiment_name", "architecture", "config",
-        F.col("about.random_seed").alias("random_seed"), known("val_acc"), known("macro_auc"),
+        "random_seed", known("val_acc"), known("macro_auc"),
         F.coalesce("aliases", F.array().cast("array<string>")).alias("aliases"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from foldwise.operators import tracking
 
-_DATASET_SUFFIX = r"_\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2}$"
+DATASET_SUFFIX = r"_\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2}$"
 
 
 def drop_overfit_runs(finished: DataFrame, threshold: float = 0.25) -> DataFrame:
@@ -129,7 +129,7 @@ def select_finalists(runs: DataFrame, metric_log: DataFrame, threshold: float =
 def config_leaderboard(averaged: DataFrame) -> DataFrame:
     """Architecture/config pairs ranked within each data set (the experiment
     name without its timestamp) by mean fold-averaged val_acc."""
-    dataset = F.regexp_replace("experiment_name", _DATASET_SUFFIX, "")
+    dataset = F.regexp_replace("experiment_name", DATASET_SUFFIX, "")
     agg = (averaged.withColumn("dataset", dataset)
            .groupBy("dataset", "architecture", "config")
            .agg(F.count(F.lit(1)).alias("experiments"), F.sum("folds").alias("folds"),
@@ -207,7 +207,7 @@ JOIN ({BEST_RUN_PER_CONFIG_SQL}) r USING (experiment_name, architecture, config)
 
 CONFIG_LEADERBOARD_SQL = f"""
 WITH a AS (
-  SELECT regexp_replace(experiment_name, '{_DATASET_SUFFIX}', '') AS dataset, *
+  SELECT regexp_replace(experiment_name, '{DATASET_SUFFIX}', '') AS dataset, *
   FROM ({AVERAGE_FOLDS_SQL})
 ), g AS (
   SELECT dataset, architecture, config, count(*) AS experiments, sum(folds) AS folds,

@@ -111,6 +111,44 @@ def stratified_kfold(samples: DataFrame, k: int = 5, seed: int = 42) -> DataFram
     return ranked.select("path", "class_name", fold_of(F.col("position"), F.col("n"), k).alias("fold"))
 
 
+def next_fold(position: Column, sizes: Column) -> Column:
+    """The fold that the position-th new row joins, if each one joins the smallest fold by then.
+
+    `sizes` has the rows that each fold holds already; the lowest fold wins ties.
+    Folds fill up like connected vessels: before a fold of size s gets its first
+    new row, all smaller ones have been filled up to s.
+    """
+    below = lambda level: F.aggregate(sizes, F.lit(0).cast("long"), lambda a, v: a + F.greatest(
+        level - v, F.lit(0).cast("long")))
+    filling = F.filter(sizes, lambda v: below(v) <= position)
+    held = F.aggregate(filling, F.lit(0).cast("long"), lambda a, v: a + v)
+    level = F.floor((position + held) / F.size(filling))
+    turn = (position + held) % F.size(filling)
+    open_folds = F.filter(F.transform(sizes, lambda v, i: F.when(v <= level, i)), lambda i: i.isNotNull())
+    return F.get(open_folds, turn.cast("int"))
+
+
+def grow_kfold(new: DataFrame, stored: DataFrame, test: float = 0.15, k: int = 5, seed: int = 42) -> DataFrame:
+    """path, class_name and fold of new samples that join a stored k-fold set; fold is null for the test set.
+
+    `stored` has class_name, split and fold of the set's test and val files, which
+    stay where they are. Per class as many new samples go to the test set as bring
+    it to its share; the others go to the fold with the fewest val samples.
+    """
+    count = lambda cond: F.count_if(cond).cast("long")
+    held = stored.groupBy("class_name").agg(
+        count(F.col("split") == "test").alias("tests"),
+        F.array(*[count((F.col("split") == "val") & (F.col("fold") == i)) for i in range(k)]).alias("sizes"))
+    rows = ranked_in_class(new, seed, "grow").join(held, "class_name", "left").withColumns({
+        "tests": F.coalesce("tests", F.lit(0).cast("long")),
+        "sizes": F.coalesce("sizes", F.array_repeat(F.lit(0).cast("long"), k))})
+    whole = F.col("n") + F.col("tests") + F.aggregate("sizes", F.lit(0).cast("long"), lambda a, v: a + v)
+    to_test = F.least(F.greatest(floor_share(test, whole) - F.col("tests"), F.lit(0)), F.col("n"))
+    rest = rows.withColumn("turn", F.col("position") - to_test)
+    return rest.select("path", "class_name",
+                       F.when(F.col("turn") >= 0, next_fold(F.col("turn"), F.col("sizes"))).alias("fold"))
+
+
 def sample_rows(samples: DataFrame, n: int = 3, seed: int = 42) -> DataFrame:
     """n random samples over the whole input (a top-n by seeded hash: each
     partition keeps its best n, then one small merge)."""

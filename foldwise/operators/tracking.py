@@ -40,6 +40,14 @@ def run_tags(runs: DataFrame) -> DataFrame:
         F.col("tags").getItem("fold").alias("fold"))
 
 
+def experiment_seeds(runs: DataFrame) -> DataFrame:
+    """experiment_name and random_seed, as the experiment's latest metadata run tells it."""
+    seed = F.struct(F.col("tags")["random_seed"].alias("random_seed"))
+    return (runs.where(F.col("run_name") == "experiment_metadata").groupBy("experiment_name")
+            .agg(F.min_by(seed, F.struct(-F.unix_micros("start_time"), "run_id")).alias("about"))
+            .select("experiment_name", "about.random_seed"))
+
+
 def last_metric_values(metric_log: DataFrame, keys=RUN_METRICS) -> DataFrame:
     """One row per run_id with the last logged value of each key."""
     return (metric_log.filter(F.col("key").isin(*keys))

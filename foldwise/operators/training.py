@@ -57,12 +57,13 @@ def pooled_features(size: int = INPUT_SIZE, pool: int = POOL):
     return run.asNondeterministic()
 
 
-def image_features(files: DataFrame, size: int = INPUT_SIZE, pool: int = POOL) -> DataFrame:
-    """(path, label, features) for decodable files: the size x size image
+def image_features(files: DataFrame, size: int = INPUT_SIZE, pool: int = POOL,
+                   keep: tuple[str, ...] = ("path", "label")) -> DataFrame:
+    """`keep` and features for decodable files: the size x size image
     pooled to (size / pool)^2 x 3 values in [0, 1]."""
     ship_package(files.sparkSession)
-    feats = readable_images(files).select("path", "label", pooled_features(size, pool)("readable").alias("f"))
-    return feats.filter(F.col("f").isNotNull()).select("path", "label", array_to_vector("f").alias("features"))
+    feats = readable_images(files).select(*keep, pooled_features(size, pool)("readable").alias("f"))
+    return feats.filter(F.col("f").isNotNull()).select(*keep, array_to_vector("f").alias("features"))
 
 
 def expand_grid(spark, architectures: dict[str, int], hidden_units, learning_rates,
@@ -126,6 +127,12 @@ def score(model: MultilayerPerceptronClassificationModel, features: DataFrame) -
     return out.select("path", "label", "probs", arrays.argmax("probs").alias("predicted"))
 
 
+def confidence(model: MultilayerPerceptronClassificationModel, features: DataFrame, *keep: str) -> DataFrame:
+    """`keep` and the highest class probability of each row."""
+    return model.transform(features).select(
+        *keep, F.array_max(vector_to_array("probability")).alias("confidence"))
+
+
 @dataclass
 class EpochLog:
     """Per-epoch train/val loss and accuracy of one fit."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from foldwise.functions.text import has_image_extension, nfc
+from foldwise.functions.text import extension, file_name, has_image_extension, nfc, sha256_hex
 from foldwise.operators import inventory, splits
 from foldwise.plans import outputs
 from foldwise.sources import class_lists as lists
 from foldwise.sources.layout import _quote, raw_samples
-from foldwise.sources.tables import read_table
+from foldwise.session import scratch_path
+from foldwise.sources.tables import continued_table, read_table
 
 DEFAULT_RAW_ROOT = "/data/raw/platepics/images"
 DEFAULT_SET_ROOT = "/data/sets/platepics_4%_k5"
@@ -272,3 +273,46 @@ f AS (SELECT path, content,
 SELECT path, class_name, CAST(list_position((SELECT l FROM c), class_name) - 1 AS INTEGER) AS label, content
 FROM f
 """
+
+
+def grow_kfold_dataset(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT, test: float = 0.15,
+                       k: int = 5, seed: int = 42, raw_root: str = DEFAULT_RAW_ROOT,
+                       out_dir: str | None = None) -> DataFrame:
+    """Add the whole photo collection to a stored k-fold set; no stored image moves.
+
+    Only contents that the set lacks are added, each once. Their files are appended
+    to an image_files table under `out_dir` (by default a fresh folder under the
+    checkpoint root): test/<class>/, or val of one fold and train of the others. A
+    later job reads them there and adds nothing twice. Returns path, class_name and
+    fold (null for the test set) of each added image.
+    """
+    out = (out_dir or scratch_path(spark, "grown-set")).rstrip("/")
+    root = root.rstrip("/")
+    place = f"^{_quote(root)}/(?:fold([0-9]+)/)?(test|train|val)/([^/]+)/([^/]+)$"
+    files = continued_table(spark, data_dir, "image_files", out)
+    part = lambda i: F.regexp_extract("path", place, i)
+    stored = files.where(F.col("path").startswith(root + "/") & F.col("path").rlike(place)
+                         & has_image_extension("path")).select(
+        part(1).try_cast("int").alias("fold"), part(2).alias("split"), nfc(part(3)).alias("class_name"),
+        part(4).alias("name"), sha256_hex("content").alias("digest"))
+    samples = raw_samples(_files(spark, data_dir), raw_root, ".jpg", ("path", "content")).select(
+        "path", "class_name", sha256_hex("content").alias("digest"))
+    fresh = samples.groupBy("digest").agg(F.min(F.struct("path", "class_name")).alias("first")).join(
+        stored.select("digest"), "digest", "left_anti").select("digest", "first.*")
+    grown = splits.grow_kfold(fresh.select("path", "class_name"), stored.where("split != 'train'"), test, k, seed)
+    # A name that is taken, here or in the set, gets the content's digest added.
+    named = fresh.select("path", "digest", "class_name", file_name("path").alias("name"))
+    uses = named.select("class_name", "name").unionByName(
+        stored.select("class_name", "name").distinct()).groupBy("class_name", "name").agg(F.count("*").alias("uses"))
+    longer = F.concat(F.regexp_replace("name", r"\.[^.]*$", ""), F.lit("_"), "digest", F.lit("."), extension("name"))
+    names = named.join(uses, ["class_name", "name"]).select(
+        "path", F.when(F.col("uses") > 1, longer).otherwise(F.col("name")).alias("name"))
+    added = spark.read.parquet(outputs.write_parquet(grown.join(names, "path"), f"{out}/added_images"))
+    folders = F.when(F.col("fold").isNull(), F.array(F.lit("test"))).otherwise(F.transform(
+        F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.concat(
+            F.lit("fold"), i.cast("string"), F.when(i == F.col("fold"), "/val").otherwise("/train"))))
+    copies = added.join(_files(spark, data_dir), "path").withColumn("folder", F.explode(folders)).select(
+        F.concat_ws("/", F.lit(root), "folder", "class_name", "name").alias("path"),
+        F.current_timestamp().alias("modification_time"), "length", "content")
+    copies.write.mode("append").parquet(f"{out}/image_files")
+    return added.select("path", "class_name", "fold")

@@ -76,6 +76,11 @@ def roc_auc_by_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_auc_by_experiment(_logits(spark, data_dir), read_table(spark, data_dir, "runs"))
 
 
+def winner_lead_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class by class, whether each experiment's winner really beats the other finalists."""
+    return evaluation.winner_lead_by_class(_logits(spark, data_dir), read_table(spark, data_dir, "runs"))
+
+
 def test_accuracy_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-1 accuracy per model run and true class."""
     return evaluation.test_accuracy_by_class(_logits(spark, data_dir))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foldwise.functions.text import has_image_extension
-from foldwise.operators import drift
+from foldwise.operators import drift, training
 from foldwise.operators.images import ACCEPTED_MEDIA
+from foldwise.plans import training as training_jobs
 from foldwise.plans.datasets import DEFAULT_SET_ROOT
 from foldwise.sources.layout import _quote
 from foldwise.sources.tables import read_table
@@ -21,6 +22,14 @@ def _fold_files(spark: SparkSession, data_dir: str, root: str, folds: str, split
             .select(F.regexp_extract("path", place, 1).cast("int").alias("fold"), "content"))
 
 
+def _accepted_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """month and content of each accepted upload, once, with its earliest row."""
+    first = read_table(spark, data_dir, "requests").groupBy("request_id").agg(
+        F.min_by(F.struct("received_at", "content_type", "content"), "received_at").alias("r")).select("r.*")
+    return first.where(F.col("content_type").isin(*ACCEPTED_MEDIA)).select(
+        F.trunc("received_at", "month").alias("month"), "content")
+
+
 def upload_drift_report(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT) -> DataFrame:
     """Per month, how the brightness of accepted uploads differs from that of the training images.
 
@@ -29,11 +38,7 @@ def upload_drift_report(spark: SparkSession, data_dir: str, root: str = DEFAULT_
     Training images are fold 0's training and validation files; without any,
     the last two columns are null.
     """
-    requests = read_table(spark, data_dir, "requests")
-    first = requests.groupBy("request_id").agg(F.min_by(F.struct("received_at", "content_type", "content"),
-                                                        "received_at").alias("r")).select("r.*")
-    uploads = drift.brightness(first.where(F.col("content_type").isin(*ACCEPTED_MEDIA)), "received_at").select(
-        F.trunc("received_at", "month").alias("month"), "brightness").persist()
+    uploads = drift.brightness(_accepted_uploads(spark, data_dir), "month").persist()
     train = drift.brightness(_fold_files(spark, data_dir, root, "0", "train|val"), "fold").persist()
     months = uploads.groupBy("month").agg(F.count("*").alias("uploads"), F.avg("brightness").alias("mean_brightness"))
     gaps = drift.largest_gap(uploads, train, "month", "brightness")
@@ -47,6 +52,27 @@ def upload_drift_report(spark: SparkSession, data_dir: str, root: str = DEFAULT_
     return out
 
 
+def unknown_upload_report(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT,
+                          share: float = 0.05) -> DataFrame:
+    """Per month, how many accepted uploads look like none of the known classes to the model.
+
+    An upload is unknown if the model's highest class probability is below the
+    limit that at most `share` of the validation images stay under. month, uploads,
+    unknown, val_images and val_unknown (those validation images).
+    """
+    model, val = training_jobs.fit_fold(spark, data_dir, root)
+    known = training.confidence(model, val).persist()
+    limit, images = drift.low_limit(known, "confidence", share).first()
+    below = F.count_if(F.col("confidence") < F.lit(limit))
+    val_unknown = known.agg(below).first()[0]
+    known.unpersist()
+    val.unpersist()
+    uploads = training.image_features(_accepted_uploads(spark, data_dir), keep=("month",))
+    return training.confidence(model, uploads, "month").groupBy("month").agg(
+        F.count("*").alias("uploads"), below.alias("unknown")).select(
+        "*", F.lit(images).cast("long").alias("val_images"), F.lit(val_unknown).cast("long").alias("val_unknown"))
+
+
 def training_pixel_stats(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT) -> DataFrame:
     """Per fold, the colour mean and standard deviation of its training images, to normalise pixels with.
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foldwise.operators import evaluation, lifecycle, selection, tracking
 from foldwise.plans.evaluation import DEFAULT_SET_ROOT
-from foldwise.session import path_exists, scratch_path
+from foldwise.session import scratch_path
 from foldwise.sources.class_lists import text_class_list, text_class_rows
-from foldwise.sources.tables import read_table
+from foldwise.sources.tables import continued_table, read_table
 
 DEFAULT_MODEL_NAME = "best_model"
 
@@ -27,16 +27,6 @@ def append_registry(out_dir: str, versions: DataFrame | None = None,
             df.write.mode("append").parquet(f"{out}/{name}")
 
 
-def registry_table(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
-    """A registry table with the rows that earlier jobs appended under `out_dir`,
-    so that a job goes on from where the last one stopped."""
-    table = read_table(spark, data_dir, name)
-    added = f"{out_dir.rstrip('/')}/{name}" if out_dir is not None else None
-    if added is None or not path_exists(spark, added):
-        return table
-    return table.unionByName(spark.read.schema(table.schema).parquet(added))
-
-
 def current_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live version of every alias of every registered model."""
     return lifecycle.current_aliases(read_table(spark, data_dir, "alias_events"))
@@ -44,9 +34,9 @@ def current_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_aliases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Aliases for versions newer than any aliased one (bootstrap, then challenger)."""
-    events = registry_table(spark, data_dir, "alias_events", out_dir)
+    events = continued_table(spark, data_dir, "alias_events", out_dir)
     result, new_events = lifecycle.assign_aliases(
-        registry_table(spark, data_dir, "model_versions", out_dir), events)
+        continued_table(spark, data_dir, "model_versions", out_dir), events)
     if out_dir is not None:
         append_registry(out_dir, events=new_events)
     return result
@@ -56,7 +46,7 @@ def promote_challengers(spark: SparkSession, data_dir: str, keep_prev: bool = Tr
                         clear_challenger: bool = True, out_dir: str | None = None) -> DataFrame:
     """Promote every live challenger to champion."""
     promoted, new_events = lifecycle.promote_challengers(
-        registry_table(spark, data_dir, "alias_events", out_dir), keep_prev, clear_challenger)
+        continued_table(spark, data_dir, "alias_events", out_dir), keep_prev, clear_challenger)
     if out_dir is not None:
         append_registry(out_dir, events=new_events)
     return promoted
@@ -66,8 +56,8 @@ def resolve_serving_version(spark: SparkSession, data_dir: str, preferred: str =
                             fallback: str = "challenger", out_dir: str | None = None) -> DataFrame:
     """The version serving loads for each registered model, including what
     earlier jobs appended under `out_dir`."""
-    return lifecycle.resolve_serving_version(registry_table(spark, data_dir, "model_versions", out_dir),
-                                             registry_table(spark, data_dir, "alias_events", out_dir),
+    return lifecycle.resolve_serving_version(continued_table(spark, data_dir, "model_versions", out_dir),
+                                             continued_table(spark, data_dir, "alias_events", out_dir),
                                              preferred, fallback)
 
 
@@ -93,7 +83,7 @@ def register_versions(spark: SparkSession, data_dir: str, model_name: str = DEFA
     macro = evaluation.macro_auc(evaluation.class_auc(read_table(spark, data_dir, "test_logits")))
     winners = evaluation.best_model_by_auc(macro, runs).select("experiment_name", "run_id")
     planned = lifecycle.plan_registrations(
-        winners, runs, registry_table(spark, data_dir, "model_versions", out_dir), model_name)
+        winners, runs, continued_table(spark, data_dir, "model_versions", out_dir), model_name)
     rows = lifecycle.version_rows(planned, _set_classes(spark, data_dir, set_root))
     if out_dir is not None:
         append_registry(out_dir, versions=rows, labels=lifecycle.labels_files(rows))
@@ -105,11 +95,11 @@ def register_best_model(spark: SparkSession, data_dir: str, model_name: str = DE
     """Register each experiment's evaluated winner and set its alias
     (champion when the model has none, else challenger)."""
     runs = read_table(spark, data_dir, "runs")
-    events = registry_table(spark, data_dir, "alias_events", out_dir)
+    events = continued_table(spark, data_dir, "alias_events", out_dir)
     names = text_class_rows(read_table(spark, data_dir, "class_lists"), f"{set_root}/classes.txt")
     winners, _ = evaluation.evaluate_finalists(read_table(spark, data_dir, "test_logits"), runs, names)
     planned = lifecycle.plan_registrations(winners.select("experiment_name", "run_id"), runs,
-                                           registry_table(spark, data_dir, "model_versions", out_dir),
+                                           continued_table(spark, data_dir, "model_versions", out_dir),
                                            model_name)
     assigned, new_events = lifecycle.register_with_aliases(planned, events, model_name)
     if out_dir is not None:
@@ -138,13 +128,13 @@ def pick_best_manual(spark: SparkSession, data_dir: str, experiment_name: str |
     names = text_class_rows(read_table(spark, data_dir, "class_lists"), f"{set_root}/classes.txt")
     logits = read_table(spark, data_dir, "test_logits").join(exp_runs.select("run_id"), "run_id", "left_semi")
     winners, _ = evaluation.evaluate_finalists(logits, exp_runs, names)
-    versions = registry_table(spark, data_dir, "model_versions", out_dir)
+    versions = continued_table(spark, data_dir, "model_versions", out_dir)
     base = versions.filter(F.col("model_name") == model_name).select(
         F.coalesce(F.max("version"), F.lit(0))).scalar()
     planned = winners.select("experiment_name", "run_id", "macro_auc",
                              (base + F.lit(1)).cast("int").alias("version"),
                              F.lit(model_name).alias("model_name"))
-    events = registry_table(spark, data_dir, "alias_events", out_dir)
+    events = continued_table(spark, data_dir, "alias_events", out_dir)
     assigned, new_events = lifecycle.register_with_aliases(planned, events, model_name,
                                                            force_alias="challenger")
     if out_dir is not None:
@@ -166,8 +156,8 @@ def replay_releases(spark: SparkSession, data_dir: str, model_name: str = "repla
     """
     out = out_dir or scratch_path(spark, "replayed-releases")
     runs = read_table(spark, data_dir, "runs")
-    versions = registry_table(spark, data_dir, "model_versions", out)
-    events = registry_table(spark, data_dir, "alias_events", out)
+    versions = continued_table(spark, data_dir, "model_versions", out)
+    events = continued_table(spark, data_dir, "alias_events", out)
     macro = evaluation.macro_auc(evaluation.class_auc(read_table(spark, data_dir, "test_logits")))
     winners = evaluation.best_model_by_auc(macro, runs)
     if experiments is not None:
@@ -191,6 +181,24 @@ def replay_releases(spark: SparkSession, data_dir: str, model_name: str = "repla
                        "challenger", "prev_champion")
 
 
+def roll_back_champions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make previous champions champion again where they beat the current ones on the test images.
+
+    One row per model with a champion. The alias events are appended under
+    `out_dir` (by default a fresh folder under the checkpoint root), and a later
+    job goes on from them.
+    """
+    out = out_dir or scratch_path(spark, "roll-backs")
+    versions = continued_table(spark, data_dir, "model_versions", out)
+    events = continued_table(spark, data_dir, "alias_events", out)
+    known = versions.select("run_id").distinct()
+    macro = evaluation.macro_auc(evaluation.class_auc(
+        read_table(spark, data_dir, "test_logits").join(known, "run_id", "left_semi")))
+    result, new_events = lifecycle.roll_back_champions(versions, events, macro)
+    append_registry(out, events=new_events)
+    return result
+
+
 def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered version traced to its experiment, settings, seed, results and aliases."""
     versions = read_table(spark, data_dir, "model_versions")
@@ -299,6 +307,19 @@ LEFT JOIN ({evaluation.MACRO_AUC_SQL}) m ON m.run_id = v.run_id
 LEFT JOIN live ON live.model_name = v.model_name AND live.version = v.version
 """
 
+ROLL_BACK_CHAMPIONS_SQL = f"""
+WITH v AS (
+  SELECT v.model_name, v.version, round(max(macro_auc), 9) AS auc FROM model_versions v
+  LEFT JOIN ({evaluation.MACRO_AUC_SQL}) m USING (run_id) GROUP BY v.model_name, v.version),
+a AS ({lifecycle.CURRENT_ALIASES_SQL})
+SELECT c.model_name, c.version AS champion, p.version AS prev_champion, cv.auc AS champion_auc,
+  pv.auc AS prev_auc, coalesce(pv.auc > cv.auc, false) AS rolled_back
+FROM a c LEFT JOIN a p ON p.model_name = c.model_name AND p.alias = 'prev_champion'
+LEFT JOIN v cv ON cv.model_name = c.model_name AND cv.version = c.version
+LEFT JOIN v pv ON pv.model_name = p.model_name AND pv.version = p.version
+WHERE c.alias = 'champion'
+"""
+
 SHADOW_TEST_VERSIONS_SQL = f"""
 WITH s AS ({lifecycle.RESOLVE_SERVING_VERSION_SQL}),
 l AS (SELECT run_id, image_path, correct, top FROM ({evaluation.ROW_LOSSES_SQL})

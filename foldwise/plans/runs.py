@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.operators import selection, tracking
+from foldwise.operators import repeats, selection, tracking
 from foldwise.plans import outputs
 from foldwise.sources.tables import read_table
 
@@ -96,3 +96,8 @@ def select_finalists(spark: SparkSession, data_dir: str,
 def config_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Architecture/config pairs ranked across experiments of each data set."""
     return selection.config_leaderboard(average_folds(spark, data_dir))
+
+
+def reproducibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether runs with the same data set, settings and seed log the same curves."""
+    return repeats.reproducibility_report(*_runs_and_log(spark, data_dir))

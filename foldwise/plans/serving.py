@@ -21,7 +21,7 @@ from foldwise.plans.datasets import DEFAULT_SET_ROOT, scan_image_folder
 from foldwise.plans.training import ARCHITECTURES, class_count, fold_features, grid_fits
 from foldwise.sources.class_lists import text_class_list, text_class_rows
 from foldwise.session import scratch_path
-from foldwise.sources.tables import read_table
+from foldwise.sources.tables import continued_table, read_table
 
 MODEL_STORE_SCHEMA = "run_id string, input_size int, classes array<string>, onnx binary"
 
@@ -164,8 +164,8 @@ def train_and_register(spark: SparkSession, data_dir: str, out_dir: str | None =
         "run_id": F.lit(uuid.uuid4().hex), "run_name": F.lit("experiment_roc_analysis")})
     metrics, tags = evaluation.roc_analysis_log(aucs, winners, runs.unionByName(analysis))
     tracking.log_runs(analysis.drop("tags").join(tags, "run_id", "left").select(*runs.columns), metrics, out)
-    versions = registry_jobs.registry_table(spark, data_dir, "model_versions", out)
-    events = registry_jobs.registry_table(spark, data_dir, "alias_events", out)
+    versions = continued_table(spark, data_dir, "model_versions", out)
+    events = continued_table(spark, data_dir, "alias_events", out)
     planned = lifecycle.plan_registrations(winners.select("experiment_name", "run_id"), runs, versions,
                                            model_name).cache()
     assigned, new_events = lifecycle.register_with_aliases(planned, events, model_name)

@@ -45,16 +45,24 @@ def save_model(model, classes: DataFrame, path: str) -> None:
         "errorifexists").text(f"{path}/labels.json")
 
 
-def fit_classifier(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT, fold: int = 0,
-                   hidden_layers: int = 2, hu: int = 16, epochs: int = 10, seed: int = 42,
-                   out_dir: str | None = None) -> DataFrame:
-    """Fit on one fold's train images and score its val images:
-    path, label, probs (one per class of classes.txt), predicted."""
+def fit_fold(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT, fold: int = 0,
+             hidden_layers: int = 2, hu: int = 16, epochs: int = 10, seed: int = 42):
+    """(model fitted on one fold's train images, cached features of its val images)."""
     n_classes = class_count(spark, data_dir, root)
     train = fold_features(spark, data_dir, root, fold, "train")
     val = fold_features(spark, data_dir, root, fold, "val")
     layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, hidden_layers, hu, n_classes)
     model, _ = training.fit_epochs(train, None, layers, epochs, seed)
+    train.unpersist()
+    return model, val
+
+
+def fit_classifier(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_ROOT, fold: int = 0,
+                   hidden_layers: int = 2, hu: int = 16, epochs: int = 10, seed: int = 42,
+                   out_dir: str | None = None) -> DataFrame:
+    """Fit on one fold's train images and score its val images:
+    path, label, probs (one per class of classes.txt), predicted."""
+    model, val = fit_fold(spark, data_dir, root, fold, hidden_layers, hu, epochs, seed)
     if out_dir is not None:
         classes = text_class_list(read_table(spark, data_dir, "class_lists"), f"{root}/classes.txt")
         save_model(model, classes, f"{out_dir.rstrip('/')}/fit_classifier/{uuid.uuid4().hex}")

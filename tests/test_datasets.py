@@ -6,6 +6,7 @@ from __future__ import annotations
 import collections
 import math
 import os
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,3 +166,49 @@ def test_audit_flags_broken_layouts(spark):
     row = inventory.audit_split_layout(files).collect()[0]
     assert (row.test_images, row.images, row.bad_images) == (1, 3, 2)
     assert (row.min_val, row.max_val, row.ok) == (1, 2, False)
+
+
+def test_new_rows_join_the_smallest_fold(spark):
+    sizes = [[3, 0, 2, 2, 9], [0, 0, 0, 0, 0], [5, 4, 3, 2, 1], [1, 1, 7, 1, 1]]
+    frame = spark.createDataFrame([(s,) for s in sizes], "sizes array<long>")
+    rows = frame.select("sizes", F.explode(F.sequence(F.lit(0), F.lit(40))).alias("p")).select(
+        "sizes", "p", splits.next_fold(F.col("p"), F.col("sizes")).alias("fold")).orderBy("p").collect()
+    for s in sizes:
+        held, expected = list(s), []
+        for _ in range(41):
+            expected.append(held.index(min(held)))
+            held[expected[-1]] += 1
+        assert [r.fold for r in rows if r.sizes == s] == expected
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_grown_set_keeps_its_files_and_lacks_nothing(spark, which, tmp_out):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    rows = jobs.grow_kfold_dataset(spark, data_dir, out_dir=tmp_out).collect()
+    files = spark.read.parquet(f"{data_dir}/image_files.parquet").select("path", "content").collect()
+    new = spark.read.parquet(f"{tmp_out}/image_files").collect()
+    root = jobs.DEFAULT_SET_ROOT + "/"
+    inside = [f for f in files if f.path.startswith(root) and f.path.lower().endswith((".jpg", ".png"))]
+    bytes_of = {f.path: bytes(f.content) for f in files}
+    held = {bytes(f.content) for f in inside}
+    raw = {p: b for p, b in bytes_of.items() if p.startswith(jobs.DEFAULT_RAW_ROOT + "/") and p.endswith(".jpg")}
+    first: dict = {}
+    for p in sorted(raw):
+        first.setdefault(raw[p], p)
+    assert {r.path for r in rows} == {p for b, p in first.items() if b not in held}
+    assert not {f.path for f in new} & {f.path for f in files} and len({f.path for f in new}) == len(new)
+    places = collections.defaultdict(set)
+    for f in new:
+        places[bytes(f.content)].add(f.path[len(root):].rsplit("/", 2)[0])
+    for r in rows:
+        assert places[raw[r.path]] == ({"test"} if r.fold is None else {
+            f"fold{i}/{'val' if i == r.fold else 'train'}" for i in range(5)})
+    place = lambda f: f.path[len(root):].rsplit("/", 2)
+    for name in {r.class_name for r in rows}:
+        mine = [r for r in rows if r.class_name == name]
+        old = [place(f)[0] for f in inside if unicodedata.normalize("NFC", place(f)[1]) == name]
+        tests, vals = old.count("test"), sum(o.endswith("/val") for o in old)
+        share = math.floor(0.15 * (len(mine) + tests + vals)) - tests
+        assert sum(r.fold is None for r in mine) == min(max(share, 0), len(mine))
+    assert jobs.grow_kfold_dataset(spark, data_dir, out_dir=tmp_out).count() == 0
+    assert spark.read.parquet(f"{tmp_out}/image_files").count() == len(new)

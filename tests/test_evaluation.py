@@ -19,6 +19,7 @@ CASES = [
     (jobs.class_auc, ev.CLASS_AUC_SQL),
     (jobs.roc_auc_by_experiment, ev.ROC_AUC_BY_EXPERIMENT_SQL),
     (jobs.macro_auc, ev.MACRO_AUC_SQL),
+    (jobs.winner_lead_by_class, ev.WINNER_LEAD_BY_CLASS_SQL),
     (jobs.best_model_by_auc, ev.BEST_MODEL_BY_AUC_SQL),
     (jobs.evaluate_finalists, ev.EVALUATE_FINALISTS_SQL),
     (jobs.test_accuracy_by_class, ev.TEST_ACCURACY_BY_CLASS_SQL),

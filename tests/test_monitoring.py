@@ -50,3 +50,20 @@ def test_reports_equal_plain_loops(spark, sf001):
         mean = np.mean([m.mean(axis=0) for m in mine], axis=0)
         std = np.sqrt(np.mean([(m ** 2).mean(axis=0) for m in mine], axis=0) - mean ** 2)
         assert r.images == len(mine) and np.allclose(r.mean, mean, atol=2e-6) and np.allclose(r.std, std, atol=2e-6)
+
+
+@pytest.mark.parametrize("count", [1, 19, 20, 21, 400])
+def test_low_limit_equals_sorting(spark, count):
+    values = np.random.default_rng(count).integers(0, 50, count) / 50
+    frame = spark.createDataFrame([(float(v),) for v in values], "v double")
+    limit = max(v for v in values if (values < v).sum() <= 0.05 * count)
+    assert tuple(drift.low_limit(frame, "v", 0.05).first()) == (limit, count)
+
+
+def test_unknown_uploads_stay_within_their_laws(spark, sf001):
+    rows = monitoring.unknown_upload_report(spark, sf001).collect()
+    drifted = {r.month: r.uploads for r in monitoring.upload_drift_report(spark, sf001).collect()}
+    assert {r.month: r.uploads for r in rows} == drifted
+    assert all(0 <= r.unknown <= r.uploads for r in rows)
+    assert len({(r.val_images, r.val_unknown) for r in rows}) == 1
+    assert rows[0].val_unknown <= 0.05 * rows[0].val_images

@@ -22,6 +22,7 @@ CASES = [
     (jobs.register_best_model, jobs.REGISTER_BEST_MODEL_SQL),
     (jobs.pick_best_manual, jobs.PICK_BEST_MANUAL_SQL),
     (jobs.replay_releases, jobs.REPLAY_RELEASES_SQL),
+    (jobs.roll_back_champions, jobs.ROLL_BACK_CHAMPIONS_SQL),
     (jobs.model_lineage, jobs.MODEL_LINEAGE_SQL),
     (jobs.shadow_test_versions, jobs.SHADOW_TEST_VERSIONS_SQL),
 ]
@@ -157,3 +158,24 @@ def test_replay_by_experiment_equals_one_job(spark, tmp_out):
     live = {r.alias: r.version for r in lifecycle.current_aliases(spark.read.parquet(f"{tmp_out}/b/alias_events")).collect()}
     last = max(whole, key=lambda r: r.version)
     assert live == {a: last[a] for a in ("champion", "challenger", "prev_champion") if last[a] is not None}
+
+
+def test_roll_back_only_better_champions(spark):
+    t = dt.datetime(2025, 1, 1)
+    # Models made up for the test: better, equal and worse predecessors, none, and one without a score.
+    aucs = {"better": (0.9, 0.8), "equal": (0.8, 0.8), "worse": (0.7, 0.8), "unscored": (None, 0.8)}
+    versions = _versions(spark, [(m, v, f"{m}{v}", "s", None, t, t) for m in [*aucs, "only"] for v in (1, 2)])
+    events = _events(spark, [(m, a, v, 10 * i + v, t) for i, m in enumerate(aucs)
+                             for a, v in (("prev_champion", 1), ("champion", 2), ("staging", 1))]
+                     + [("only", "champion", 2, 90, t)])
+    macro = spark.createDataFrame([(f"{m}{v}", a) for m, pair in aucs.items() for v, a in zip((1, 2), pair)
+                                   if a is not None], "run_id string, macro_auc double")
+    result, new = lifecycle.roll_back_champions(versions, events, macro)
+    assert {r.model_name: r.rolled_back for r in result.collect()} == {
+        "better": True, "equal": False, "worse": False, "unscored": False, "only": False}
+    assert [(r.model_name, r.alias, r.version, r.seq) for r in new.orderBy("seq").collect()] == [
+        ("better", "champion", 1, 91), ("better", "prev_champion", None, 92)]
+    after = events.unionByName(new)
+    live = {r.alias: r.version for r in lifecycle.current_aliases(after).where("model_name = 'better'").collect()}
+    assert live == {"champion": 1, "staging": 1}
+    assert not any(r.rolled_back for r in lifecycle.roll_back_champions(versions, after, macro)[0].collect())

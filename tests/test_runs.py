@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import Row, functions as F
 
-from foldwise.operators import selection, tracking
+from foldwise.operators import repeats, selection, tracking
 from foldwise.plans import runs as jobs
 from tests.oracle import assert_same
 
@@ -23,6 +23,7 @@ CASES = [
     (jobs.best_run_per_config, selection.BEST_RUN_PER_CONFIG_SQL),
     (jobs.select_finalists, selection.SELECT_FINALISTS_SQL),
     (jobs.config_leaderboard, selection.CONFIG_LEADERBOARD_SQL),
+    (jobs.reproducibility_report, repeats.REPRODUCIBILITY_REPORT_SQL),
 ]
 
 
@@ -135,3 +136,22 @@ def test_approx_quantiles_rank_bound(spark, which):
         for q, v in ((0.25, g.p25), (0.5, g.p50), (0.75, g.p75)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_first_difference_between_repeated_runs(spark):
+    # Runs made up for the test: "same" repeats, "late" differs at epoch 1, "short" lacks epoch 1 once, "one" is alone.
+    runs, log = [], []
+    for e, start in enumerate(("2025-03-01_00-00-00", "2025-03-02_00-00-00")):
+        for name in ("same", "late", "short", "one")[:4 - e]:
+            run = f"{name}{e}"
+            runs.append((run, f"set_{start}", name, "FINISHED", {}, {}))
+            log += [(run, "val_acc", 0.5 + (e * s if name == "late" else 0), s, t) for s in range(2) for t in (0, 0)
+                    if not (name == "short" and e and s)]
+    runs = spark.createDataFrame(runs, "run_id string, experiment_name string, run_name string, status string, "
+                                       "tags map<string,string>, params map<string,string>").withColumn(
+        "start_time", F.current_timestamp())
+    log = spark.createDataFrame(log, "run_id string, key string, value double, step long, ts long")
+    rows = {r.run_name: r for r in repeats.reproducibility_report(runs, log).collect()}
+    assert {n: (r.dataset, r.random_seed, r.runs, r.first_difference, r.repeats) for n, r in rows.items()} == {
+        "same": ("set", None, 2, None, True), "late": ("set", None, 2, 1, False),
+        "short": ("set", None, 2, 1, False), "one": ("set", None, 1, None, None)}
