@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from foldwise.functions import pixels as px
+from foldwise.functions.pieces import PIECE_BYTES
 from foldwise.functions.png import read_png
 from foldwise.operators import images
 from foldwise.plans import images as jobs
@@ -134,3 +136,16 @@ def test_validate_media_routes_outputs(spark, sf001, tmp_out):
     rej = outputs.latest_parquet(spark, f"{tmp_out}/rejected").collect()
     assert all(r.accepted and r.status == 200 for r in acc) and all(not r.accepted and r.status == 415 for r in rej)
     assert len(acc) + len(rej) == checked.count()
+
+
+def _pieces(udf, *columns):
+    """What a pixel function sends back for one batch of these columns."""
+    series = tuple(pd.Series(c, dtype=object) for c in columns)
+    return list(udf.func(iter([series if len(series) > 1 else series[0]])))
+
+
+def test_resized_images_leave_in_pieces():
+    rows = 400
+    got = _pieces(images._resize_udf("bilinear", 64), [np.zeros(12, np.int32)] * rows, [2] * rows, [2] * rows)
+    assert sum(map(len, got)) == rows
+    assert max(len(p) for p in got) * 64 * 64 * 3 * 4 <= PIECE_BYTES + 64 * 64 * 3 * 4
