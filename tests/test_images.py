@@ -149,3 +149,11 @@ def test_resized_images_leave_in_pieces():
     got = _pieces(images._resize_udf("bilinear", 64), [np.zeros(12, np.int32)] * rows, [2] * rows, [2] * rows)
     assert sum(map(len, got)) == rows
     assert max(len(p) for p in got) * 64 * 64 * 3 * 4 <= PIECE_BYTES + 64 * 64 * 3 * 4
+
+
+def test_uploads_become_tensors_in_pieces(spark, monkeypatch):
+    made, pandas_udf = [], images.F.pandas_udf
+    monkeypatch.setattr(images.F, "pandas_udf", lambda kind: lambda f: made.append(pandas_udf(kind)(f)) or made[-1])
+    images.preprocess_uploads(spark.createDataFrame([], "request_id string, received_at timestamp, content binary"))
+    got = _pieces(made[0], [encode_png(np.zeros((2, 2, 3), np.uint8), 2)] * 400)
+    assert sum(map(len, got)) == 400 and len(got) > 1
