@@ -16,7 +16,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _bind(value: Column, body) -> Column:
+def bind(value: Column, body) -> Column:
     """Evaluate `value` once and pass it to `body` as a lambda variable."""
     return F.get(F.transform(F.array(value), body), 0)
 
@@ -32,7 +32,7 @@ def softmax(logits: Column | str, epsilon: float = SOFTMAX_EPSILON) -> Column:
     NULL gives NULL and an empty array an empty array.
     """
     z = as_doubles(logits)
-    return _bind(F.array_max(z), lambda m: _bind(
+    return bind(F.array_max(z), lambda m: bind(
         F.aggregate(z, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)),
         lambda s: F.transform(z, lambda x: F.exp(x - m) / (s + F.lit(epsilon)))))
 
@@ -40,7 +40,7 @@ def softmax(logits: Column | str, epsilon: float = SOFTMAX_EPSILON) -> Column:
 def log_sum_exp(values: Column | str) -> Column:
     """ln(sum exp(z)), computed stably as max + ln(sum exp(z - max))."""
     z = as_doubles(values)
-    return _bind(F.array_max(z), lambda m: m + F.log(
+    return bind(F.array_max(z), lambda m: m + F.log(
         F.aggregate(z, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))))
 
 

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.functions import pixels as px
 from foldwise.functions.pieces import PIECE_BYTES
@@ -157,3 +158,14 @@ def test_uploads_become_tensors_in_pieces(spark, monkeypatch):
     images.preprocess_uploads(spark.createDataFrame([], "request_id string, received_at timestamp, content binary"))
     got = _pieces(made[0], [encode_png(np.zeros((2, 2, 3), np.uint8), 2)] * 400)
     assert sum(map(len, got)) == 400 and len(got) > 1
+
+
+def test_channels_first_of_a_large_image(spark):
+    """The work grows with the pixels, not with their square."""
+    side = 400
+    rows = spark.range(1).select(F.lit("a").alias("path"), F.lit(side).alias("height"), F.lit(side).alias("width"),
+                                 F.transform(F.sequence(F.lit(0), F.lit(side * side * 3 - 1)),
+                                             lambda i: i % 251).alias("pixels"))
+    row, = images.to_channels_first(images.normalize_pixels(rows, keep=("path", "height", "width"))).collect()
+    want = (np.arange(side * side * 3) % 251 / 255).astype(np.float32).reshape(side, side, 3).transpose(2, 0, 1)
+    assert np.array_equal(np.array(row.tensor, np.float32), want.reshape(-1))
