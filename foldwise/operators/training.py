@@ -34,6 +34,7 @@ FEATURE_SIZE = INPUT_SIZE // POOL
 ITERATIONS_PER_EPOCH = 5
 FULL_STEP_RATE = 0.001  # learning rate at which an epoch's whole move is taken
 PROB_FLOOR = 1e-12
+ROWS_PER_TASK = 8192  # of features, in each pass of an iteration
 
 
 def pooled_features(size: int = INPUT_SIZE, pool: int = POOL):
@@ -141,12 +142,15 @@ class EpochLog:
     val_loss: list[float] = field(default_factory=list)
     val_acc: list[float] = field(default_factory=list)
 
+    def upto(self, epochs: int) -> EpochLog:
+        """The log of a fit that stops after so many epochs."""
+        return EpochLog(*(values[:epochs] for values in (self.train_loss, self.train_acc, self.val_loss, self.val_acc)))
 
-def fit_epochs(train: DataFrame, val: DataFrame | None, layers: list[int], epochs: int = 10,
-               seed: int = 42, iterations_per_epoch: int = ITERATIONS_PER_EPOCH,
-               learning_rate: float = FULL_STEP_RATE
-               ) -> tuple[MultilayerPerceptronClassificationModel, EpochLog]:
-    """Fit an MLP epoch by epoch, measuring both sets after each epoch.
+
+def epoch_models(train: DataFrame, layers: list[int], epochs: int = 10, seed: int = 42,
+                 iterations_per_epoch: int = ITERATIONS_PER_EPOCH, learning_rate: float = FULL_STEP_RATE
+                 ) -> list[MultilayerPerceptronClassificationModel]:
+    """The model after each epoch of one fit.
 
     The first epoch sets the weights. Each later one moves them by a share of
     the way to its L-BFGS result: learning_rate / FULL_STEP_RATE, 1 at most.
@@ -154,40 +158,71 @@ def fit_epochs(train: DataFrame, val: DataFrame | None, layers: list[int], epoch
     `train` rows need a non-NULL label below layers[-1]; features are cached
     by the caller.
     """
-    log = EpochLog()
-    model = None
+    models = []
     share = min(1.0, learning_rate / FULL_STEP_RATE)
-    labelled = train.filter(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
+    labelled = _labelled(train)
+    # A model with given weights takes no iterations, so any row will do to make it.
+    blank = train.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(0.0).alias("label"), array_to_vector(F.array_repeat(F.lit(0.0), layers[0])).alias("features"))
     for _ in range(epochs):
         est = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations_per_epoch, seed=seed,
                                              blockSize=128)
-        if model is not None:
-            est = est.setInitialWeights(model.weights)
-        before, model = model, est.fit(labelled)
-        if before is not None and share < 1:
-            old, new = before.weights.toArray(), model.weights.toArray()
-            # No iterations: a model with just these weights.
-            model = est.setInitialWeights(Vectors.dense(old + share * (new - old))).setMaxIter(0).fit(labelled)
-        sets = [("train", labelled)] + ([("val", val)] if val is not None else [])
-        both = None
-        for name, df in sets:
-            part = score(model, df).withColumn("_set", F.lit(name))
-            both = part if both is None else both.unionByName(part)
-        p = F.get(F.col("probs"), F.col("label").cast("int"))
-        rows = (both.filter(F.col("label").isNotNull()).groupBy("_set")
-                .agg(F.avg(-F.log(F.greatest(p, F.lit(PROB_FLOOR)))).alias("loss"),
-                     F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("acc")).collect())
-        got = {r["_set"]: r for r in rows}
-        for name in ("train", "val"):
-            r = got.get(name)
-            getattr(log, f"{name}_loss").append(None if r is None else r["loss"])
-            getattr(log, f"{name}_acc").append(None if r is None else r["acc"])
-    return model, log
-
-
-def cache_features(df: DataFrame) -> DataFrame:
+        if models:
+            est = est.setInitialWeights(models[-1].weights)
+        model = est.fit(labelled)
+        if models and share < 1:
+            old, new = models[-1].weights.toArray(), model.weights.toArray()
+            model = est.setInitialWeights(Vectors.dense(old + share * (new - old))).setMaxIter(0).fit(blank)
+        models.append(model)
+    return models
+
+
+def _labelled(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
+
+
+def epoch_log(models: list[MultilayerPerceptronClassificationModel], train: DataFrame,
+              val: DataFrame | None) -> EpochLog:
+    """Loss and accuracy of each epoch's model on both sets, from one pass over them."""
+    log = EpochLog()
+    both = _labelled(train).select("label", "features", F.lit("train").alias("_set"))
+    if val is not None:
+        both = both.unionByName(_labelled(val).select("label", "features", F.lit("val").alias("_set")))
+    for i, model in enumerate(models):
+        both = model.transform(both, {model.rawPredictionCol: "", model.predictionCol: "",
+                                      model.probabilityCol: f"_p{i}"})
+    probs = both.select("_set", "label", *[vector_to_array(f"_p{i}").alias(f"_p{i}") for i in range(len(models))])
+    measures = []
+    for i in range(len(models)):
+        p = F.get(F.col(f"_p{i}"), F.col("label").cast("int"))
+        measures += [F.avg(-F.log(F.greatest(p, F.lit(PROB_FLOOR)))).alias(f"loss{i}"),
+                     F.avg((arrays.argmax(f"_p{i}") == F.col("label")).cast("double")).alias(f"acc{i}")]
+    got = {r["_set"]: r for r in probs.groupBy("_set").agg(*measures).collect()} if models else {}
+    for name in ("train", "val"):
+        r = got.get(name)
+        getattr(log, f"{name}_loss").extend(None if r is None else r[f"loss{i}"] for i in range(len(models)))
+        getattr(log, f"{name}_acc").extend(None if r is None else r[f"acc{i}"] for i in range(len(models)))
+    return log
+
+
+def fit_epochs(train: DataFrame, val: DataFrame | None, layers: list[int], epochs: int = 10,
+               seed: int = 42, iterations_per_epoch: int = ITERATIONS_PER_EPOCH,
+               learning_rate: float = FULL_STEP_RATE
+               ) -> tuple[MultilayerPerceptronClassificationModel, EpochLog]:
+    """Fit an MLP epoch by epoch (see `epoch_models`), and measure both sets after each epoch."""
+    models = epoch_models(train, layers, epochs, seed, iterations_per_epoch, learning_rate)
+    return models[-1] if models else None, epoch_log(models, train, val)
+
+
+def cache_features(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Keep features in executor memory (spilling to disk) for the iterations;
-    lost blocks are recomputed from the image bytes."""
+    lost blocks are recomputed from the image bytes.
+
+    Every iteration runs a task per partition. With `rows`, about how many there
+    are, features are packed into so few partitions that the tasks are worth it.
+    """
+    if rows is not None:
+        df = df.repartition(max(1, -(-rows // ROWS_PER_TASK)))
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

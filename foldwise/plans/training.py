@@ -35,7 +35,7 @@ def class_count(spark: SparkSession, data_dir: str, root: str) -> int:
 def fold_features(spark: SparkSession, data_dir: str, root: str, fold: int | None, split: str) -> DataFrame:
     """Cached pooled features of one split's decodable images."""
     files = scan_image_folder(spark, data_dir, root, fold, split).select("path", "label", "content")
-    return training.cache_features(training.image_features(files))
+    return training.cache_features(training.image_features(files), files.select("path").count())
 
 
 def save_model(model, classes: DataFrame, path: str) -> None:
@@ -77,26 +77,41 @@ def fit_cells(spark: SparkSession, data_dir: str, root: str, cells: list[dict],
               parallelism: int | None = None) -> list[dict]:
     """Each of `cells` (architecture, depth, hu, lr, fold, epochs) with its fitted model, epoch log and seconds.
 
+    Cells that differ in their epochs alone share one fit, as the longest one passes through the others' models.
+
     Fits run concurrently from driver threads (each is itself a distributed
     job) over features cached once per fold and released at the end.
     """
     n_classes = class_count(spark, data_dir, root)
-    features = {f: [fold_features(spark, data_dir, root, f, split) for split in ("train", "val")]
-                for f in sorted({c["fold"] for c in cells})}
+    sets = [(f, split) for f in sorted({c["fold"] for c in cells}) for split in ("train", "val")]
+    with ThreadPoolExecutor(max_workers=max(1, len(sets))) as pool:
+        found = dict(zip(sets, pool.map(lambda s: fold_features(spark, data_dir, root, *s), sets), strict=True))
 
-    def fit(cell: dict) -> dict:
-        train, val = features[cell["fold"]]
+    def fit(key: tuple) -> tuple[list, training.EpochLog, list[float]]:
+        depth, hu, lr, fold = key
+        train, val = found[fold, "train"], found[fold, "val"]
         started = time.time()
-        layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, cell["depth"], cell["hu"], n_classes)
-        model, log = training.fit_epochs(train, val, layers, cell["epochs"], seed, learning_rate=float(cell["lr"]))
-        return cell | {"model": model, "log": log, "seconds": time.time() - started}
-
+        layers = training.mlp_layers(training.FEATURE_SIZE ** 2 * 3, depth, hu, n_classes)
+        models = training.epoch_models(train, layers, longest[key], seed, learning_rate=float(lr))
+        return models, training.epoch_log(models, train, val), time.time() - started
+
+    longest: dict[tuple, int] = {}
+    keys = [(c["depth"], c["hu"], c["lr"], c["fold"]) for c in cells]
+    for key, cell in zip(keys, cells, strict=True):
+        longest[key] = max(cell["epochs"], longest.get(key, 0))
     try:
         with ThreadPoolExecutor(max_workers=parallelism or max(1, min(
-                len(cells), spark.sparkContext.defaultParallelism))) as pool:
-            return list(pool.map(fit, cells))
+                len(longest), spark.sparkContext.defaultParallelism))) as pool:
+            fits = dict(zip(longest, pool.map(fit, longest), strict=True))
+        done = []
+        for key, cell in zip(keys, cells, strict=True):
+            models, log, seconds = fits[key]
+            n = cell["epochs"]
+            done.append(cell | {"model": models[n - 1] if n else None, "log": log.upto(n),
+                                "seconds": seconds * n / max(longest[key], 1)})
+        return done
     finally:
-        for frame in (f for pair in features.values() for f in pair):
+        for frame in found.values():
             frame.unpersist()
 
 
@@ -157,11 +172,14 @@ def log_results(spark: SparkSession, data_dir: str, root: str, out_dir: str, res
                 started: dt.datetime, others: list[tuple] = ()) -> None:
     """Save the models of fitted runs, and append the runs (with `others`) and their
     per-epoch metrics to the tracker tables under `out_dir`."""
-    classes = text_class_list(read_table(spark, data_dir, "class_lists"), f"{root}/classes.txt")
+    found = text_class_list(read_table(spark, data_dir, "class_lists"), f"{root}/classes.txt")
+    classes = spark.createDataFrame(found.collect(), found.schema)  # read once for all models
+    with ThreadPoolExecutor(max_workers=max(1, spark.sparkContext.defaultParallelism)) as pool:
+        list(pool.map(lambda r: save_model(
+            r["model"], classes, f"{out_dir.rstrip('/')}/saved_models/{r['run_id']}"), results))
     now = dt.datetime.now(dt.timezone.utc)
     runs, metrics = list(others), []
     for r in results:
-        save_model(r["model"], classes, f"{out_dir.rstrip('/')}/saved_models/{r['run_id']}")
         runs.append((r["run_id"], r["experiment_id"], r["experiment_name"], r["run_name"], "FINISHED", started, now,
                      {"fold": f"fold{r['fold']}", "architecture": r["architecture"], "config": r["config"],
                       "training_time_readable": f"{r['seconds']:.2f} sec"},
@@ -192,7 +210,8 @@ def resume_grid_search(spark: SparkSession, data_dir: str, root: str = DEFAULT_S
     for cell in missing:
         cell["depth"] = ARCHITECTURES.get(cell["architecture"], min(ARCHITECTURES.values()))
         fits.setdefault((cell["model_name"], cell["fold"], cell["epochs"]), []).append(cell)
-    wanted, done = list(fits.values()), []
+    # Fits that differ in their epochs alone stand together, as they share the work.
+    wanted, done = [fits[key] for key in sorted(fits)], []
     for at in range(0, len(wanted), at_once):
         started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         some = wanted[at:at + at_once]

@@ -105,3 +105,21 @@ def test_resume_trains_only_what_is_missing(spark, sf001, tmp_out):
     log = spark.read.parquet(f"{tmp_out}/out/metric_log")
     assert log.where("key = 'val_loss'").count() == 8
     assert jobs.resume_grid_search(spark, data, out_dir=f"{tmp_out}/out").count() == 0
+
+
+def test_cells_that_differ_in_epochs_share_a_fit(spark, sf001, monkeypatch):
+    fits, fit = [], training.epoch_models
+    monkeypatch.setattr(training, "epoch_models", lambda *a, **k: fits.append(a) or fit(*a, **k))
+    cell = {"architecture": "ConvNetB", "depth": 2, "hu": 8, "lr": "0.0001", "fold": 0}
+    short, long = jobs.fit_cells(spark, sf001, jobs.DEFAULT_SET_ROOT, [cell | {"epochs": e} for e in (1, 3)], 7)
+    alone, = jobs.fit_cells(spark, sf001, jobs.DEFAULT_SET_ROOT, [cell | {"epochs": 1}], 7)
+    assert len(fits) == 2
+    assert len(short["log"].val_loss) == 1 and len(long["log"].val_loss) == 3
+    assert np.allclose(short["model"].weights.toArray(), alone["model"].weights.toArray())
+
+
+def test_small_features_take_one_task(spark):
+    rows = spark.range(0, 100, 1, 8)
+    packed = training.cache_features(rows, 100)
+    assert packed.rdd.getNumPartitions() == 1 and packed.count() == 100
+    packed.unpersist()
