@@ -3,8 +3,9 @@
 Input rows are model outputs (logits) per (run_id, image_path); repeated rows
 are copies and count once. Scores are turned into per-class rows once per
 model run, then reduced to one row per distinct score before any ordering, so
-ties and repeated scores cost nothing downstream. Orderings use the bucketed
-running totals of `ranking`, never a whole (run, class) group in one task.
+ties and repeated scores cost nothing downstream. Curves are ordered by windows
+over one run and class. Each image gives a run one score per class, so a run's
+rows are spread evenly over its classes, and a window that outgrows memory spills.
 """
 
 from __future__ import annotations
@@ -57,54 +58,38 @@ def score_groups(ovr: DataFrame, decimals: int = ROC_DECIMALS) -> DataFrame:
 def cumulative_counts(groups: DataFrame) -> DataFrame:
     """Score groups in descending score with inclusive tp and fp, 0-based k,
     and the curve's totals P (tp_total) and N (fp_total)."""
-    return ranking.running_totals(
-        groups, CURVE_KEYS, [F.col("score").desc()],
-        {"tp": F.col("pos"), "fp": F.col("neg"), "k": F.lit(1)},
-        bucket=-ranking.score_bucket(F.col("score")), group_totals=True).withColumn("k", F.col("k") - 1)
+    curve = Window.partitionBy(*CURVE_KEYS)
+    down = curve.orderBy(F.col("score").desc_nulls_first())
+    upto = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return groups.select(
+        "*", F.sum("pos").over(upto).alias("tp"), F.sum("neg").over(upto).alias("fp"),
+        (F.row_number().over(down) - 1).alias("k"), F.sum("pos").over(curve).alias("tp_total"),
+        F.sum("neg").over(curve).alias("fp_total")).where("score is not null")
 
 
 def roc_curve(test_logits: DataFrame) -> DataFrame:
     """ROC points per (run, class): the +inf start, then each kept threshold.
 
     A threshold is kept when it is first or last or when the second
-    difference of tp or fp there is non-zero. Neighbours are found by sending
-    each point to itself and to the keys k-1 and k+1 and grouping by key, an
-    equi-grouping that stays parallel however large a curve is.
+    difference of tp or fp there is non-zero. All windows share one sort.
     """
-    groups = score_groups(one_vs_rest(test_logits))
-    cum = cumulative_counts(groups)
-    role_rows = cum.select(*CURVE_KEYS, "score", "tp", "fp", "tp_total", "fp_total", F.explode(F.array(
-        F.struct(F.col("k").alias("key"), F.lit(0).alias("role")),
-        F.struct((F.col("k") + 1).alias("key"), F.lit(-1).alias("role")),
-        F.struct((F.col("k") - 1).alias("key"), F.lit(1).alias("role")))).alias("r"))
-
-    def pick(role: int, col: str) -> Column:
-        return F.max(F.when(F.col("r.role") == role, F.col(col)))
-
-    nb = (role_rows.groupBy(*CURVE_KEYS, F.col("r.key").alias("k"))
-          .agg(pick(0, "score").alias("score"), pick(0, "tp").alias("tp"), pick(0, "fp").alias("fp"),
-               pick(0, "tp_total").alias("P"), pick(0, "fp_total").alias("N"),
-               pick(-1, "tp").alias("tp_prev"), pick(-1, "fp").alias("fp_prev"),
-               pick(1, "tp").alias("tp_next"), pick(1, "fp").alias("fp_next"),
-               F.count(F.when(F.col("r.role") == 0, True)).alias("present")))
-    curved = ((F.col("tp_prev") - 2 * F.col("tp") + F.col("tp_next") != 0)
-              | (F.col("fp_prev") - 2 * F.col("fp") + F.col("fp_next") != 0))
-    kept = nb.filter((F.col("present") > 0) & (F.col("tp_prev").isNull() | F.col("tp_next").isNull()
-                                               | curved))
-    numbered = ranking.running_totals(
-        kept.select(*CURVE_KEYS, "score", "tp", "fp", "P", "N"), CURVE_KEYS, [F.col("score").desc()],
-        {"point": F.lit(1)}, bucket=-ranking.score_bucket(F.col("score")))
-    start = (kept.filter(F.col("tp_prev").isNull())
-             .select(*CURVE_KEYS, F.lit(float("inf")).alias("score"), F.lit(0).cast("long").alias("tp"),
-                     F.lit(0).cast("long").alias("fp"), "P", "N", F.lit(0).cast("long").alias("point")))
-    points = numbered.unionByName(start)
+    down = Window.partitionBy(*CURVE_KEYS).orderBy(F.col("score").desc_nulls_first())
+    bend = lambda c: F.lag(c).over(down) - 2 * F.col(c) + F.lead(c).over(down)
+    # The difference is null at the first and the last threshold.
+    points = cumulative_counts(score_groups(one_vs_rest(test_logits))).select(
+        "*", bend("tp").alias("_tp_bend"), bend("fp").alias("_fp_bend")).where(
+        "_tp_bend is null or _tp_bend != 0 or _fp_bend != 0").withColumn("point", F.row_number().over(down))
+    zero = F.lit(0).cast("long")
+    own = F.struct("point", "score", "tp", "fp")
+    start = F.struct(F.lit(0).alias("point"), F.lit(float("inf")).alias("score"), zero.alias("tp"), zero.alias("fp"))
+    rows = points.select("run_id", "class_id", "tp_total", "fp_total", F.explode(
+        F.when(F.col("point") == 1, F.array(start, own)).otherwise(F.array(own))).alias("p"))
 
     def rate(x: str, total: str) -> Column:
         return F.when(F.col(total) > 0, F.col(x) / F.col(total))
 
-    return points.select("run_id", "class_id", F.col("point").cast("int"),
-                         F.col("score").alias("threshold"), rate("fp", "N").alias("fpr"),
-                         rate("tp", "P").alias("tpr"))
+    return rows.select("run_id", "class_id", "p.point", F.col("p.score").alias("threshold"),
+                       rate("p.fp", "fp_total").alias("fpr"), rate("p.tp", "tp_total").alias("tpr"))
 
 
 def auc_from_groups(groups: DataFrame) -> DataFrame:

@@ -161,3 +161,19 @@ def test_labelled_predictions_table(spark, tmp_out):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     out = jobs.labelled_topk_from_logits(spark, data_dir, out_dir=tmp_out)
     assert out.count() == spark.read.parquet(f"{tmp_out}/predictions").count()
+
+
+LOGITS = "run_id string, model_name string, image_path string, label int, logits array<float>"
+
+
+def _one_image(spark):
+    return spark.createDataFrame([("r", "m", "a.png", 0, [0.5, 0.1])], LOGITS)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_curves_are_ordered_without_joins(spark):
+    """Offsets of parts of a curve would be collected for a join: nearly one row per score."""
+    assert "Join" not in _plan(ev.roc_curve(_one_image(spark)))
