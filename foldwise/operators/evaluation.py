@@ -238,43 +238,38 @@ def winner_lead_by_class(test_logits: DataFrame, runs: DataFrame) -> DataFrame:
     score = lambda probs: F.round(F.get(probs, F.col("class_id")), ROC_DECIMALS)
     keys = ["run_id", "class_id"]
     rows = both.select(
-        "experiment_name", "winner_run_id", "run_id", "label", "winner_label", "probs", "winner_probs",
+        "run_id", "label", "winner_label", "probs", "winner_probs",
         F.explode(F.sequence(F.lit(0), F.least(F.size("probs"), F.size("winner_probs")))).alias("class_id")).select(
-        "experiment_name", "winner_run_id", *keys, (F.col("label") == F.col("class_id")).alias("is_positive"),
+        *keys, (F.col("label") == F.col("class_id")).alias("is_positive"),
         (F.col("winner_label") == F.col("class_id")).alias("winner_positive"),
         score("winner_probs").alias("winner"), score("probs").alias("other"))
     rows = rows.where("is_positive = winner_positive and winner is not null and other is not null")
-    # One row per distinct score, so tied images cost nothing where the scores are ordered.
-    sides = rows.select(*keys, "is_positive", F.explode(F.array(*[
-        F.struct(F.lit(s).alias("side"), F.col(s).alias("score")) for s in ("winner", "other")])).alias("s"))
-    groups = sides.groupBy(*keys, "s.side", "s.score").agg(
-        F.count_if("is_positive").alias("pos"), F.count_if(~F.col("is_positive")).alias("neg"))
-    upto = ranking.running_totals(groups, [*keys, "side"], [F.col("score")],
-                                  {"tp": F.col("pos"), "fp": F.col("neg")}, ranking.score_bucket(F.col("score")),
-                                  group_totals=True).where("tp_total > 1 and fp_total > 1")
-    places = upto.select(*keys, "side", "score", F.col("tp_total").alias("positives"),
-                         F.col("fp_total").alias("negatives"),
-                         ((F.col("fp") - F.col("neg") / 2) / F.col("fp_total")).alias("of_positive"),
-                         ((F.col("tp_total") - F.col("tp") + F.col("pos") / 2) / F.col("tp_total")).alias("of_negative"))
-
-    def placed(side: str) -> DataFrame:
-        own = places.where(F.col("side") == side)
-        kept = ["positives", "negatives"] if side == "winner" else []
-        return own.select(*keys, F.col("score").alias(side), *kept,
-                          F.struct("of_positive", "of_negative").alias(f"{side}_place"))
-
-    at = rows.join(placed("winner"), [*keys, "winner"]).join(placed("other"), [*keys, "other"])
-    place = lambda side: F.when(F.col("is_positive"), F.col(f"{side}_place.of_positive")).otherwise(
-        F.col(f"{side}_place.of_negative"))
+    # Rows are shuffled once, by run and class; both orders are windows over that.
+    group = Window.partitionBy(*keys)
+    positive_count, negative_count = F.count_if("is_positive"), F.count_if(~F.col("is_positive"))
+
+    def placement(side: str) -> Column:
+        order = group.orderBy(side)
+        upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        ties = order.rangeBetween(Window.currentRow, Window.currentRow)
+        of_positive = (negative_count.over(upto) - negative_count.over(ties) / 2) / F.col("negatives")
+        of_negative = (F.col("positives") - positive_count.over(upto) + positive_count.over(ties) / 2) / F.col("positives")
+        return F.when(F.col("is_positive"), of_positive).otherwise(of_negative)
+
+    at = rows.select("*", positive_count.over(group).alias("positives"), negative_count.over(group).alias(
+        "negatives")).where("positives > 1 and negatives > 1").withColumn("winner_place", placement("winner")).withColumn(
+        "other_place", placement("other"))
+    place = lambda side: F.col(f"{side}_place")
     lead = place("winner") - place("other")
     positive = lambda c: F.when(F.col("is_positive"), c)
-    out = at.groupBy("experiment_name", "winner_run_id", *keys, "positives", "negatives").agg(
+    out = at.groupBy(*keys, "positives", "negatives").agg(
         F.avg(positive(place("winner"))).alias("winner_auc"), F.avg(positive(place("other"))).alias("auc"),
         F.var_samp(positive(lead)).alias("_of_positives"),
         F.var_samp(F.when(~F.col("is_positive"), lead)).alias("_of_negatives"))
     error = F.sqrt(F.col("_of_positives") / F.col("positives") + F.col("_of_negatives") / F.col("negatives"))
     z = F.when(error >= 1e-9, F.round((F.col("winner_auc") - F.col("auc")) / error, 6))
-    return out.withColumn("z", z).drop("_of_positives", "_of_negatives")
+    return out.withColumn("z", z).join(pairs.distinct(), "run_id").select(
+        "experiment_name", "winner_run_id", *keys, "positives", "negatives", "winner_auc", "auc", "z")
 
 
 OUTCOMES = ("images", "both_right", "only_version_right", "only_serving_right", "both_wrong", "same_class")

@@ -177,3 +177,8 @@ def _plan(df) -> str:
 def test_curves_are_ordered_without_joins(spark):
     """Offsets of parts of a curve would be collected for a join: nearly one row per score."""
     assert "Join" not in _plan(ev.roc_curve(_one_image(spark)))
+
+
+def test_winner_lead_makes_its_score_rows_once(spark):
+    runs = spark.createDataFrame([("r", "e")], "run_id string, experiment_name string")
+    assert _plan(ev.winner_lead_by_class(_one_image(spark), runs)).count("Generate explode(sequence(") == 1
