@@ -6,11 +6,14 @@ classes.txt, whose line numbers are the labels.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from foldwise.functions import pixels as px
+from foldwise.functions.pieces import in_pieces
 from foldwise.functions.text import has_image_extension, nfc, nonblank_lines, sha256_hex
 from foldwise.operators import ranking
 from foldwise.plans import outputs
@@ -52,14 +55,16 @@ def export_image_folders(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _tensors(size: int):
+    def one(data: bytes, height: int, width: int, channels: int) -> np.ndarray:
+        image = px.resize(to_rgb(data, height, width, channels), size, "bilinear") / 255.0
+        return image.transpose(2, 0, 1).reshape(-1).astype(np.float32)
+
     @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def run(data: pd.Series, height: pd.Series, width: pd.Series, channels: pd.Series) -> pd.Series:
+    def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         """Images resized to size x size, scaled to 0..1 and laid out channels first."""
-        out = []
-        for row in zip(data, height, width, channels):
-            image = px.resize(to_rgb(*row), size, "bilinear") / 255.0
-            out.append(image.transpose(2, 0, 1).reshape(-1).astype(np.float32))
-        return pd.Series(out)
+        for columns in batches:
+            for piece in in_pieces(map(one, *columns)):
+                yield pd.Series(piece, dtype=object)
     return run
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +122,10 @@ def test_jpeg_bytes_in_a_table_decode(spark, jpeg):
         assert np.abs(np.array(got[path].pixels).reshape(-1, 3) - [0xC8, 0x1E, 0x0A]).max() < 6
     assert got["3"].pixels == image.reshape(-1).tolist()
     assert not got["4"].decoded and not got["5"].decoded
+
+
+def test_tensors_leave_in_pieces():
+    # A pixel of one colour, made up for the test.
+    columns = [pd.Series([v] * 400) for v in (bytes(3), 1, 1, 3)]
+    got = list(folders._tensors(64).func(iter([tuple(columns)])))
+    assert sum(map(len, got)) == 400 and len(got) > 1
