@@ -59,8 +59,7 @@ def start_request_intake(stream: DataFrame, accepted_table: str, rejected_table:
 
     writer = (rows.writeStream.outputMode("update").foreachBatch(route)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return sinks.start_stateful(stream.sparkSession, writer, available_now)
 
 
 def intake_result(spark: SparkSession, accepted_table: str, rejected_table: str) -> DataFrame:

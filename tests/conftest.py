@@ -47,6 +47,20 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
+@pytest.fixture()
+def spare_partitions(spark):
+    """A session that shuffles into many more partitions than there are cores."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield 40
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def state_partitions(checkpoint: str) -> int:
+    """Over how many tasks a stream deals its state."""
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/state/0"))
+
+
 @pytest.fixture()
 def tmp_out():
     return tempfile.mkdtemp(prefix="foldwise-out-")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from foldwise.streaming import metrics, sinks, traffic
+from tests.conftest import state_partitions
 
 
 def test_late_repeated_and_waiting_metric_rows(spark, tmp_out):
@@ -87,3 +88,16 @@ def test_intake_stream_handles_late_originals(spark, tmp_out):
     final = {r.request_id: r for r in intake.intake_result(spark, accepted, rejected).collect()}
     assert final["a"].received_at == t and final["a"].k == 5
     assert final["b"].status == 415 and final["c"].k == -2 and final["c"].accepted
+
+
+def test_intake_state_has_one_partition_per_core(spark, sf0001, tmp_out, spare_partitions):
+    from foldwise.streaming import intake
+    requests = spark.read.parquet(f"{sf0001}/requests.parquet")
+    requests.write.parquet(f"{tmp_out}/src")
+    stream = spark.readStream.schema(requests.schema).parquet(f"{tmp_out}/src")
+    accepted, rejected, ckpt = f"{tmp_out}/acc", f"{tmp_out}/rej", f"{tmp_out}/ckpt"
+    intake.start_request_intake(stream, accepted, rejected, ckpt).awaitTermination()
+    assert state_partitions(ckpt) == spark.sparkContext.defaultParallelism < spare_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(spare_partitions)
+    assert sorted(intake.intake_result(spark, accepted, rejected).collect()) == sorted(
+        intake.request_intake(requests).collect())
