@@ -74,7 +74,10 @@ def update_hours(batch: DataFrame, number: int, changes: str, hours: str) -> Non
     A batch that runs again reads the same earlier changes and rewrites its own.
     """
     spark = batch.sparkSession
-    sinks.write_batch(batch.withColumn("hour", _hour()).withColumn("day", F.to_date("hour")), changes, number, "day")
+    moved = batch.withColumn("hour", _hour()).withColumn("day", F.to_date("hour")).persist()
+    # In order of time, so that a task writes a few days and not a small file for every day.
+    sinks.write_batch(moved.repartitionByRange("hour", "request_id"), changes, number, "day")
+    moved.unpersist()
     log = sinks.read_batches(spark, changes, STORED_CHANGES, upto=number)
     touched = log.where(F.col("batch") == number).select("day", "hour").distinct()
     days = [r["day"] for r in touched.select("day").distinct().collect()]  # so that only their folders are read
@@ -97,7 +100,7 @@ def start_upload_traffic(stream: DataFrame, changes: str, hours: str, checkpoint
         _changes, CHANGES, UPLOAD_TYPES, "update", GroupStateTimeout.NoTimeout)
     writer = (moves.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, number: update_hours(batch, number, changes, hours)))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return sinks.start_stateful(stream.sparkSession, writer, available_now)
 
 
 def current_traffic(spark: SparkSession, hours: str) -> DataFrame:

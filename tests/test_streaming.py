@@ -101,3 +101,20 @@ def test_intake_state_has_one_partition_per_core(spark, sf0001, tmp_out, spare_p
     assert spark.conf.get("spark.sql.shuffle.partitions") == str(spare_partitions)
     assert sorted(intake.intake_result(spark, accepted, rejected).collect()) == sorted(
         intake.request_intake(requests).collect())
+
+
+def test_traffic_writes_few_files_for_many_days(spark, tmp_out, spare_partitions):
+    # Requests made up for the test: eight on each of thirty days.
+    import glob
+    at = lambda i: dt.datetime(2025, 1, 1 + i % 30, i % 24)
+    rows = [(f"r{i}", at(i), at(i), "x", "image/png") for i in range(240)]
+    requests = spark.createDataFrame(rows, "request_id string, received_at timestamp, ingested_at timestamp, "
+                                           "client_id string, content_type string")
+    requests.write.parquet(f"{tmp_out}/src")
+    stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 100).parquet(f"{tmp_out}/src")
+    changes, hours, ckpt = f"{tmp_out}/changes", f"{tmp_out}/hours", f"{tmp_out}/ckpt"
+    traffic.start_upload_traffic(stream, changes, hours, ckpt).awaitTermination()
+    cores = spark.sparkContext.defaultParallelism
+    assert state_partitions(ckpt) == cores < spare_partitions
+    assert len(glob.glob(f"{changes}/batch=*/day=*/*.parquet")) <= 30 + cores
+    assert sum(r.uploads for r in traffic.current_traffic(spark, hours).collect()) == 240
