@@ -23,7 +23,7 @@ def _start(df: DataFrame, table: str, checkpoint: str, available_now: bool) -> S
     """Append each micro-batch that `df`, an aggregation, updates."""
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, number: sinks.write_batch(batch, table, number)))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return sinks.start_stateful(df.sparkSession, writer, available_now)
 
 
 def start_live_run_summary(metrics: DataFrame, table: str, checkpoint: str,

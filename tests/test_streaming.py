@@ -103,6 +103,16 @@ def test_intake_state_has_one_partition_per_core(spark, sf0001, tmp_out, spare_p
         intake.request_intake(requests).collect())
 
 
+def test_summary_state_has_one_partition_per_core(spark, sf0001, tmp_out, spare_partitions):
+    log = spark.read.parquet(f"{sf0001}/metric_log.parquet")
+    log.write.parquet(f"{tmp_out}/src")
+    stream = spark.readStream.schema(log.schema).parquet(f"{tmp_out}/src")
+    metrics.start_live_run_summary(stream, f"{tmp_out}/summary", f"{tmp_out}/ckpt").awaitTermination()
+    assert state_partitions(f"{tmp_out}/ckpt") == spark.sparkContext.defaultParallelism < spare_partitions
+    runs = log.select("run_id", "run_id").distinct().toDF("run_id", "experiment_name")
+    assert metrics.live_run_summary(spark, f"{tmp_out}/summary", runs).count() == log.select("run_id", "key").distinct().count()
+
+
 def test_traffic_writes_few_files_for_many_days(spark, tmp_out, spare_partitions):
     # Requests made up for the test: eight on each of thirty days.
     import glob
