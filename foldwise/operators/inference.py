@@ -9,6 +9,7 @@ worker keeps one inference session per model. The rest of the chain
 from __future__ import annotations
 
 import hashlib
+import math
 import time
 
 import numpy as np
@@ -16,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from foldwise.functions import arrays
+from foldwise.functions.pieces import PIECE_BYTES
 from foldwise.functions.text import int_or_default
 from foldwise.session import ship_package
 
@@ -35,26 +37,28 @@ def _session(model: bytes):
 def onnx_scorer(spark, model: bytes, input_shape: tuple[int, ...]):
     """A pandas UDF: tensor array column -> struct(output, latency_ms).
 
-    Rows are stacked into one [batch, *input_shape] array per Arrow batch;
+    Rows are stacked into [batch, *input_shape] arrays of a few megabytes;
     the first input and first output of the model are used. latency_ms is
     the batch's inference time per row.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
+    at_once = max(1, PIECE_BYTES // (4 * math.prod(input_shape)))
 
     @F.pandas_udf(SCORE_TYPE)
     def score(tensors: pd.Series) -> pd.DataFrame:
         sess = _session(shared.value)
         name = sess.get_inputs()[0].name
-        ok = np.array([t is not None for t in tensors])
+        found = np.flatnonzero([t is not None for t in tensors])
         outputs = [None] * len(tensors)
         latency = [None] * len(tensors)
-        if ok.any():
-            batch = np.stack([np.asarray(t, dtype=np.float32) for t in tensors[ok]]).reshape(-1, *input_shape)
+        for at in range(0, len(found), at_once):
+            slots = found[at:at + at_once]
+            batch = np.stack([np.asarray(t, dtype=np.float32) for t in tensors.iloc[slots]]).reshape(-1, *input_shape)
             start = time.perf_counter()
             result = sess.run(None, {name: batch})[0].astype(np.float64)
             per_row = (time.perf_counter() - start) * 1000.0 / len(batch)
-            for slot, row in zip(np.flatnonzero(ok), result):
+            for slot, row in zip(slots, result):
                 outputs[slot] = row
                 latency[slot] = per_row
         return pd.DataFrame({"output": outputs, "latency_ms": latency})

@@ -94,3 +94,14 @@ def test_pooled_export_matches_pooled_features(spark):
     p = np.exp(logits - logits.max(axis=1, keepdims=True))
     p /= p.sum(axis=1, keepdims=True)
     assert all(np.allclose(p[i], probs[f"p{i}"], atol=1e-5) for i in range(60))
+
+
+def test_scores_are_worked_out_a_few_megabytes_at_a_time(spark, monkeypatch):
+    model, x, probs = _fitted(spark)
+    monkeypatch.setattr(inference, "PIECE_BYTES", 7 * 12 * 4, raising=False)  # seven images
+    chw = x.reshape(-1, 2, 2, 3).transpose(0, 3, 1, 2).reshape(60, -1)
+    rows = [(f"p{i}", None if i == 30 else chw[i].tolist()) for i in range(60)]
+    df = spark.createDataFrame(rows, "path string, tensor array<float>").coalesce(1)
+    out = inference.score_onnx(df, "tensor", serving.export_onnx(model, 2, 1), (3, 2, 2)).collect()
+    assert len({r.latency_ms for r in out if r.probs}) > 1
+    assert all(r.probs is None if r.path == "p30" else np.allclose(r.probs, probs[r.path], atol=1e-5) for r in out)
