@@ -22,6 +22,7 @@ from foldwise.plans.training import ARCHITECTURES, class_count, fold_features, g
 from foldwise.sources.class_lists import text_class_list, text_class_rows
 from foldwise.session import scratch_path
 from foldwise.sources.tables import continued_table, read_table
+from foldwise.streaming import sinks
 
 MODEL_STORE_SCHEMA = "run_id string, input_size int, classes array<string>, onnx binary"
 
@@ -126,7 +127,7 @@ def start_serving_stream(stream: DataFrame, versions: DataFrame, alias_events: D
     out = inference.serve_predictions(tensors.filter(F.col("tensor").isNotNull()), onnx, (3, size, size),
                                       classes, row["served_alias"], row["version"])
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return sinks.start_stateful(spark, writer, available_now)
 
 
 def train_and_register(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foldwise.functions import onnx_graph
 from foldwise.operators import inference, training
 from foldwise.plans import outputs, serving
+from tests.conftest import state_partitions
 
 
 def _fitted(spark, size=2):
@@ -105,3 +106,19 @@ def test_scores_are_worked_out_a_few_megabytes_at_a_time(spark, monkeypatch):
     out = inference.score_onnx(df, "tensor", serving.export_onnx(model, 2, 1), (3, 2, 2)).collect()
     assert len({r.latency_ms for r in out if r.probs}) > 1
     assert all(r.probs is None if r.path == "p30" else np.allclose(r.probs, probs[r.path], atol=1e-5) for r in out)
+
+
+def test_serving_stream_state_has_one_partition_per_core(spark, sf0001, tmp_out, spare_partitions):
+    model, _, _ = _fitted(spark, size=8)
+    versions, events, requests = (spark.read.parquet(f"{sf0001}/{t}.parquet")
+                                  for t in ("model_versions", "alias_events", "requests"))
+    store, source, sink, ckpt = (f"{tmp_out}/{name}" for name in ("store", "src", "sink", "ckpt"))
+    serving.store_model(spark, store, serving.resolve_once(spark, versions, events)["run_id"],
+                        serving.export_onnx(model, 64, 8), 64, ["a", "b", "c", "d"])
+    requests.write.parquet(source)
+    stream = spark.readStream.schema(requests.schema).parquet(source)
+    serving.start_serving_stream(stream, versions, events, store, sink, ckpt).awaitTermination()
+    assert state_partitions(ckpt) == spark.sparkContext.defaultParallelism < spare_partitions
+    keys = ["request_id", "received_at"]
+    batch = serving.serve_batch(spark, requests, versions, events, store)
+    assert sorted(spark.read.parquet(sink).select(*keys).collect()) == sorted(batch.select(*keys).collect())
