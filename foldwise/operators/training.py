@@ -20,7 +20,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import array_to_vector, vector_to_array
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from foldwise.functions import arrays
 from foldwise.functions import pixels as px
@@ -147,6 +147,17 @@ class EpochLog:
         return EpochLog(*(values[:epochs] for values in (self.train_loss, self.train_acc, self.val_loss, self.val_acc)))
 
 
+def blank_row(spark: SparkSession, n_features: int) -> DataFrame:
+    """One labelled row of zeros."""
+    return spark.range(0, 1, 1, 1).select(
+        F.lit(0.0).alias("label"), array_to_vector(F.array_repeat(F.lit(0.0), n_features)).alias("features"))
+
+
+def model_with_weights(blank: DataFrame, layers: list[int], weights) -> MultilayerPerceptronClassificationModel:
+    """A model with given weights. It takes no iterations, so any row will do to make it."""
+    return MultilayerPerceptronClassifier(layers=layers, maxIter=0, initialWeights=Vectors.dense(weights)).fit(blank)
+
+
 def epoch_models(train: DataFrame, layers: list[int], epochs: int = 10, seed: int = 42,
                  iterations_per_epoch: int = ITERATIONS_PER_EPOCH, learning_rate: float = FULL_STEP_RATE
                  ) -> list[MultilayerPerceptronClassificationModel]:
@@ -160,10 +171,7 @@ def epoch_models(train: DataFrame, layers: list[int], epochs: int = 10, seed: in
     """
     models = []
     share = min(1.0, learning_rate / FULL_STEP_RATE)
-    labelled = _labelled(train)
-    # A model with given weights takes no iterations, so any row will do to make it.
-    blank = train.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(0.0).alias("label"), array_to_vector(F.array_repeat(F.lit(0.0), layers[0])).alias("features"))
+    labelled, blank = _labelled(train), blank_row(train.sparkSession, layers[0])
     for _ in range(epochs):
         est = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations_per_epoch, seed=seed,
                                              blockSize=128)
@@ -172,7 +180,7 @@ def epoch_models(train: DataFrame, layers: list[int], epochs: int = 10, seed: in
         model = est.fit(labelled)
         if models and share < 1:
             old, new = models[-1].weights.toArray(), model.weights.toArray()
-            model = est.setInitialWeights(Vectors.dense(old + share * (new - old))).setMaxIter(0).fit(blank)
+            model = model_with_weights(blank, layers, old + share * (new - old))
         models.append(model)
     return models
 

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foldwise.operators import tracking, training
-from foldwise.plans.datasets import DEFAULT_SET_ROOT, scan_image_folder
+from foldwise.plans.datasets import DEFAULT_SET_ROOT, scan_folds, scan_image_folder
 from foldwise.plans.runs import select_finalists
 from foldwise.session import scratch_path
 from foldwise.sources.class_lists import text_class_list
@@ -38,6 +38,50 @@ def fold_features(spark: SparkSession, data_dir: str, root: str, fold: int | Non
     return training.cache_features(training.image_features(files), files.select("path").count())
 
 
+def folds_features(spark: SparkSession, data_dir: str, root: str,
+                   sets: list[tuple[int, str]]) -> dict[tuple[int, str], DataFrame]:
+    """Cached pooled features of each of `sets` (fold, split), from one pass over the images.
+
+    They are stored by set under the checkpoint root first, so that no set reads or decodes another's images.
+    """
+    files = scan_folds(spark, data_dir, root, sets)
+    counts = {(r["fold"], r["split"]): r["count"] for r in files.groupBy("fold", "split").count().collect()}
+    for fold, split in sets:
+        if (fold, split) not in counts:
+            raise FileNotFoundError(f"no image files under {root.rstrip('/')}/fold{fold}/{split}")
+    stored = scratch_path(spark, "fold-features")
+    features = training.image_features(files, keep=("path", "label", "fold", "split"))
+    features.write.partitionBy("fold", "split").parquet(stored)
+    schema = features.select("path", "label", "features").schema
+    read = lambda fold, split: spark.read.schema(schema).parquet(f"{stored}/fold={fold}/split={split}")
+    found = {(r["fold"], r["split"]) for r in spark.read.schema(features.schema).parquet(stored)
+             .select("fold", "split").distinct().collect()}  # sets of which any image decodes
+    return {s: training.cache_features(read(*s) if s in found else spark.createDataFrame([], schema), counts[s])
+            for s in sets}
+
+
+def save_models(spark: SparkSession, results: list[dict], classes: DataFrame, table: str) -> None:
+    """Append the fitted model of each run to a table, with the class list: one write however many runs.
+
+    Runs that share a fit share its row on the way there.
+    """
+    fits = {id(r["model"]): r["model"] for r in results if r["model"] is not None}
+    models = spark.createDataFrame([(key, m.getLayers(), m.weights.toArray().tolist()) for key, m in fits.items()],
+                                   "fit long, layers array<int>, weights array<double>")
+    runs = spark.createDataFrame([(r["run_id"], id(r["model"])) for r in results], "run_id string, fit long")
+    (runs.join(models, "fit").crossJoin(classes.select("classes").limit(1)).select("run_id", "layers", "weights", "classes")
+     .write.mode("append").parquet(table))
+
+
+def load_run_model(spark: SparkSession, table: str, run_id: str):
+    """(fitted model, class list) of a run in the table that `save_models` writes."""
+    row = spark.read.parquet(table).where(F.col("run_id") == run_id).first()
+    if row is None:
+        raise FileNotFoundError(f"no model stored for run {run_id}")
+    blank = training.blank_row(spark, row["layers"][0])
+    return training.model_with_weights(blank, row["layers"], row["weights"]), row["classes"]
+
+
 def save_model(model, classes: DataFrame, path: str) -> None:
     """Store the fitted model and its class list side by side."""
     model.write().save(f"{path}/model")
@@ -84,8 +128,7 @@ def fit_cells(spark: SparkSession, data_dir: str, root: str, cells: list[dict],
     """
     n_classes = class_count(spark, data_dir, root)
     sets = [(f, split) for f in sorted({c["fold"] for c in cells}) for split in ("train", "val")]
-    with ThreadPoolExecutor(max_workers=max(1, len(sets))) as pool:
-        found = dict(zip(sets, pool.map(lambda s: fold_features(spark, data_dir, root, *s), sets), strict=True))
+    found = folds_features(spark, data_dir, root, sets)
 
     def fit(key: tuple) -> tuple[list, training.EpochLog, list[float]]:
         depth, hu, lr, fold = key
@@ -170,13 +213,10 @@ def run_grid_search(spark: SparkSession, data_dir: str, root: str = DEFAULT_SET_
 
 def log_results(spark: SparkSession, data_dir: str, root: str, out_dir: str, results: list[dict],
                 started: dt.datetime, others: list[tuple] = ()) -> None:
-    """Save the models of fitted runs, and append the runs (with `others`) and their
-    per-epoch metrics to the tracker tables under `out_dir`."""
-    found = text_class_list(read_table(spark, data_dir, "class_lists"), f"{root}/classes.txt")
-    classes = spark.createDataFrame(found.collect(), found.schema)  # read once for all models
-    with ThreadPoolExecutor(max_workers=max(1, spark.sparkContext.defaultParallelism)) as pool:
-        list(pool.map(lambda r: save_model(
-            r["model"], classes, f"{out_dir.rstrip('/')}/saved_models/{r['run_id']}"), results))
+    """Append the models of fitted runs to the table saved_models under `out_dir`, and the
+    runs (with `others`) and their per-epoch metrics to the tracker tables there."""
+    classes = text_class_list(read_table(spark, data_dir, "class_lists"), f"{root}/classes.txt")
+    save_models(spark, results, classes, f"{out_dir.rstrip('/')}/saved_models")
     now = dt.datetime.now(dt.timezone.utc)
     runs, metrics = list(others), []
     for r in results:

@@ -123,3 +123,28 @@ def test_small_features_take_one_task(spark):
     packed = training.cache_features(rows, 100)
     assert packed.rdd.getNumPartitions() == 1 and packed.count() == 100
     packed.unpersist()
+
+
+def test_folds_share_a_pass_over_the_images_and_a_table_of_models(spark, sf001, tmp_out, monkeypatch):
+    passes, features = [], training.image_features
+    monkeypatch.setattr(training, "image_features", lambda *a, **k: passes.append(a) or features(*a, **k))
+    jobs.run_grid_search(spark, sf001, architectures={"ConvNetB": 2}, hidden_units=(8,), learning_rates=("0.0001",),
+                         epochs=2, out_dir=tmp_out)
+    assert len(passes) == 1
+    runs = [r.run_id for r in spark.read.parquet(f"{tmp_out}/runs").where("run_name like 'ConvNet%'").collect()]
+    saved = spark.read.parquet(f"{tmp_out}/saved_models").collect()
+    assert len(runs) == 5 and sorted(runs) == sorted(r.run_id for r in saved)
+    model, classes = jobs.load_run_model(spark, f"{tmp_out}/saved_models", runs[0])
+    assert len(classes) == jobs.class_count(spark, sf001, jobs.DEFAULT_SET_ROOT) == model.numClasses
+    weights = {r.run_id: r.weights for r in saved}
+    assert np.allclose(model.weights.toArray(), weights[runs[0]])
+
+
+def test_scanned_folds_equal_each_folder(spark, sf001):
+    from foldwise.plans import datasets
+    sets = [(0, "train"), (1, "val")]
+    both = datasets.scan_folds(spark, sf001, jobs.DEFAULT_SET_ROOT, sets)
+    for fold, split in sets:
+        alone = datasets.scan_image_folder(spark, sf001, jobs.DEFAULT_SET_ROOT, fold, split)
+        part = both.where((F.col("fold") == fold) & (F.col("split") == split))
+        assert sorted(part.select("path", "label").collect()) == sorted(alone.select("path", "label").collect())
