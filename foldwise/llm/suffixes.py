@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ SPAN = 50  # bytes; any longer repeat is made of repeats of this length
 GRAM = 16  # bytes of an anchor
 BLOCK_BYTES = 8 << 20
 PIECE_BYTES = 1 << 17  # anchors are found for so much text at a time, within processor caches
+HASH_ROWS = 1 << 12  # surroundings of anchors hashed at a time; as whole numbers they take eight times the room
 
 
 _VALUE = np.random.default_rng(23).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -142,6 +144,16 @@ def unpacked(data: bytes) -> bytes:
     return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
 
 
+def _row_hashes(*parts: np.ndarray) -> np.ndarray:
+    """One hash for each row of byte columns side by side."""
+    weights = mix(np.arange(1, sum(p.shape[1] for p in parts) + 1, dtype=np.uint64)) | np.uint64(1)
+    sums = np.empty(len(parts[0]), np.uint64)
+    for at in range(0, len(sums), HASH_ROWS):
+        some = np.hstack([p[at:at + HASH_ROWS] for p in parts])
+        sums[at:at + HASH_ROWS] = some.astype(np.uint64) @ weights
+    return mix(sums)
+
+
 def _sorted_runs(span: int, buckets: int) -> Callable:
     left = span - GRAM
 
@@ -158,13 +170,12 @@ def _sorted_runs(span: int, buckets: int) -> Callable:
             data = np.concatenate([np.zeros(left, np.uint8), block.data, np.zeros(span, np.uint8)])
             after = np.minimum(block.ends[doc + 1] - at, span)
             before = np.minimum(at - block.ends[doc], left)
-            right = data[(at + left)[:, None] + np.arange(span)]
+            right = sliding_window_view(data, span)[at + left]
             right[np.arange(span) >= after[:, None]] = 0
-            back = data[(at + left)[:, None] - 1 - np.arange(left)]
+            back = sliding_window_view(data, left)[at][:, ::-1]
             back[np.arange(left) >= before[:, None]] = 0
             reach = np.stack([before, after], axis=1).astype(np.uint8)
-            weights = mix(np.arange(1, span + left + 3, dtype=np.uint64)) | np.uint64(1)
-            same = mix(np.hstack([right, back, reach]).astype(np.uint64) @ weights)
+            same = _row_hashes(right, back, reach)
             # Equal surroundings in a later document of the block are repeats as they stand.
             order = np.lexsort((doc, same))
             group = np.concatenate([[0], np.cumsum(same[order][1:] != same[order][:-1])])
@@ -205,10 +216,12 @@ def _all_starts(reach: np.ndarray, span: int) -> np.ndarray:
 def _decode(shared: np.ndarray, tails: np.ndarray, span: int) -> np.ndarray:
     """The rows of a front-coded run."""
     rows = np.zeros((len(shared), span), np.uint8)
-    own = np.arange(span) >= shared[:, None]
-    rows[own] = tails
-    source = np.where(own, np.arange(len(shared))[:, None], 0)
-    return rows[np.maximum.accumulate(source, axis=0), np.arange(span)]
+    rows[np.arange(span) >= shared[:, None]] = tails
+    places = np.arange(len(shared), dtype=np.int32)
+    for i in range(span):  # by column, as the places take more room than the bytes
+        source = np.maximum.accumulate(np.where(shared <= i, places, 0))
+        rows[:, i] = rows[source, i]
+    return rows
 
 
 def merge_runs(runs: list[list[int]], shared: list[list[int]], span: int) -> tuple[list, list]:
@@ -315,14 +328,12 @@ def _cut(span: int, least: int, characters: bool) -> Callable:
         """Take the marked passages out of the texts of a block."""
         block = Block(texts, span, anchored=False)
         hits = np.frombuffer(b"".join(found.column("hits").to_pylist()), HIT)
-        begins = np.zeros(len(block.data) + 1, np.int32)
+        # Room before the first text, so that each byte looks back over a whole passage.
+        begins = np.zeros(len(block.data) + span - 1, np.uint8)
         at = block.ends[np.searchsorted(block.ids, hits["doc"])] + hits["at"]
         for a in range(span - GRAM + 1):
-            begins[at[(hits["starts"] >> np.uint64(a) & np.uint64(1)).astype(bool)] - a] = 1
-        total = np.cumsum(begins)
-        covered = total[:-1].copy()
-        covered[span:] -= total[:-1 - span]
-        covered = covered > 0
+            begins[at[(hits["starts"] >> np.uint64(a) & np.uint64(1)).astype(bool)] - a + span - 1] = 1
+        covered = _sliding(np.maximum, begins, span)
         out = {"n_bytes": [], "starts": [], "ends": [], "kept": []}
         for text, a, b in zip(block.texts, block.ends.tolist(), block.ends[1:].tolist(), strict=False):
             edges = np.flatnonzero(np.diff(np.concatenate([[0], covered[a:b].view(np.int8), [0]])))
