@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.support import key_and_text, prepare, slices
-from foldwise.llm.vocab import Encoder, tokenizer_path
+from foldwise.llm.vocab import Encoder, byte_letters, tokenizer_path
 from foldwise.sources.tables import read_table
 
 CUT_PIECES = 10_000  # cut in one call; bounds its memory
@@ -27,14 +27,6 @@ CUT_PIECES = 10_000  # cut in one call; bounds its memory
 WORD_SPACE, WORD_STARTS = (" ", "\n"), ("\u0120", "\u010a")
 
 
-def byte_letters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = (b for b in range(256) if b not in set(shown))
-    letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
-    return [letters[b] for b in range(256)]
-
-
 class TrieEncoder(Encoder):
     """Encodes pieces of text through last-token states of shared prefixes."""
 

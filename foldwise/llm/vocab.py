@@ -9,6 +9,7 @@ only, and numpy joins the ids.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,22 @@ ROW_PIECES = 2_000  # new pieces encoded in one call
 # Letters and a mark behind them, which is a word of its own.
 PLAIN_AND_STOP = r"^\p{L}+[.,;:!?|]$"
 BETWEEN = "|"
+# A word of letters that every version of Unicode has, and marks that are a word of their own behind one.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017e"
+MARKS = ",.;:!?#$%&*)"
 # Where two white-space characters meet, pieces can't be encoded on their own.
 DOUBLE_SPACE = (r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
                 r"\x{202f}\x{205f}\x{3000}]{2}")
 
 
+def byte_letters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = (b for b in range(256) if b not in set(shown))
+    letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+    return [letters[b] for b in range(256)]
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file of `folder`, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -57,6 +69,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.spaced, self.dtype = spaced, dtype
         added = self.tokenizer.get_added_tokens_decoder()
         self.mark_id, self.mark = next((i, t.content) for i, t in added.items() if t.special)
@@ -67,6 +80,8 @@ class Encoder:
         # Tokens by which pieces encoded in a row are told apart: those that start with white
         # space, or those that end a word.
         vocab = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.marks = "".join(c for c in MARKS if c not in self.mark)
+        self.letters = dict(enumerate(byte_letters()))
         self.edges = np.zeros(max(*vocab.values(), *added) + 1, bool)
         self.between = vocab.get(BETWEEN + "</w>", -1)
         for token, i in vocab.items():
@@ -75,11 +90,13 @@ class Encoder:
     def library_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _pieces(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
-        """Distinct pieces, their numbers in text order, and where each text starts there.
+    def _pieces(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct pieces, those that each distinct string between white space is made of,
+        the numbers of these strings in text order, and where each text starts there.
 
-        A text's first piece has no white space before it and comes as a tuple;
-        so does a whole text without a safe cut.
+        With `spaced`, marks behind a word are a piece of their own, as most words come
+        with several. They have no white space before them and come as a tuple; so do a
+        text's first piece and a whole text without a safe cut.
         """
         if self.spaced:
             whole = pc.match_substring_regex(texts, DOUBLE_SPACE)
@@ -92,13 +109,25 @@ class Encoder:
         coded = pieces.dictionary_encode()
         numbers, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary
         if not self.spaced:
-            return strings(names), numbers, starts
-        first = pc.if_else(whole, texts, pieces.take(pa.array(starts[:-1]))).dictionary_encode()
-        numbers[starts[:-1]] = len(names) + first.indices.to_numpy()
-        used = np.zeros(len(names) + len(first.dictionary), bool)
-        used[numbers] = True
-        inner = strings(names.filter(pa.array(used[:len(names)])))
-        return (inner + [(t,) for t in strings(first.dictionary)],
+            return strings(names), np.arange(len(names))[:, None], numbers, starts
+        # Strings that only start texts aren't needed with white space before them.
+        n = len(names)
+        numbers[starts[:-1]] = n + np.arange(len(texts))
+        used = np.zeros(n + len(texts), bool)
+        used[numbers] = used[n:] = True
+        names = names.filter(pa.array(used[:n]))
+        words = pc.utf8_rtrim(names, characters=self.marks)
+        cut = pc.and_(pc.not_equal(pc.binary_length(words), pc.binary_length(names)),
+                      pc.match_substring_regex(words, f"[{LETTERS}]$"))
+        words = pc.if_else(cut, words, names).dictionary_encode()
+        behind = pc.replace_substring_regex(names.filter(cut), f"(?s)^.*[{LETTERS}]", "")
+        first = pc.if_else(whole, texts, pieces.take(pa.array(starts[:-1])))
+        bare = pa.concat_arrays([first, behind, pa.array([""], first.type)]).dictionary_encode()
+        places = bare.indices.to_numpy() + len(words.dictionary)
+        parts = np.full((len(names) + len(texts), 2), places[-1], np.int64)
+        parts[:, 0] = np.concatenate([words.indices.to_numpy(), places[:len(texts)]])
+        parts[np.flatnonzero(cut), 1] = places[len(texts):-1]
+        return (strings(words.dictionary) + [(t,) for t in strings(bare.dictionary)], parts,
                 (np.cumsum(used) - 1)[numbers], starts)
 
     def text_of(self, piece: str | tuple) -> str:
@@ -121,7 +150,12 @@ class Encoder:
             words[:n] = pc.utf8_is_alpha(names).to_numpy(zero_copy_only=False)
             words[:n] += 2 * pc.match_substring_regex(names, PLAIN_AND_STOP).to_numpy(zero_copy_only=False)
         order, ids, sizes = [], [], []
-        learned = [(self._plain_row, np.flatnonzero(words)), (self._marked_row, np.flatnonzero(words == 0))]
+        single = np.zeros(len(pieces), bool)
+        if self.spaced:
+            single[:n] = pc.match_substring_regex(names, f"^[{LETTERS}]+$").to_numpy(zero_copy_only=False)
+        learned = [(self._single_words, np.flatnonzero(single)),
+                   (self._plain_row, np.flatnonzero(~single & (words > 0))),
+                   (self._marked_row, np.flatnonzero(~single & (words == 0)))]
         for learn, which in learned:
             some = [pieces[i] for i in which.tolist()]
             for at in range(0, len(some), ROW_PIECES):
@@ -137,6 +171,13 @@ class Encoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
                         dtype=self.dtype)
 
+    def _single_words(self, pieces: list[str], words: np.ndarray) -> tuple:
+        """Give words of letters straight to the tokenizer's model: there is nothing to cut."""
+        spelled = [p if p.isascii() else p.encode().decode("latin-1").translate(self.letters) for p in pieces]
+        found = [[t.id for t in self.model.tokenize("\u0120" + p)] for p in spelled]
+        return (np.fromiter(chain.from_iterable(found), self.dtype),
+                np.fromiter(map(len, found), np.int64, len(found)))
+
     def _plain_row(self, pieces: list[str], words: np.ndarray) -> tuple | None:
         """Encode plain pieces as one text, and cut its ids at their edge tokens."""
         ids = self._row_ids((" " + " ".join(pieces)).replace(" \n", "\n") if self.spaced else " ".join(pieces))
@@ -197,7 +238,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts, the end included."""
-        pieces, numbers, starts = self._pieces(texts)
+        pieces, parts, numbers, starts = self._pieces(texts)
         stay = len(self.known)
         table = np.array([self.known.get(p, -1) for p in pieces], np.int64)
         missing = np.flatnonzero(table < 0)
@@ -206,7 +247,9 @@ class Encoder:
             stay = self._remember(new)
             table[missing] = [self.known[p] for p in new]
         self.uses[table] += 1
-        ids, at = self._joined(table[numbers])
+        ids, at = self._joined(table[parts.ravel()])
+        at = at[::parts.shape[1]]
+        ids, at = joined_runs(ids, at[:-1][numbers], np.diff(at)[numbers])
         self._forget(stay)
         return ids, at[starts]
 

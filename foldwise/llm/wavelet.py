@@ -149,7 +149,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         coder = encoder(tokenizer, spaced=True, dtype="<u2")
         keys, ids, lengths, size = [], [], [], 0
         for batch in batches:
-            for part in slices(batch, limit=SLICE_BYTES):
+            for part in slices(batch, limit=2 * SLICE_BYTES):
                 new, starts = coder.encode(part.column("text"))
                 keys.append(part.column("doc_id"))
                 ids.append(np.insert(new, starts[1:], end_id))
@@ -168,18 +168,25 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                       "matrix binary").write.option("compression", "zstd").parquet(path))
 
 
-def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, start (ids of all documents before it), n_tokens and ids (array of int)."""
+def read_token_shards(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
+    """doc_id, start (ids of all documents before it), n_tokens and ids (array of int).
+
+    With `checksums`, ids_crc32 instead of the ids: that of the ids as 32-bit little-endian integers.
+    """
+    last = "ids_crc32 long" if checksums else "ids array<int>"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = WaveletMatrix.from_bytes(row["matrix"]).decode()
+                ids = WaveletMatrix.from_bytes(row["matrix"]).decode().astype("<i4")
                 ends = np.concatenate([[0], np.cumsum(row["lengths"])])
+                if checksums:
+                    found = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.int64())
+                else:
+                    found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                 yield pa.record_batch([
                     pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends[:-1]),
-                    pa.array(np.diff(ends)), pa.ListArray.from_arrays(
-                        pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))],
-                    names=["doc_id", "start", "n_tokens", "ids"])
+                    pa.array(np.diff(ends)), found], names=["doc_id", "start", "n_tokens", last.split()[0]])
 
     prepare(spark)
     shards = spark.read.parquet(path)
@@ -188,7 +195,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     starts = shards.select("first_doc", "n_tokens").select(
         "first_doc", F.coalesce(before, F.lit(0)).alias("start"))
     return shards.join(starts, "first_doc").select("doc_ids", "lengths", "start", "matrix").mapInArrow(
-        run, "doc_id long, start long, n_tokens long, ids array<int>")
+        run, f"doc_id long, start long, n_tokens long, {last}")
 
 
 def token_file_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -196,16 +203,4 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer: str | None
     path = session.scratch_path(spark, "token-shards")
     write_token_shards(read_table(spark, data_dir, "documents"), path,
                        tokenizer or tokenizer_path("byte_bpe_50k.json"))
-    return with_checksums(read_token_shards(spark, path))
-
-
-def with_checksums(tokens: DataFrame) -> DataFrame:
-    """doc_id, start, n_tokens and the checksum of the ids as 32-bit little-endian integers."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, ends = batch.column("ids").values.to_numpy(), batch.column("ids").offsets.to_numpy()
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.record_batch([*batch.columns[:3], pa.array(sums, pa.int64())],
-                                  names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return tokens.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_shards(spark, path, checksums=True)
