@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from foldwise.llm.vocab import Encoder, byte_letters, tokenizer_path
 from foldwise.sources.tables import read_table
 
 CUT_PIECES = 10_000  # cut in one call; bounds its memory
+MAX_PAIRS = 500_000  # neighbouring tokens remembered by one Python worker
 # Before a word, and how byte-level vocabularies write them.
 WORD_SPACE, WORD_STARTS = (" ", "\n"), ("\u0120", "\u010a")
 
@@ -46,6 +47,12 @@ class TrieEncoder(Encoder):
         self.longest = max(map(len, self.vocab))
         self.stable: dict[tuple[int, int], bool] = {}
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # The bytes that each id stands for.
+        value = {c: b for b, c in enumerate(byte_letters())}
+        self.spelled = [b""] * (max(*self.names, self.mark_id) + 1)
+        for i, name in self.names.items():
+            self.spelled[i] = bytes(value[c] for c in name)
+        self.spelled[self.mark_id] = self.mark.encode()
 
     def merged(self, word: str) -> list[int]:
         """Ids of a short word by applying merges in rank order: the definition."""
@@ -167,6 +174,8 @@ class TrieEncoder(Encoder):
         return out
 
     def _learn(self, pieces: list) -> tuple[list, np.ndarray, np.ndarray]:
+        if len(self.stable) > MAX_PAIRS:
+            self.stable.clear()
         cut = self._cut_all(pieces)
         code = np.dtype(self.dtype).char
         words = set().union(*cut.values()) - {self.mark_id}
@@ -193,39 +202,38 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
 
     Repeated rows stay; no shuffle is needed.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
         coder = trie_encoder(tokenizer)
-        for batch in batches:
-            for part in slices(batch):
-                ids, starts = coder.encode(part.column("text"))
-                yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(
-                    pa.array(starts, pa.int32()), pa.array(ids.view(np.int32)))],
-                    names=["doc_id", "ids"])
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for part in slices(pa.record_batch([texts], names=["text"])):
+            new, starts = coder.encode(part.column("text"))
+            ids.append(new.view(np.int32))
+            sizes.append(np.diff(starts))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+                                        pa.array(np.concatenate(ids)))
 
     prepare(docs.sparkSession)
-    return key_and_text(docs, id_col, text_col, missing="").mapInArrow(
-        run, "doc_id long, ids array<int>")
+    return key_and_text(docs, id_col, text_col, missing="").select("doc_id", encoded("text").alias("ids"))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """The rows of (doc_id, ids) with the text that the ids spell."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = trie_encoder(tokenizer)
-        value = {c: b for b, c in enumerate(byte_letters())}
-        spelled = [b""] * (max(*coder.names, coder.mark_id) + 1)
-        for i, name in coder.names.items():
-            spelled[i] = bytes(value[c] for c in name)
-        spelled[coder.mark_id] = coder.mark.encode()
-        for batch in batches:
-            lists = batch.column("ids")
-            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            texts = [b"".join([spelled[i] for i in ids[a:b].tolist()]).decode("utf-8", "replace")
-                     for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.record_batch([batch.column("doc_id"), lists, pa.array(texts, pa.string())],
-                                  names=["doc_id", "ids", "text"])
+    """The rows of (doc_id, ids) with the text that the ids spell.
+
+    Right after `encode_texts`, both run in one Python worker, so a task holds one encoder.
+    """
+    @F.arrow_udf("ids array<int>, text string")
+    def decoded(lists: pa.Array) -> pa.Array:
+        spelled = trie_encoder(tokenizer).spelled
+        ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        texts = pa.array((b"".join([spelled[i] for i in ids[a:b].tolist()]).decode("utf-8", "replace")
+                          for a, b in zip(ends, ends[1:], strict=False)), pa.string())
+        return pa.StructArray.from_arrays([lists, texts], ["ids", "text"])
 
     prepare(encoded.sparkSession)
-    return encoded.mapInArrow(run, "doc_id long, ids array<int>, text string")
+    # Not to be copied into a later filter, which would encode and decode once more.
+    rows = encoded.select("doc_id", decoded.asNondeterministic()("ids").alias("row"))
+    return rows.select("doc_id", "row.ids", "row.text")
 
 
 def encoding_digests(spark: SparkSession, data_dir: str,
